@@ -52,57 +52,124 @@ def report_top_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Ten customers with the largest order totals, with name and email."""
     return reports.top_customers_report(_t(spark, folder, "pedidos"), _t(spark, folder, "clientes"), K)
 
+# DuckDB statement of the same result, over views named after the tables.
+TOP_CUSTOMERS_SQL = """
+WITH totals AS (
+  SELECT id_cliente, CAST(SUM(CAST(valor_unitario * quantidade AS DECIMAL(38,2))) AS DECIMAL(38,2)) AS valor_total
+  FROM pedidos GROUP BY id_cliente),
+ranked AS (
+  SELECT * FROM totals ORDER BY valor_total DESC NULLS LAST, id_cliente ASC NULLS LAST LIMIT 10)
+SELECT r.id_cliente, c.nome, c.email, r.valor_total
+FROM ranked r JOIN clientes c ON r.id_cliente = c.id
+"""
+
 
 def top_customers_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Top-customers report over the orders of 2025."""
     return reports.top_customers_by_year(_t(spark, folder, "pedidos"), _t(spark, folder, "clientes"), YEAR, K)
 
+TOP_CUSTOMERS_2025_SQL = """
+WITH totals AS (
+  SELECT id_cliente, CAST(SUM(CAST(valor_unitario * quantidade AS DECIMAL(38,2))) AS DECIMAL(38,2)) AS valor_total
+  FROM pedidos
+  WHERE data_criacao >= TIMESTAMP '2025-01-01 00:00:00' AND data_criacao < TIMESTAMP '2026-01-01 00:00:00'
+  GROUP BY id_cliente),
+ranked AS (
+  SELECT * FROM totals ORDER BY valor_total DESC NULLS LAST, id_cliente ASC NULLS LAST LIMIT 10)
+SELECT r.id_cliente, c.nome, c.email, r.valor_total
+FROM ranked r JOIN clientes c ON r.id_cliente = c.id
+"""
+
 
 def report_declined_legitimate(spark: SparkSession, folder: str) -> DataFrame:
     """2025 orders with a declined payment judged legitimate."""
     return reports.declined_legitimate_report(_t(spark, folder, "pedidos"), _t(spark, folder, "pagamentos"), YEAR)
 
+DECLINED_LEGITIMATE_2025_SQL = """
+SELECT o.uf, p.forma_pagamento, CAST(o.valor_unitario * o.quantidade AS DECIMAL(38,2)) AS valor_total, o.data_criacao
+FROM pedidos o JOIN pagamentos p ON o.id_pedido = p.id_pedido
+WHERE o.data_criacao >= TIMESTAMP '2025-01-01 00:00:00' AND o.data_criacao < TIMESTAMP '2026-01-01 00:00:00'
+  AND p.status = false AND p.avaliacao_fraude.fraude = false
+"""
+
 
 def declined_legitimate_totals(spark: SparkSession, folder: str) -> DataFrame:
     """The declined-but-legitimate report totalled per state and method."""
     return reports.declined_legitimate_totals(report_declined_legitimate(spark, folder))
 
+DECLINED_LEGITIMATE_TOTALS_SQL = """
+SELECT uf, forma_pagamento, COUNT(*) AS linhas, CAST(SUM(valor_total) AS DECIMAL(38,2)) AS valor_total
+FROM (""" + DECLINED_LEGITIMATE_2025_SQL + """) r
+GROUP BY uf, forma_pagamento
+"""
+
 
 def order_value(spark: SparkSession, folder: str) -> DataFrame:
     """Every order row with its value."""
     return orders.add_order_value(_t(spark, folder, "pedidos"))
 
+ORDER_VALUE_SQL = """
+SELECT *, CAST(valor_unitario * quantidade AS DECIMAL(38,2)) AS valor_total FROM pedidos
+"""
+
 
 def customer_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Order total per customer id."""
     return orders.customer_totals(_t(spark, folder, "pedidos"))
 
+CUSTOMER_TOTALS_SQL = """
+SELECT id_cliente, CAST(SUM(CAST(valor_unitario * quantidade AS DECIMAL(38,2))) AS DECIMAL(38,2)) AS valor_total
+FROM pedidos GROUP BY id_cliente
+"""
+
 
 def top_k_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Ten customer ids with the largest totals, ranked."""
     return orders.top_k_customers(_t(spark, folder, "pedidos"), K)
 
+TOP_K_CUSTOMERS_SQL = CUSTOMER_TOTALS_SQL + """
+ORDER BY valor_total DESC NULLS LAST, id_cliente ASC NULLS LAST LIMIT 10
+"""
+
 
 def enrich_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Every customer total with name and email."""
     totals = orders.customer_totals(_t(spark, folder, "pedidos"))
     return orders.enrich_customers(totals, _t(spark, folder, "clientes"))
 
+ENRICH_CUSTOMERS_SQL = """
+SELECT t.id_cliente, c.nome, c.email, t.valor_total
+FROM (""" + CUSTOMER_TOTALS_SQL + """) t JOIN clientes c ON t.id_cliente = c.id
+"""
+
 
 def filter_year(spark: SparkSession, folder: str) -> DataFrame:
     """Orders created in 2025."""
     return orders.filter_year(_t(spark, folder, "pedidos"), YEAR)
 
+ORDERS_2025_SQL = """
+SELECT * FROM pedidos
+WHERE data_criacao >= TIMESTAMP '2025-01-01 00:00:00' AND data_criacao < TIMESTAMP '2026-01-01 00:00:00'
+"""
+
 
 def sort_by_value(spark: SparkSession, folder: str) -> DataFrame:
     """All order rows by value, largest first."""
     return orders.sort_by_value(_t(spark, folder, "pedidos"))
 
+ORDERS_BY_VALUE_SQL = ORDER_VALUE_SQL + """
+ORDER BY valor_total DESC NULLS LAST
+"""
+
 
 def top_orders_by_value(spark: SparkSession, folder: str) -> DataFrame:
     """The ten order rows with the largest value."""
     return orders.top_orders_by_value(_t(spark, folder, "pedidos"), K)
 
+TOP_ORDERS_BY_VALUE_SQL = ORDER_VALUE_SQL + """
+ORDER BY valor_total DESC NULLS LAST, id_pedido ASC LIMIT 10
+"""
+
 
 def preview_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Twenty unchanged order rows."""
@@ -113,11 +180,21 @@ def row_count(spark: SparkSession, folder: str) -> DataFrame:
     """Number of order rows."""
     return orders.row_count(_t(spark, folder, "pedidos"))
 
+ORDER_ROW_COUNT_SQL = """
+SELECT COUNT(*) AS linhas FROM pedidos
+"""
+
 
 def sales_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """Order count and value per state and year."""
     return orders.sales_by_state(_t(spark, folder, "pedidos"))
 
+SALES_BY_STATE_SQL = """
+SELECT uf, CAST(year(data_criacao) AS INTEGER) AS ano, COUNT(*) AS pedidos,
+       CAST(SUM(CAST(valor_unitario * quantidade AS DECIMAL(38,2))) AS DECIMAL(38,2)) AS valor_total
+FROM pedidos GROUP BY uf, ano
+"""
+
 
 def approx_top_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate ten largest customers by order value."""
@@ -128,36 +205,77 @@ def filter_declined(spark: SparkSession, folder: str) -> DataFrame:
     """Declined payments."""
     return payments.filter_declined(_t(spark, folder, "pagamentos"))
 
+DECLINED_PAYMENTS_SQL = """
+SELECT * FROM pagamentos WHERE status = false
+"""
+
 
 def filter_legitimate(spark: SparkSession, folder: str) -> DataFrame:
     """Payments judged legitimate."""
     return payments.filter_legitimate(_t(spark, folder, "pagamentos"))
 
+LEGITIMATE_PAYMENTS_SQL = """
+SELECT * FROM pagamentos WHERE avaliacao_fraude.fraude = false
+"""
+
 
 def join_payments(spark: SparkSession, folder: str) -> DataFrame:
     """Each order row paired with each payment of the same order id."""
     return payments.join_payments(_t(spark, folder, "pedidos"), _t(spark, folder, "pagamentos"))
 
+ORDERS_WITH_PAYMENTS_SQL = """
+SELECT o.id_pedido, o.produto, o.valor_unitario, o.quantidade, o.data_criacao, o.uf, o.id_cliente,
+       p.forma_pagamento, p.valor_pagamento, p.status, p.data_processamento, p.avaliacao_fraude
+FROM pedidos o JOIN pagamentos p ON o.id_pedido = p.id_pedido
+"""
+
 
 def payment_value_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     """Approved payments whose amount differs from the order value."""
     return payments.payment_value_mismatch(_t(spark, folder, "pedidos"), _t(spark, folder, "pagamentos"))
 
+PAYMENT_VALUE_MISMATCH_SQL = """
+SELECT o.id_pedido, p.forma_pagamento, CAST(o.valor_unitario * o.quantidade AS DECIMAL(38,2)) AS valor_total,
+       p.valor_pagamento,
+       CAST(p.valor_pagamento - CAST(o.valor_unitario * o.quantidade AS DECIMAL(38,2)) AS DECIMAL(38,2)) AS diferenca
+FROM pedidos o JOIN pagamentos p ON o.id_pedido = p.id_pedido
+WHERE p.status = true AND o.valor_unitario IS NOT NULL AND o.quantidade IS NOT NULL
+  AND p.valor_pagamento IS NOT NULL
+  AND p.valor_pagamento <> CAST(o.valor_unitario * o.quantidade AS DECIMAL(38,2))
+"""
+
 
 def bonus_exact(spark: SparkSession, folder: str) -> DataFrame:
     """Half the salary for staff whose code is exactly '101'."""
     return staff.add_bonus_exact(_t(spark, folder, "funcionarios"), "101", 0.5)
 
+BONUS_EXACT_SQL = """
+SELECT *, CASE WHEN cod_bonus = '101' THEN salario * 0.5 ELSE 0.0 END AS valor_bonus FROM funcionarios
+"""
+
 
 def bonus_inferred(spark: SparkSession, folder: str) -> DataFrame:
     """Half the salary for staff whose code reads as the integer 101."""
     return staff.add_bonus_numeric(_t(spark, folder, "funcionarios"), 101, 0.5)
 
+BONUS_NUMERIC_SQL = """
+SELECT *, CASE WHEN regexp_full_match(cod_bonus, '\\s*[+-]?[0-9]+\\s*')
+                    AND TRY_CAST(trim(cod_bonus) AS BIGINT) = 101
+               THEN salario * 0.5 ELSE 0.0 END AS valor_bonus
+FROM funcionarios
+"""
+
 
 def bonus_payroll_by_title(spark: SparkSession, folder: str) -> DataFrame:
     """Bonus paid per job title under the exact-code rule."""
     return staff.bonus_payroll_by_title(_t(spark, folder, "funcionarios"), "101", 0.5)
 
+BONUS_PAYROLL_BY_TITLE_SQL = """
+SELECT cargo, COUNT(*) AS pessoas, COUNT(*) FILTER (WHERE cod_bonus = '101') AS com_bonus,
+       COALESCE(SUM(valor_bonus), 0.0) AS total_bonus
+FROM (""" + BONUS_EXACT_SQL + """) b GROUP BY cargo
+"""
+
 
 # Readers over the raw-line tables ----------------------------------------
 
@@ -268,12 +386,27 @@ def sink_parquet_overwrite(spark: SparkSession, folder: str) -> DataFrame:
     sinks.write_parquet_overwrite(pays, target)
     return spark.read.parquet(target)
 
+PAYMENTS_SQL = """
+SELECT * FROM pagamentos
+"""
+
 
 def inspect_parquet(spark: SparkSession, folder: str) -> DataFrame:
     """Orders written to Parquet, read back and described per column."""
     target = sinks.write_parquet_overwrite(_t(spark, folder, "pedidos"), new_folder(spark, "pedidos-parquet"))
     return sinks.inspect_parquet(spark, target)
 
+ORDER_COLUMN_PROFILE_SQL = """
+SELECT coluna, tipo, linhas, nulos FROM (
+  SELECT 'id_pedido' AS coluna, 'string' AS tipo, COUNT(*) AS linhas, COUNT(*) - COUNT(id_pedido) AS nulos FROM pedidos
+  UNION ALL SELECT 'produto', 'string', COUNT(*), COUNT(*) - COUNT(produto) FROM pedidos
+  UNION ALL SELECT 'valor_unitario', 'decimal(12,2)', COUNT(*), COUNT(*) - COUNT(valor_unitario) FROM pedidos
+  UNION ALL SELECT 'quantidade', 'bigint', COUNT(*), COUNT(*) - COUNT(quantidade) FROM pedidos
+  UNION ALL SELECT 'data_criacao', 'timestamp_ntz', COUNT(*), COUNT(*) - COUNT(data_criacao) FROM pedidos
+  UNION ALL SELECT 'uf', 'string', COUNT(*), COUNT(*) - COUNT(uf) FROM pedidos
+  UNION ALL SELECT 'id_cliente', 'bigint', COUNT(*), COUNT(*) - COUNT(id_cliente) FROM pedidos)
+"""
+
 
 # Configured jobs ----------------------------------------------------------
 
@@ -339,3 +472,180 @@ def upsert_customers(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Order files merged into an order table keyed by order id."""
     return jobs.merge_orders(spark, _settings(folder, table=new_folder(spark, "tabela-pedidos")))
+
+
+# DuckDB statements of the raw-line readers ---------------------------------
+
+# Order lines parsed by position, with the reason a line is malformed.
+ORDER_LINES_SQL = r"""
+WITH cleaned AS (
+  SELECT arquivo, linha, texto, regexp_replace(texto, '\r$', '') AS t FROM pedidos_csv),
+data AS (
+  SELECT *, string_split(t, ';') AS f FROM cleaned WHERE linha > 1 AND t <> ''),
+parsed AS (
+  SELECT arquivo, linha, texto, t, len(f) AS n, f[3] AS f3, f[4] AS f4, f[5] AS f5, f[7] AS f7,
+    NULLIF(f[1], '') AS id_pedido,
+    NULLIF(f[2], '') AS produto,
+    CASE WHEN regexp_full_match(f[3], '[+-]?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(f[3] AS DECIMAL(12,2)) END AS valor_unitario,
+    CASE WHEN regexp_full_match(f[4], '[+-]?[0-9]+') THEN TRY_CAST(f[4] AS BIGINT) END AS quantidade,
+    CASE WHEN regexp_full_match(f[5], '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}')
+         THEN TRY_CAST(f[5] AS TIMESTAMP) END AS data_criacao,
+    NULLIF(f[6], '') AS uf,
+    CASE WHEN regexp_full_match(f[7], '[+-]?[0-9]+') THEN TRY_CAST(f[7] AS BIGINT) END AS id_cliente
+  FROM data),
+order_lines AS (
+  SELECT *,
+    CASE WHEN n <> 7 THEN 'campos'
+         WHEN (f3 <> '' AND valor_unitario IS NULL) OR (f4 <> '' AND quantidade IS NULL)
+           OR (f5 <> '' AND data_criacao IS NULL) OR (f7 <> '' AND id_cliente IS NULL) THEN 'tipo'
+    END AS motivo
+  FROM parsed)
+"""
+
+ORDER_FILE_COLUMNS_SQL = "id_pedido, produto, valor_unitario, quantidade, data_criacao, uf, id_cliente"
+
+ORDER_FILES_SQL = ORDER_LINES_SQL + "SELECT " + ORDER_FILE_COLUMNS_SQL + " FROM order_lines"
+
+ORDER_FILES_2025_01_SQL = (
+    ORDER_LINES_SQL
+    + "SELECT " + ORDER_FILE_COLUMNS_SQL
+    + " FROM order_lines WHERE regexp_matches(arquivo, '2025-01[^/]*$')"
+)
+
+ORDER_FILES_PERMISSIVE_SQL = (
+    ORDER_LINES_SQL
+    + "SELECT " + ORDER_FILE_COLUMNS_SQL
+    + ", CASE WHEN motivo IS NOT NULL THEN t END AS linha_invalida FROM order_lines"
+)
+
+MALFORMED_ORDER_LINES_SQL = ORDER_LINES_SQL + "SELECT arquivo, linha, texto, motivo FROM order_lines WHERE motivo IS NOT NULL"
+
+ORDER_FILE_DATA_LINES_SQL = r"""
+SELECT arquivo,
+       COUNT(*) FILTER (WHERE linha > 1 AND regexp_replace(texto, '\r$', '') <> '') AS linhas_dados,
+       COUNT(*) FILTER (WHERE linha > 1 AND regexp_replace(texto, '\r$', '') <> '') = 0 AS vazio
+FROM pedidos_csv GROUP BY arquivo
+"""
+
+LATE_ORDER_LINES_SQL = ORDER_LINES_SQL + r"""
+, files AS (SELECT DISTINCT arquivo FROM pedidos_csv)
+SELECT f.arquivo,
+       COUNT(o.linha) FILTER (WHERE o.motivo IS NULL) AS validas,
+       COUNT(o.linha) FILTER (WHERE o.motivo IS NULL AND o.data_criacao <
+           CAST(regexp_extract(f.arquivo, '([0-9]{4}-[0-9]{2})[^/]*$', 1) || '-01 00:00:00' AS TIMESTAMP)) AS atrasadas
+FROM files f LEFT JOIN order_lines o ON o.arquivo = f.arquivo
+GROUP BY f.arquivo
+"""
+
+ORDER_HEADERS_SQL = r"""
+SELECT arquivo, texto AS cabecalho,
+       list_transform(string_split(regexp_replace(regexp_replace(texto, '\r$', ''), '^' || chr(65279), ''), ';'),
+                      lambda x: lower(trim(x)))
+         = ['id_pedido', 'produto', 'valor_unitario', 'quantidade', 'data_criacao', 'uf', 'id_cliente'] AS conforme
+FROM pedidos_csv WHERE linha = 1
+"""
+
+# Customer lines: blank lines skipped, broken lines all null, fields typed by
+# their JSON type.
+CUSTOMER_LINES_SQL = r"""
+WITH nonblank AS (
+  SELECT arquivo, linha, texto,
+         CASE WHEN json_valid(texto) THEN json_type(texto) = 'OBJECT' ELSE false END AS ok
+  FROM clientes_json WHERE NOT regexp_full_match(texto, '\s*')),
+customer_lines AS (
+  SELECT arquivo, linha, texto, ok,
+    CASE WHEN ok AND json_type(texto, '$.id') IN ('UBIGINT', 'BIGINT') THEN CAST(json_extract(texto, '$.id') AS BIGINT) END AS id,
+    CASE WHEN ok AND json_type(texto, '$.nome') = 'VARCHAR' THEN json_extract_string(texto, '$.nome') END AS nome,
+    CASE WHEN ok AND json_type(texto, '$.data_nasc') = 'VARCHAR'
+              AND regexp_full_match(json_extract_string(texto, '$.data_nasc'), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+         THEN TRY_CAST(json_extract_string(texto, '$.data_nasc') AS DATE) END AS data_nasc,
+    CASE WHEN ok AND json_type(texto, '$.cpf') = 'VARCHAR' THEN json_extract_string(texto, '$.cpf') END AS cpf,
+    CASE WHEN ok AND json_type(texto, '$.email') = 'VARCHAR' THEN json_extract_string(texto, '$.email') END AS email,
+    CASE WHEN ok AND json_type(texto, '$.interesses') = 'ARRAY'
+         THEN CAST(json_extract(texto, '$.interesses') AS VARCHAR[]) END AS interesses
+  FROM nonblank)
+"""
+
+CUSTOMER_FILES_SQL = CUSTOMER_LINES_SQL + "SELECT id, nome, data_nasc, cpf, email, interesses FROM customer_lines"
+
+CUSTOMER_FILE_ROWS_SQL = (
+    CUSTOMER_LINES_SQL
+    + "SELECT arquivo, linha, id, nome, data_nasc, cpf, email, interesses FROM customer_lines WHERE ok"
+)
+
+PAYMENT_LINES_SQL = r"""
+WITH nonblank AS (
+  SELECT arquivo, linha, texto,
+         CASE WHEN json_valid(texto) THEN json_type(texto) = 'OBJECT' ELSE false END AS ok
+  FROM pagamentos_json WHERE NOT regexp_full_match(texto, '\s*')),
+payment_lines AS (
+  SELECT arquivo, linha, texto, ok,
+    CASE WHEN ok AND json_type(texto, '$.id_pedido') = 'VARCHAR' THEN json_extract_string(texto, '$.id_pedido') END AS id_pedido,
+    CASE WHEN ok AND json_type(texto, '$.forma_pagamento') = 'VARCHAR' THEN json_extract_string(texto, '$.forma_pagamento') END AS forma_pagamento,
+    CASE WHEN ok AND json_type(texto, '$.valor_pagamento') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+         THEN TRY_CAST(CAST(json_extract(texto, '$.valor_pagamento') AS VARCHAR) AS DECIMAL(12,2)) END AS valor_pagamento,
+    CASE WHEN ok AND json_type(texto, '$.status') = 'BOOLEAN' THEN CAST(json_extract(texto, '$.status') AS BOOLEAN) END AS status,
+    CASE WHEN ok AND json_type(texto, '$.data_processamento') = 'VARCHAR'
+              AND regexp_full_match(json_extract_string(texto, '$.data_processamento'),
+                                    '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{6}')
+         THEN TRY_CAST(json_extract_string(texto, '$.data_processamento') AS TIMESTAMP) END AS data_processamento,
+    CASE WHEN ok AND json_type(texto, '$.avaliacao_fraude') = 'OBJECT' THEN struct_pack(
+      fraude := CASE WHEN json_type(texto, '$.avaliacao_fraude.fraude') = 'BOOLEAN'
+                     THEN CAST(json_extract(texto, '$.avaliacao_fraude.fraude') AS BOOLEAN) END,
+      score := CASE WHEN json_type(texto, '$.avaliacao_fraude.score') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+                    THEN CAST(json_extract(texto, '$.avaliacao_fraude.score') AS DOUBLE) END) END AS avaliacao_fraude
+  FROM nonblank)
+"""
+
+PAYMENT_FILES_SQL = (
+    PAYMENT_LINES_SQL
+    + "SELECT id_pedido, forma_pagamento, valor_pagamento, status, data_processamento, avaliacao_fraude FROM payment_lines"
+)
+
+PAYMENT_FILE_ROWS_SQL = (
+    PAYMENT_LINES_SQL
+    + "SELECT arquivo, linha, id_pedido, forma_pagamento, valor_pagamento, status, data_processamento, avaliacao_fraude"
+    + " FROM payment_lines WHERE ok"
+)
+
+DECLINED_LEGITIMATE_FROM_FILES_SQL = (
+    ORDER_LINES_SQL.rstrip()
+    + ", pay AS (" + PAYMENT_LINES_SQL.strip()
+    + " SELECT * FROM payment_lines)"
+    + r"""
+SELECT o.uf, p.forma_pagamento, CAST(o.valor_unitario * o.quantidade AS DECIMAL(38,2)) AS valor_total, o.data_criacao
+FROM order_lines o JOIN pay p ON o.id_pedido = p.id_pedido
+WHERE o.data_criacao >= TIMESTAMP '2025-01-01 00:00:00' AND o.data_criacao < TIMESTAMP '2026-01-01 00:00:00'
+  AND p.status = false AND p.avaliacao_fraude.fraude = false
+"""
+)
+
+UPSERT_CUSTOMERS_SQL = CUSTOMER_LINES_SQL + r"""
+SELECT id, nome, data_nasc, cpf, email, interesses FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY arquivo DESC, linha DESC) AS rn
+  FROM customer_lines WHERE ok AND id IS NOT NULL) WHERE rn = 1
+"""
+
+UPSERT_ORDERS_SQL = ORDER_LINES_SQL + r"""
+SELECT id_pedido, produto, valor_unitario, quantidade, data_criacao, uf, id_cliente FROM (
+  SELECT *, row_number() OVER (
+      PARTITION BY id_pedido
+      ORDER BY regexp_extract(arquivo, '([0-9]{4}-[0-9]{2})[^/]*$', 1) DESC,
+               TRY_CAST(regexp_extract(arquivo, '-([0-9]+)\.[^/]*$', 1) AS INTEGER) DESC,
+               linha DESC, arquivo DESC) AS rn
+  FROM order_lines WHERE motivo IS NULL AND id_pedido IS NOT NULL) WHERE rn = 1
+"""
+
+COMPARE_CUSTOMERS_SQL = CUSTOMER_LINES_SQL + r"""
+, tagged AS (
+  SELECT id, nome, data_nasc, cpf, email, interesses, 1 AS s FROM customer_lines
+  UNION ALL
+  SELECT id, nome, data_nasc, cpf, email, interesses, -1 AS s FROM clientes)
+SELECT id, nome, data_nasc, cpf, email, interesses,
+       CASE WHEN SUM(s) > 0 THEN 'actual' ELSE 'expected' END AS lado, CAST(abs(SUM(s)) AS BIGINT) AS n
+FROM tagged GROUP BY ALL HAVING SUM(s) <> 0
+"""
+
+VALID_ORDER_LINES_SQL = (
+    ORDER_LINES_SQL + "SELECT arquivo, linha, " + ORDER_FILE_COLUMNS_SQL + " FROM order_lines WHERE motivo IS NULL"
+)
