@@ -44,13 +44,9 @@ def read_orders_csv(
     ``mode="FAILFAST"`` makes a malformed row abort the action that reads it.
     The codec comes from the file extension.
     """
-    return spark.read.csv(
-        require_paths(spark, path),
-        schema=ORDER_SCHEMA,
-        header=header,
-        sep=sep,
-        mode=mode,
-        timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss",
+    return (
+        spark.read.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss")
+        .csv(require_paths(spark, path), schema=ORDER_SCHEMA, header=header, sep=sep, mode=mode)
     )
 
 
