@@ -11,6 +11,7 @@ Merging files already merged changes nothing.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,14 +92,21 @@ def merge_files(
     else:
         current = None
         merged_files = None
-    new_files = rows.select(file_col).distinct()
-    if current is not None and new_files.isEmpty():
-        return current
-    incoming = rows.drop(file_col)
-    combined = incoming if current is None else current.unionByName(incoming)
-    result = latest_by_key(combined, key, order)
-    files = new_files if merged_files is None else merged_files.unionByName(new_files)
-    target = _version_path(table, current_version + 1)
-    result.write.mode("overwrite").parquet(target + "/dados")
-    files.distinct().write.mode("overwrite").parquet(target + "/arquivos")
+    # The incoming rows feed three steps (the emptiness check, the data and
+    # the file list); keep them after their one parse. Lost partitions are
+    # recomputed from the source.
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        new_files = rows.select(file_col).distinct()
+        if current is not None and rows.isEmpty():
+            return current
+        incoming = rows.drop(file_col)
+        combined = incoming if current is None else current.unionByName(incoming)
+        result = latest_by_key(combined, key, order)
+        files = new_files if merged_files is None else merged_files.unionByName(new_files).distinct()
+        target = _version_path(table, current_version + 1)
+        result.write.mode("overwrite").parquet(target + "/dados")
+        files.write.mode("overwrite").parquet(target + "/arquivos")
+    finally:
+        rows.unpersist()
     return spark.read.parquet(target + "/dados")

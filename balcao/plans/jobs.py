@@ -21,6 +21,7 @@ import logging
 from collections.abc import Mapping
 from typing import Any
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -134,10 +135,15 @@ def run_top_customers_quarantine(spark: SparkSession, settings: Settings, k: int
     parsed = parse_order_lines(load_lines(spark, settings, "pedidos"), sep, header)
     customers = scan_customers(load_lines(spark, settings, "clientes"))
     quarantine = _path(settings, "quarantine")
-    bad = parsed.where(F.col("motivo").isNotNull()).select("arquivo", "linha", "texto", "motivo")
-    write_parquet_overwrite(bad, quarantine)
-    orders = parsed.where(F.col("dados") & F.col("motivo").isNull()).select(*ORDER_COLUMNS)
-    out = write_parquet_overwrite(top_customers_report(orders, customers, k), _path(settings, "output"))
+    # Both outputs come from one parse of the order lines.
+    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        bad = parsed.where(F.col("motivo").isNotNull()).select("arquivo", "linha", "texto", "motivo")
+        write_parquet_overwrite(bad, quarantine)
+        orders = parsed.where(F.col("dados") & F.col("motivo").isNull()).select(*ORDER_COLUMNS)
+        out = write_parquet_overwrite(top_customers_report(orders, customers, k), _path(settings, "output"))
+    finally:
+        parsed.unpersist()
     return out, quarantine
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from balcao.functions import strict_date, strict_timestamp_ntz
 from balcao.sources.lines import is_blank
+from balcao.sources.orders_csv import once
 from balcao.sources.schemas import CUSTOMER_COLUMNS, FRAUD_SCHEMA, PAYMENT_COLUMNS
 
 # What from_json reads. Dates and timestamps are read as text and parsed by
@@ -54,13 +55,18 @@ def _parse(lines: DataFrame, wire: T.StructType, fields: dict[str, Column]) -> D
     j = F.from_json(F.col("texto"), wire, {"mode": "PERMISSIVE"})
     blank = is_blank("texto")
     broken = ~blank & is_broken("texto")
-    staged = lines.select(
+    # One-row generators: each line is checked and parsed once, and filters on
+    # the results cannot be pushed below the parse and repeat it.
+    checked = lines.select(
+        "arquivo", "linha", "texto", once(blank.alias("vazia"), broken.alias("quebrada"))
+    )
+    staged = checked.select(
         "arquivo",
         "linha",
         "texto",
-        blank.alias("vazia"),
-        broken.alias("quebrada"),
-        F.when(~blank & ~broken, j).alias("_j"),
+        "vazia",
+        "quebrada",
+        once(F.when(~F.col("vazia") & ~F.col("quebrada"), j).alias("_j")),
     )
     return staged.select(
         "arquivo", "linha", "texto", "vazia", "quebrada", *[c.alias(n) for n, c in fields.items()]

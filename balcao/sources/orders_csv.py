@@ -40,6 +40,27 @@ def _field(parts: Column, i: int) -> Column:
     return F.try_element_at(parts, F.lit(i))
 
 
+def separator_pattern(sep: str) -> str:
+    """The split pattern for a literal separator.
+
+    A single character that is not a regex metacharacter is passed as is, so
+    the JVM splits without compiling a pattern per line.
+    """
+    if len(sep) == 1 and sep not in ".$|()[]{}^?*+\\":
+        return sep
+    return "\\Q" + sep + "\\E"
+
+
+def once(*columns: Column) -> Column:
+    """Evaluate ``columns`` once per row, as the output of a one-row generator.
+
+    Columns produced this way are attributes for the rest of the plan, so the
+    optimizer cannot copy their (text-scanning) expressions into every later
+    reference or into a pushed-down filter.
+    """
+    return F.inline(F.array(F.struct(*columns)))
+
+
 def parse_order_lines(lines: DataFrame, sep: str = ";", header: bool = True) -> DataFrame:
     """Parse every line of an order line table.
 
@@ -47,10 +68,27 @@ def parse_order_lines(lines: DataFrame, sep: str = ";", header: bool = True) ->
     typed order columns, ``texto_limpo`` (the line without a trailing CR) and
     ``motivo`` (null for a well-formed data line, else ``campos`` or ``tipo``).
     Nothing is filtered, so per-file summaries can still see header lines.
+
+    Each line is cleaned and split once; the fields are then typed from the
+    split parts.
     """
     t = drop_trailing_cr("texto")
-    parts = F.split(t, "\\Q" + sep + "\\E", -1)
-    f = [_field(parts, i) for i in range(1, 8)]
+    split = lines.select(
+        "arquivo",
+        "linha",
+        "texto",
+        once(t.alias("texto_limpo"), F.split(t, separator_pattern(sep), -1).alias("_partes")),
+    )
+    parts = F.col("_partes")
+    fields = split.select(
+        "arquivo",
+        "linha",
+        "texto",
+        "texto_limpo",
+        F.size(parts).alias("_n"),
+        *[_field(parts, i).alias(f"_f{i}") for i in range(1, 8)],
+    )
+    f = [F.col(f"_f{i}") for i in range(1, 8)]
     typed = {
         "id_pedido": F.nullif(f[0], F.lit("")),
         "produto": F.nullif(f[1], F.lit("")),
@@ -70,22 +108,20 @@ def parse_order_lines(lines: DataFrame, sep: str = ";", header: bool = True) ->
         | bad(f[4], typed["data_criacao"])
         | bad(f[6], typed["id_cliente"])
     )
-    is_data = t != F.lit("")
+    is_data = F.col("texto_limpo") != F.lit("")
     if header:
         is_data = is_data & (F.col("linha") > 1)
     motivo = (
         F.when(~is_data, F.lit(None).cast("string"))
-        .when(F.size(parts) != 7, F.lit(REASON_FIELDS))
+        .when(F.col("_n") != 7, F.lit(REASON_FIELDS))
         .when(bad_type, F.lit(REASON_TYPE))
     )
-    return lines.select(
+    return fields.select(
         "arquivo",
         "linha",
         "texto",
-        t.alias("texto_limpo"),
-        is_data.alias("dados"),
-        *[c.alias(n) for n, c in typed.items()],
-        motivo.alias("motivo"),
+        "texto_limpo",
+        once(is_data.alias("dados"), *[c.alias(n) for n, c in typed.items()], motivo.alias("motivo")),
     )
 
 
@@ -199,7 +235,7 @@ def check_order_headers(lines: DataFrame, sep: str = ";") -> DataFrame:
     trimming spaces, equal the declared column order ignoring case."""
     first = lines.where(F.col("linha") == 1)
     cleaned = F.regexp_replace(drop_trailing_cr("texto"), "^\\x{FEFF}", "")
-    names = F.transform(F.split(cleaned, "\\Q" + sep + "\\E", -1), lambda x: F.lower(F.trim(x)))
+    names = F.transform(F.split(cleaned, separator_pattern(sep), -1), lambda x: F.lower(F.trim(x)))
     expected = F.array(*[F.lit(n) for n in DECLARED_HEADER])
     return first.select(
         "arquivo",
