@@ -109,3 +109,16 @@ def sales_by_state(orders: DataFrame) -> DataFrame:
     return valued.groupBy("uf", "ano").agg(
         F.count(F.lit(1)).alias("pedidos"), F.sum("_v").cast(VALUE_TYPE).alias(VALUE)
     )
+
+
+def sales_by_product(orders: DataFrame) -> DataFrame:
+    """Per product name as stored (null is a group): ``pedidos`` rows,
+    ``quantidade`` sum of quantities and ``valor_total`` sum of order values."""
+    valued = orders.select(
+        "produto", "quantidade", order_value("valor_unitario", "quantidade").alias("_v")
+    )
+    return valued.groupBy("produto").agg(
+        F.count(F.lit(1)).alias("pedidos"),
+        F.sum("quantidade").alias("quantidade"),
+        F.sum("_v").cast(VALUE_TYPE).alias(VALUE),
+    )

@@ -49,3 +49,36 @@ def payment_value_mismatch(orders: DataFrame, payments: DataFrame) -> DataFrame:
         "valor_pagamento",
         (F.col("valor_pagamento") - F.col("valor_total")).cast(VALUE_TYPE).alias("diferenca"),
     )
+
+
+def orders_without_payment(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Order rows with no payment row of the same id at all (an anti join:
+    only the payment ids are shuffled, and each order row appears at most once)."""
+    return orders.join(payments.select("id_pedido"), "id_pedido", "left_anti")
+
+
+def approval_after_decline(payments: DataFrame) -> DataFrame:
+    """Orders whose payment was declined and later approved: ``id_pedido``,
+    ``primeira_recusa`` (first declined processing time), ``aprovacao`` (first
+    approved processing time after it) and ``espera_segundos``.
+
+    The first decline is an aggregate per order; approved payments are then
+    joined to that single row per order, so no order ever pairs its payments
+    with each other, however many it has.
+    """
+    declined = (
+        payments.where((F.col("status") == F.lit(False)) & F.col("data_processamento").isNotNull())
+        .groupBy("id_pedido")
+        .agg(F.min("data_processamento").alias("primeira_recusa"))
+    )
+    approved = payments.where(
+        (F.col("status") == F.lit(True)) & F.col("data_processamento").isNotNull()
+    ).select("id_pedido", F.col("data_processamento").alias("_ok"))
+    later = declined.join(approved, "id_pedido").where(F.col("_ok") > F.col("primeira_recusa"))
+    first = later.groupBy("id_pedido", "primeira_recusa").agg(F.min("_ok").alias("aprovacao"))
+    seconds = F.unix_micros(F.col("aprovacao").cast("timestamp")) - F.unix_micros(
+        F.col("primeira_recusa").cast("timestamp")
+    )
+    return first.select(
+        "id_pedido", "primeira_recusa", "aprovacao", (seconds / F.lit(1000000.0)).alias("espera_segundos")
+    )

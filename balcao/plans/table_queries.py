@@ -277,6 +277,45 @@ FROM (""" + BONUS_EXACT_SQL + """) b GROUP BY cargo
 """
 
 
+def sales_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Order count, quantity and value per product."""
+    return orders.sales_by_product(_t(spark, folder, "pedidos"))
+
+
+SALES_BY_PRODUCT_SQL = """
+SELECT produto, COUNT(*) AS pedidos, SUM(quantidade) AS quantidade,
+       CAST(SUM(CAST(valor_unitario * quantidade AS DECIMAL(38,2))) AS DECIMAL(38,2)) AS valor_total
+FROM pedidos GROUP BY produto
+"""
+
+
+def orders_without_payment(spark: SparkSession, folder: str) -> DataFrame:
+    """Order rows that have no payment at all."""
+    return payments.orders_without_payment(_t(spark, folder, "pedidos"), _t(spark, folder, "pagamentos"))
+
+
+ORDERS_WITHOUT_PAYMENT_SQL = """
+SELECT * FROM pedidos o WHERE NOT EXISTS (SELECT 1 FROM pagamentos p WHERE p.id_pedido = o.id_pedido)
+"""
+
+
+def approval_after_decline(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders approved after a declined payment, with the wait."""
+    return payments.approval_after_decline(_t(spark, folder, "pagamentos"))
+
+
+APPROVAL_AFTER_DECLINE_SQL = """
+WITH declined AS (
+  SELECT id_pedido, MIN(data_processamento) AS primeira_recusa FROM pagamentos
+  WHERE status = false AND data_processamento IS NOT NULL GROUP BY id_pedido)
+SELECT d.id_pedido, d.primeira_recusa, MIN(p.data_processamento) AS aprovacao,
+       (epoch_us(MIN(p.data_processamento)) - epoch_us(d.primeira_recusa)) / 1000000.0 AS espera_segundos
+FROM declined d JOIN pagamentos p ON p.id_pedido = d.id_pedido
+WHERE p.status = true AND p.data_processamento > d.primeira_recusa
+GROUP BY d.id_pedido, d.primeira_recusa
+"""
+
+
 # Readers over the raw-line tables ----------------------------------------
 
 

@@ -236,3 +236,34 @@ def test_enrich_customers_keeps_all_matches(spark):
     cust = customers(spark, [(1, "A", "a"), (1, "A", "a"), (2, "B", "b")])
     out = orders.enrich_customers(totals, cust).collect()
     assert [tuple(r) for r in out] == [(1, "A", "a", D("5.00"))] * 2
+
+
+def test_approval_after_decline(spark):
+    def t(hour):
+        return dt.datetime(2025, 1, 1, hour, 0, 0)
+
+    p = spark.createDataFrame(
+        [
+            ("a", "PIX", D("1.00"), True, t(1), None),   # approved before the decline: ignored
+            ("a", "PIX", D("1.00"), False, t(2), None),
+            ("a", "PIX", D("1.00"), False, t(3), None),
+            ("a", "PIX", D("1.00"), True, t(5), None),
+            ("a", "PIX", D("1.00"), True, t(4), None),
+            ("b", "PIX", D("1.00"), False, t(2), None),  # never approved
+            ("c", "PIX", D("1.00"), None, t(1), None),
+            ("c", "PIX", D("1.00"), True, t(2), None),   # no decline
+            ("d", "PIX", D("1.00"), False, None, None),
+            ("d", "PIX", D("1.00"), True, t(9), None),   # decline without a time
+        ],
+        PAYMENT_SCHEMA,
+    )
+    got = [tuple(r) for r in payments.approval_after_decline(p).collect()]
+    assert got == [("a", t(2), t(4), 7200.0)]
+
+
+def test_orders_without_payment_and_sales_by_product(spark):
+    o = order_rows(spark, [("o1", D("1.00"), 1, T0, 1), ("o1", D("1.00"), 1, T0, 1), ("o2", D("2.00"), 3, T0, 1)])
+    p = payment_rows(spark, [("o2", True, None), ("o2", False, None)])
+    assert [r.id_pedido for r in payments.orders_without_payment(o, p).collect()] == ["o1", "o1"]
+    got = [tuple(r) for r in orders.sales_by_product(o).collect()]
+    assert got == [("P", 3, 5, D("8.00"))]

@@ -20,6 +20,9 @@ CASES = {
     "top_orders_by_value": (tq.top_orders_by_value, tq.TOP_ORDERS_BY_VALUE_SQL),
     "row_count": (tq.row_count, tq.ORDER_ROW_COUNT_SQL),
     "sales_by_state": (tq.sales_by_state, tq.SALES_BY_STATE_SQL),
+    "sales_by_product": (tq.sales_by_product, tq.SALES_BY_PRODUCT_SQL),
+    "orders_without_payment": (tq.orders_without_payment, tq.ORDERS_WITHOUT_PAYMENT_SQL),
+    "approval_after_decline": (tq.approval_after_decline, tq.APPROVAL_AFTER_DECLINE_SQL),
     "filter_declined": (tq.filter_declined, tq.DECLINED_PAYMENTS_SQL),
     "filter_legitimate": (tq.filter_legitimate, tq.LEGITIMATE_PAYMENTS_SQL),
     "join_payments": (tq.join_payments, tq.ORDERS_WITH_PAYMENTS_SQL),
