@@ -33,12 +33,13 @@ def add_bonus_numeric(staff: DataFrame, code: int = 101, rate: float = 0.5) -> D
 
 def bonus_payroll_by_title(staff: DataFrame, code: str = "101", rate: float = 0.5) -> DataFrame:
     """Per job title as stored: ``pessoas`` rows, ``com_bonus`` rows whose code
-    is exactly ``code`` and ``total_bonus`` the sum of their bonuses."""
+    is exactly ``code`` and ``total_bonus`` the sum of the non-null bonuses
+    (null when every bonus in the group is null)."""
     b = add_bonus_exact(staff, code, rate)
     return b.groupBy("cargo").agg(
         F.count(F.lit(1)).alias("pessoas"),
         F.count(F.when(F.col("cod_bonus") == F.lit(str(code)), 1)).alias("com_bonus"),
-        F.coalesce(F.sum(BONUS), F.lit(0.0)).alias("total_bonus"),
+        F.sum(BONUS).alias("total_bonus"),
     )
 
 

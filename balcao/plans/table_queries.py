@@ -272,7 +272,7 @@ def bonus_payroll_by_title(spark: SparkSession, folder: str) -> DataFrame:
 
 BONUS_PAYROLL_BY_TITLE_SQL = """
 SELECT cargo, COUNT(*) AS pessoas, COUNT(*) FILTER (WHERE cod_bonus = '101') AS com_bonus,
-       COALESCE(SUM(valor_bonus), 0.0) AS total_bonus
+       SUM(valor_bonus) AS total_bonus
 FROM (""" + BONUS_EXACT_SQL + """) b GROUP BY cargo
 """
 
