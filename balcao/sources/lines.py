@@ -36,7 +36,9 @@ def require_paths(spark: SparkSession, paths: str | list[str]) -> list[str]:
     return paths
 
 
-def read_lines(spark: SparkSession, paths: str | list[str], line_sep: str = "\n") -> DataFrame:
+def read_lines(
+    spark: SparkSession, paths: str | list[str], line_sep: str = "\n", spread: bool = True
+) -> DataFrame:
     """Read text files (gzip or plain) into ``(arquivo, linha, texto)``.
 
     Lines are split on ``line_sep`` only, so a CRLF file keeps its trailing CR
@@ -48,6 +50,11 @@ def read_lines(spark: SparkSession, paths: str | list[str], line_sep: str = "\n"
     split, never per line) gives each split its offset inside its file, and a
     join adds the offset back. The split table is what gets shuffled, not the
     lines.
+
+    A gzip file cannot be split, so a few large files would leave the parse to
+    a few tasks. With ``spread`` the numbered lines are redistributed
+    round-robin when the scan has fewer partitions than the cluster has
+    cores.
     """
     paths = require_paths(spark, paths)
     raw = (
@@ -67,11 +74,15 @@ def read_lines(spark: SparkSession, paths: str | list[str], line_sep: str = "\n"
         Window.unboundedPreceding, -1
     )
     offsets = splits.withColumn("_antes", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    return raw.join(offsets, ["arquivo", "_bloco"]).select(
+    numbered = raw.join(offsets, ["arquivo", "_bloco"]).select(
         "arquivo",
         (F.col("_antes") + F.col("_pos") - F.col("_primeiro") + 1).alias("linha"),
         "texto",
     )
+    cores = spark.sparkContext.defaultParallelism
+    if spread and raw.rdd.getNumPartitions() < cores:
+        numbered = numbered.repartition(cores)
+    return numbered
 
 
 def guard_readable(df: DataFrame) -> DataFrame:
