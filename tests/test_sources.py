@@ -306,3 +306,29 @@ def test_spark_file_readers_on_real_files(spark, scratch):
     write_gzip(f"{scratch}/pedidos/pedidos-2025-02-000.csv.gz", HEADER + "\n")
     o = read_orders_csv(spark, f"{scratch}/pedidos").collect()
     assert [(r.id_pedido, r.valor_unitario, r.quantidade) for r in o] == [("u1", Decimal("300.00"), 2)]
+
+
+def test_staff_reader_and_inference_on_real_files(spark, scratch):
+    from balcao.sources.files import read_csv_inferred, read_json_inferred, read_staff_csv
+    from balcao.sources.inference import infer_csv, infer_json
+
+    os.makedirs(f"{scratch}/staff")
+    text = "\n".join(t for _, _, t in STAFF_LINES[:2]) + "\n" + '5,"Gil",Diretor,10.0,101\n'
+    with open(f"{scratch}/staff/funcionarios-000.csv", "w") as fh:
+        fh.write(text)
+    declared = read_staff_csv(spark, f"{scratch}/staff").collect()
+    assert [(r.id, r.nome, r.cod_bonus) for r in declared] == [(1, "Silva, Ana", "0101"), (5, "Gil", "101")]
+    inferred = read_csv_inferred(spark, f"{scratch}/staff")
+    assert dict(inferred.dtypes)["cod_bonus"] == "int"
+    # The same inference over a table of lines: codes lose their zeros.
+    lines_df = spark.createDataFrame(
+        [("f/funcionarios-000.csv", i + 1, t) for i, t in enumerate(text.splitlines())], LINES_SCHEMA
+    )
+    staff = infer_csv(spark, lines_df, sep=",", header=True)
+    assert staff.columns == ["id", "nome", "cargo", "salario", "cod_bonus"]
+    assert sorted(r.cod_bonus for r in staff.collect()) == [101, 101]
+    with open(f"{scratch}/c.json", "w") as fh:
+        fh.write('{"id": 1, "carteira_investimentos": {"LCI": 2.5}}\n{"id": 2}\n')
+    assert "carteira_investimentos" in read_json_inferred(spark, f"{scratch}/c.json").columns
+    j = infer_json(spark, spark.createDataFrame([("a", 1, '{"id": 1}'), ("a", 2, "  ")], LINES_SCHEMA))
+    assert [r.id for r in j.collect()] == [1]
