@@ -76,9 +76,20 @@ def enrich_customers(
 
 
 def sort_by_value(orders: DataFrame) -> DataFrame:
-    """Every order row with its value, sorted by value descending, nulls last
-    (a range-partitioned global sort)."""
-    return add_order_value(orders).orderBy(F.col(VALUE).desc_nulls_last())
+    """Every order row with its value, sorted by value descending, nulls last.
+
+    A global sort range-partitions on its keys, and rows with equal keys land
+    in one partition. Order id, customer and time follow the value as
+    tie-breaks so that a value shared by a large share of the rows still
+    spreads over many partitions; rows equal in all of them are identical in
+    what the sort sees.
+    """
+    return add_order_value(orders).orderBy(
+        F.col(VALUE).desc_nulls_last(),
+        F.col("id_pedido").asc_nulls_last(),
+        F.col("id_cliente").asc_nulls_last(),
+        F.col("data_criacao").asc_nulls_last(),
+    )
 
 
 def top_orders_by_value(orders: DataFrame, k: int = 10) -> DataFrame:

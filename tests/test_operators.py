@@ -267,3 +267,16 @@ def test_orders_without_payment_and_sales_by_product(spark):
     assert [r.id_pedido for r in payments.orders_without_payment(o, p).collect()] == ["o1", "o1"]
     got = [tuple(r) for r in orders.sales_by_product(o).collect()]
     assert got == [("P", 3, 5, D("8.00"))]
+
+
+def test_sort_by_value_spreads_a_hot_value(spark):
+    rows = [(f"o{i:05d}", D("9.99"), 1, T0, i % 7) for i in range(3000)] + [("top", D("50.00"), 1, T0, 1), ("nul", None, 1, T0, 1)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        df = orders.sort_by_value(order_rows(spark, rows).repartition(8))
+        sorted_rows = df.collect()
+        sizes = df.rdd.glom().map(len).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert sorted_rows[0].id_pedido == "top" and sorted_rows[-1].id_pedido == "nul"
+    assert len(sizes) > 1 and max(sizes) < 3000
