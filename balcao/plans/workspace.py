@@ -14,13 +14,21 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, setting a private one only if unset."""
+    """The session's checkpoint folder.
+
+    Uses the folder already set on the context, else ``spark.checkpoint.dir``.
+    Only a local session with neither gets a private folder; a cluster session
+    without a shared checkpoint folder is an error, because a machine-local
+    folder is not visible to the other executors.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         configured = tempfile.mkdtemp(prefix="balcao-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

@@ -103,3 +103,42 @@ def test_monthly_totals_close_months_and_drop_late_orders(spark, scratch):
         ("SP", "2025-01", 2, Decimal("20.00")),
         ("SP", "2025-03", 1, Decimal("10.00")),
     ]
+
+
+def test_payment_ingest_and_report_stream_restart(spark, scratch):
+    import datetime as dt
+
+    landing, table, quarantine, ckpt = (f"{scratch}/{x}" for x in ("landing", "tabela", "quarentena", "ckpt"))
+    # Made-up payment lines for the test, one broken and one blank.
+    first = [
+        ("p/pagamentos-2025-01-000.json.gz", 1, '{"id_pedido": "o1", "status": false, "avaliacao_fraude": {"fraude": false, "score": 0.9}}'),
+        ("p/pagamentos-2025-01-000.json.gz", 2, '{"id_pedido": "o2", "sta'),
+        ("p/pagamentos-2025-01-000.json.gz", 3, ""),
+    ]
+    second = [("p/pagamentos-2025-02-000.json.gz", 1, '{"id_pedido": "o1", "status": true}')]
+    land(spark, first, landing, "a", LINES_SCHEMA)
+    jobs.ingest_payment_lines(spark, landing, table, quarantine, ckpt)
+    land(spark, second, landing, "b", LINES_SCHEMA)
+    jobs.ingest_payment_lines(spark, landing, table, quarantine, ckpt)
+    rows = sorted((r.arquivo, r.linha, r.status) for r in read_appended(spark, table, jobs.PAYMENT_ROWS_SCHEMA).collect())
+    assert rows == [("p/pagamentos-2025-01-000.json.gz", 1, False), ("p/pagamentos-2025-02-000.json.gz", 1, True)]
+    assert [r.linha for r in read_appended(spark, quarantine, jobs.QUARANTINE_SCHEMA).collect()] == [2]
+
+    # Declined-but-legitimate rows against a static order table, across a restart.
+    orders = spark.createDataFrame(
+        [("o1", "TV", Decimal("10.00"), 3, dt.datetime(2025, 12, 31, 23, 0), "SP", 1),
+         ("o2", "TV", Decimal("10.00"), 1, dt.datetime(2024, 12, 31, 23, 0), "SP", 1)],
+        ORDER_SCHEMA,
+    )
+    from balcao.sources.schemas import PAYMENT_SCHEMA
+
+    plan, out, ck = f"{scratch}/pag", f"{scratch}/rel", f"{scratch}/ck2"
+    def pay(order_id, status, fraud):
+        return (order_id, "PIX", Decimal("1.00"), status, dt.datetime(2026, 1, 20, 10, 0), fraud)
+
+    land(spark, [pay("o1", False, (False, 0.9)), pay("o2", False, (False, 0.1))], plan, "a", PAYMENT_SCHEMA)
+    jobs.declined_legitimate_stream(spark, plan, orders, out, ck, 2025)
+    land(spark, [pay("o1", False, (False, 0.2)), pay("o1", True, (False, 0.2))], plan, "b", PAYMENT_SCHEMA)
+    jobs.declined_legitimate_stream(spark, plan, orders, out, ck, 2025)
+    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    assert got == [("SP", "PIX", Decimal("30.00"), dt.datetime(2025, 12, 31, 23, 0))] * 2
