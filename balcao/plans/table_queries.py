@@ -688,3 +688,59 @@ FROM tagged GROUP BY ALL HAVING SUM(s) <> 0
 VALID_ORDER_LINES_SQL = (
     ORDER_LINES_SQL + "SELECT arquivo, linha, " + ORDER_FILE_COLUMNS_SQL + " FROM order_lines WHERE motivo IS NULL"
 )
+
+VALIDATE_CUSTOMER_FILES_SQL = r"""
+WITH all_lines AS (
+  SELECT arquivo, texto, regexp_full_match(texto, '\s*') AS vazia,
+         CASE WHEN regexp_full_match(texto, '\s*') THEN false
+              WHEN json_valid(texto) THEN json_type(texto) <> 'OBJECT' ELSE true END AS quebrada
+  FROM clientes_json),
+objs AS (
+  SELECT arquivo,
+         CASE WHEN NOT json_valid(texto) THEN NULL
+              WHEN json_type(texto, '$.id') IN ('UBIGINT', 'BIGINT') THEN CAST(json_extract(texto, '$.id') AS BIGINT) END AS id
+  FROM all_lines WHERE NOT vazia AND NOT quebrada),
+repeated AS (
+  SELECT arquivo, COUNT(*) AS ids_repetidos FROM (
+    SELECT arquivo, id FROM objs WHERE id IS NOT NULL GROUP BY arquivo, id HAVING COUNT(*) > 1) GROUP BY arquivo),
+without_id AS (SELECT arquivo, COUNT(*) FILTER (WHERE id IS NULL) AS sem_id FROM objs GROUP BY arquivo),
+base AS (
+  SELECT arquivo, COUNT(*) AS linhas, COUNT(*) FILTER (WHERE vazia) AS vazias,
+         COUNT(*) FILTER (WHERE quebrada) AS invalidas
+  FROM all_lines GROUP BY arquivo)
+SELECT b.arquivo, b.linhas, b.vazias, b.invalidas, COALESCE(w.sem_id, 0) AS sem_id,
+       COALESCE(r.ids_repetidos, 0) AS ids_repetidos
+FROM base b LEFT JOIN without_id w USING (arquivo) LEFT JOIN repeated r USING (arquivo)
+"""
+
+VALIDATE_PAYMENT_FILES_SQL = r"""
+WITH all_lines AS (
+  SELECT arquivo, texto, regexp_full_match(texto, '\s*') AS vazia,
+         CASE WHEN regexp_full_match(texto, '\s*') THEN false
+              WHEN json_valid(texto) THEN json_type(texto) <> 'OBJECT' ELSE true END AS quebrada
+  FROM pagamentos_json),
+objs AS (
+  SELECT arquivo, texto,
+         CASE WHEN json_valid(texto) THEN json_type(texto, '$.status') END IS DISTINCT FROM 'BOOLEAN' AS sem_status,
+         CASE WHEN json_valid(texto) THEN json_type(texto, '$.avaliacao_fraude') END IS DISTINCT FROM 'OBJECT'
+           OR CASE WHEN json_valid(texto) THEN json_type(texto, '$.avaliacao_fraude.fraude') END
+              IS DISTINCT FROM 'BOOLEAN' AS sem_avaliacao
+  FROM all_lines WHERE NOT vazia AND NOT quebrada),
+obj_counts AS (
+  SELECT arquivo, COUNT(*) FILTER (WHERE sem_status) AS sem_status,
+         COUNT(*) FILTER (WHERE sem_avaliacao) AS sem_avaliacao,
+         COUNT(*) - COUNT(DISTINCT texto) AS repetidas
+  FROM objs GROUP BY arquivo),
+base AS (
+  SELECT arquivo, COUNT(*) AS linhas, COUNT(*) FILTER (WHERE vazia) AS vazias,
+         COUNT(*) FILTER (WHERE quebrada) AS invalidas
+  FROM all_lines GROUP BY arquivo)
+SELECT b.arquivo, b.linhas, b.vazias, b.invalidas, COALESCE(o.sem_status, 0) AS sem_status,
+       COALESCE(o.sem_avaliacao, 0) AS sem_avaliacao, COALESCE(o.repetidas, 0) AS repetidas
+FROM base b LEFT JOIN obj_counts o USING (arquivo)
+"""
+
+DECLARED_CUSTOMER_COLUMNS_SQL = """
+SELECT * FROM (VALUES ('id', 'bigint'), ('nome', 'string'), ('data_nasc', 'date'), ('cpf', 'string'),
+                      ('email', 'string'), ('interesses', 'array<string>')) AS t(coluna, tipo)
+"""

@@ -51,14 +51,28 @@ def is_broken(text: str = "texto") -> Column:
     return F.json_object_keys(F.col(text)).isNull()
 
 
+_CORRUPT = "_linha_corrompida"
+
+
 def _parse(lines: DataFrame, wire: T.StructType, fields: dict[str, Column]) -> DataFrame:
-    j = F.from_json(F.col("texto"), wire, {"mode": "PERMISSIVE"})
+    # Parse once, recording lines the parser could not read fully; only those
+    # few are checked again to tell a broken line from a wrong field type.
+    wire = T.StructType(wire.fields + [T.StructField(_CORRUPT, T.StringType())])
+    j = F.from_json(F.col("texto"), wire, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
     blank = is_blank("texto")
-    broken = ~blank & is_broken("texto")
-    # One-row generators: each line is checked and parsed once, and filters on
-    # the results cannot be pushed below the parse and repeat it.
-    checked = lines.select(
-        "arquivo", "linha", "texto", once(blank.alias("vazia"), broken.alias("quebrada"))
+    # One-row generators: each line is parsed once, and filters on the results
+    # cannot be pushed below the parse and repeat it.
+    parsed = lines.select(
+        "arquivo", "linha", "texto", once(blank.alias("vazia"), F.when(~blank, j).alias("_j"))
+    )
+    suspect = F.col("_j")[_CORRUPT].isNotNull()
+    broken = ~F.col("vazia") & F.coalesce(suspect & is_broken("texto"), F.lit(False))
+    checked = parsed.select(
+        "arquivo",
+        "linha",
+        "texto",
+        "vazia",
+        once(broken.alias("quebrada"), F.col("_j").alias("_j0")),
     )
     staged = checked.select(
         "arquivo",
@@ -66,7 +80,7 @@ def _parse(lines: DataFrame, wire: T.StructType, fields: dict[str, Column]) -> D
         "texto",
         "vazia",
         "quebrada",
-        once(F.when(~F.col("vazia") & ~F.col("quebrada"), j).alias("_j")),
+        F.when(~F.col("vazia") & ~F.col("quebrada"), F.col("_j0")).alias("_j"),
     )
     return staged.select(
         "arquivo", "linha", "texto", "vazia", "quebrada", *[c.alias(n) for n, c in fields.items()]

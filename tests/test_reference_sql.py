@@ -47,6 +47,9 @@ CASES = {
     "upsert_customers": (tq.upsert_customers, tq.UPSERT_CUSTOMERS_SQL),
     "upsert_orders": (tq.upsert_orders, tq.UPSERT_ORDERS_SQL),
     "compare_tables": (tq.compare_tables, tq.COMPARE_CUSTOMERS_SQL),
+    "validate_customer_file": (tq.validate_customer_file, tq.VALIDATE_CUSTOMER_FILES_SQL),
+    "describe_schema": (tq.describe_schema, tq.DECLARED_CUSTOMER_COLUMNS_SQL),
+    "validate_payment_file": (tq.validate_payment_file, tq.VALIDATE_PAYMENT_FILES_SQL),
     "stream_order_ingest": (ts.stream_order_ingest, tq.VALID_ORDER_LINES_SQL),
     "stream_payment_ingest": (ts.stream_payment_ingest, tq.PAYMENT_FILE_ROWS_SQL),
     "stream_customer_totals": (ts.stream_customer_totals, tq.CUSTOMER_TOTALS_SQL),
@@ -60,6 +63,7 @@ ORDERED = {
     "top_orders_by_value": ["valor_total", "id_pedido"],
     "sort_by_value": ["valor_total"],
     "stream_top_customers": None,
+    "describe_schema": ["coluna"],
 }
 
 
