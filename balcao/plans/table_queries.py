@@ -744,3 +744,44 @@ DECLARED_CUSTOMER_COLUMNS_SQL = """
 SELECT * FROM (VALUES ('id', 'bigint'), ('nome', 'string'), ('data_nasc', 'date'), ('cpf', 'string'),
                       ('email', 'string'), ('interesses', 'array<string>')) AS t(coluna, tipo)
 """
+
+# Staff CSV lines: quoted fields may hold commas and '""' for one quote.
+STAFF_LINES_SQL = r"""
+WITH data AS (
+  SELECT arquivo, linha, regexp_replace(texto, '\r$', '') AS t FROM funcionarios_csv WHERE linha > 1),
+split AS (
+  SELECT arquivo, linha, regexp_extract_all(t, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1) AS raw
+  FROM data WHERE t <> ''),
+fields AS (
+  SELECT arquivo, linha,
+         list_transform(raw, lambda x: CASE WHEN x LIKE '"%' THEN replace(x[2:-2], '""', '"') ELSE x END) AS f
+  FROM split),
+staff_lines AS (
+  SELECT arquivo, linha,
+    CASE WHEN regexp_full_match(f[1], '[+-]?[0-9]+') THEN TRY_CAST(f[1] AS BIGINT) END AS id,
+    NULLIF(f[2], '') AS nome,
+    NULLIF(f[3], '') AS cargo,
+    TRY_CAST(NULLIF(f[4], '') AS DOUBLE) AS salario,
+    NULLIF(f[5], '') AS cod_bonus
+  FROM fields)
+"""
+
+STAFF_FILES_SQL = STAFF_LINES_SQL + "SELECT id, nome, cargo, salario, cod_bonus FROM staff_lines"
+
+BONUS_FROM_STAFF_FILES_SQL = STAFF_LINES_SQL + """
+SELECT id, nome, cargo, salario, cod_bonus,
+       CASE WHEN cod_bonus = '101' THEN salario * 0.5 ELSE 0.0 END AS valor_bonus
+FROM staff_lines
+"""
+
+INFERENCE_CHANGES_SQL = STAFF_LINES_SQL + r"""
+, unpivoted AS (
+  SELECT id, 'nome' AS coluna, nome AS texto_declarado FROM staff_lines
+  UNION ALL SELECT id, 'cargo', cargo FROM staff_lines
+  UNION ALL SELECT id, 'cod_bonus', cod_bonus FROM staff_lines)
+SELECT id, coluna, texto_declarado, CAST(TRY_CAST(texto_declarado AS BIGINT) AS VARCHAR) AS texto_inferido
+FROM unpivoted
+WHERE regexp_full_match(texto_declarado, '[+-]?[0-9]+')
+  AND TRY_CAST(texto_declarado AS BIGINT) IS NOT NULL
+  AND CAST(TRY_CAST(texto_declarado AS BIGINT) AS VARCHAR) <> texto_declarado
+"""

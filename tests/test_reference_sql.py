@@ -49,6 +49,9 @@ CASES = {
     "compare_tables": (tq.compare_tables, tq.COMPARE_CUSTOMERS_SQL),
     "validate_customer_file": (tq.validate_customer_file, tq.VALIDATE_CUSTOMER_FILES_SQL),
     "describe_schema": (tq.describe_schema, tq.DECLARED_CUSTOMER_COLUMNS_SQL),
+    "scan_csv_codes": (tq.scan_csv_codes, tq.STAFF_FILES_SQL),
+    "job_bonus_declared": (tq.job_bonus_declared, tq.BONUS_FROM_STAFF_FILES_SQL),
+    "audit_inference": (tq.audit_inference, tq.INFERENCE_CHANGES_SQL),
     "validate_payment_file": (tq.validate_payment_file, tq.VALIDATE_PAYMENT_FILES_SQL),
     "stream_order_ingest": (ts.stream_order_ingest, tq.VALID_ORDER_LINES_SQL),
     "stream_payment_ingest": (ts.stream_payment_ingest, tq.PAYMENT_FILE_ROWS_SQL),
