@@ -785,3 +785,17 @@ WHERE regexp_full_match(texto_declarado, '[+-]?[0-9]+')
   AND TRY_CAST(texto_declarado AS BIGINT) IS NOT NULL
   AND CAST(TRY_CAST(texto_declarado AS BIGINT) AS VARCHAR) <> texto_declarado
 """
+
+TOP_CUSTOMERS_FROM_VALID_LINES_SQL = (
+    ORDER_LINES_SQL.rstrip()
+    + ", customers AS (" + CUSTOMER_LINES_SQL.strip() + " SELECT * FROM customer_lines)"
+    + """
+, totals AS (
+  SELECT id_cliente, CAST(SUM(CAST(valor_unitario * quantidade AS DECIMAL(38,2))) AS DECIMAL(38,2)) AS valor_total
+  FROM order_lines WHERE motivo IS NULL GROUP BY id_cliente),
+ranked AS (
+  SELECT * FROM totals ORDER BY valor_total DESC NULLS LAST, id_cliente ASC NULLS LAST LIMIT 10)
+SELECT r.id_cliente, c.nome, c.email, r.valor_total
+FROM ranked r JOIN customers c ON r.id_cliente = c.id
+"""
+)

@@ -44,6 +44,7 @@ CASES = {
     "job_ingest_customers": (tq.job_ingest_customers, tq.CUSTOMER_FILE_ROWS_SQL),
     "job_ingest_payments": (tq.job_ingest_payments, tq.PAYMENT_FILE_ROWS_SQL),
     "job_declined_legitimate": (tq.job_declined_legitimate, tq.DECLINED_LEGITIMATE_FROM_FILES_SQL),
+    "job_top_customers_quarantine": (tq.job_top_customers_quarantine, tq.TOP_CUSTOMERS_FROM_VALID_LINES_SQL),
     "upsert_customers": (tq.upsert_customers, tq.UPSERT_CUSTOMERS_SQL),
     "upsert_orders": (tq.upsert_orders, tq.UPSERT_ORDERS_SQL),
     "compare_tables": (tq.compare_tables, tq.COMPARE_CUSTOMERS_SQL),
