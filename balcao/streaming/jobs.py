@@ -27,7 +27,7 @@ from balcao.operators.payments import filter_declined, filter_legitimate
 from balcao.sources.json_lines import parse_payment_lines
 from balcao.sources.orders_csv import parse_order_lines
 from balcao.sources.schemas import LINES_SCHEMA, ORDER_COLUMNS, ORDER_SCHEMA, PAYMENT_COLUMNS, PAYMENT_SCHEMA
-from balcao.streaming.sources import stream_parquet, write_batch
+from balcao.streaming.sources import read_appended, stream_parquet, write_batch
 
 QUARANTINE_SCHEMA = T.StructType(
     [
@@ -47,6 +47,7 @@ PAYMENT_ROWS_SCHEMA = T.StructType(
 TOTALS_SCHEMA = T.StructType(
     [T.StructField("id_cliente", T.LongType()), T.StructField("valor_total", T.DecimalType(38, 2))]
 )
+TOTALS_CHANGE_SCHEMA = T.StructType(TOTALS_SCHEMA.fields + [T.StructField("lote", T.LongType())])
 
 
 def _run(query: StreamingQuery) -> StreamingQuery:
@@ -126,19 +127,32 @@ def running_customer_totals(
     spark: SparkSession, source: str, output: str, checkpoint: str, once: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Per-customer order totals kept in the query's state store; after each
-    batch the full, current table is written as that batch's snapshot."""
+    """Per-customer order totals kept in the query's state store.
+
+    Update mode: each batch writes only the customers whose totals changed,
+    with their new running totals, to its own folder. The current table is the
+    latest row per customer (:func:`current_customer_totals`), so a batch costs
+    in proportion to the customers it touches, not to all customers.
+    """
     orders = stream_parquet(spark, source, ORDER_SCHEMA, max_files_per_trigger)
     totals = customer_totals(orders)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, output, batch_id)
+        write_batch(batch.withColumn("lote", F.lit(batch_id).cast("long")), output, batch_id)
 
-    writer = totals.writeStream.outputMode("complete").foreachBatch(write)
+    writer = totals.writeStream.outputMode("update").foreachBatch(write)
     q = _start(writer, checkpoint, once).start()
     return _run(q) if once else q
 
 
+def current_customer_totals(spark: SparkSession, output: str) -> DataFrame:
+    """The current totals written by :func:`running_customer_totals`: for each
+    customer id (null included), its row from the latest batch that changed it."""
+    changes = read_appended(spark, output, TOTALS_CHANGE_SCHEMA)
+    latest = changes.groupBy("id_cliente").agg(F.max_by("valor_total", "lote").alias("valor_total"))
+    return latest.select("id_cliente", F.col("valor_total").cast(VALUE_TYPE).alias("valor_total"))
+
+
 def running_top_customers(
     spark: SparkSession, source: str, output: str, checkpoint: str, k: int = 10, once: bool = True,
     max_files_per_trigger: int | None = None,

@@ -38,7 +38,7 @@ def stream_customer_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Per-customer totals kept current over the order stream."""
     base = new_folder(spark, "stream-totais")
     jobs.running_customer_totals(spark, table_path(folder, "pedidos"), f"{base}/saida", f"{base}/checkpoint")
-    return read_latest_snapshot(spark, f"{base}/saida", jobs.TOTALS_SCHEMA)
+    return jobs.current_customer_totals(spark, f"{base}/saida")
 
 
 def stream_top_customers(spark: SparkSession, folder: str) -> DataFrame:

@@ -75,8 +75,11 @@ def test_running_totals_and_top_survive_restart(spark, scratch):
     jobs.running_top_customers(spark, landing, top, ckpt2, k=2)
     everything = spark.createDataFrame(batch1 + batch2, ORDER_SCHEMA)
     want = sorted((tuple(r) for r in customer_totals(everything).collect()), key=repr)
-    got = sorted((tuple(r) for r in read_latest_snapshot(spark, out, jobs.TOTALS_SCHEMA).collect()), key=repr)
+    got = sorted((tuple(r) for r in jobs.current_customer_totals(spark, out).collect()), key=repr)
     assert got == want
+    # The second batch wrote only the customers it changed.
+    changed = read_appended(spark, out, jobs.TOTALS_CHANGE_SCHEMA).where("lote = 1")
+    assert sorted(r.id_cliente for r in changed.collect()) == [1, 2, 3]
     ranked = read_latest_snapshot(spark, top, jobs.TOTALS_SCHEMA).orderBy(F.desc("valor_total")).collect()
     assert [(r.id_cliente, r.valor_total) for r in ranked] == [(3, Decimal("100.00")), (2, Decimal("20.00"))]
 
