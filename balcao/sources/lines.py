@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from balcao.functions import drop_trailing_cr
 from balcao.sources.errors import CorruptInputError, MissingInputError
 
 
@@ -98,11 +97,6 @@ def guard_readable(df: DataFrame) -> DataFrame:
     return df
 
 
-def clean_text(text: str = "texto"):
-    """The line with one trailing carriage return removed."""
-    return drop_trailing_cr(text)
-
-
 def is_blank(text: str = "texto"):
     """True for a line that is empty or only white space."""
     return F.col(text).rlike(r"^\s*$")
