@@ -21,6 +21,7 @@ import logging
 from collections.abc import Mapping
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +31,7 @@ from balcao.operators.merge import merge_files
 from balcao.operators.staff import add_bonus_exact, add_bonus_numeric
 from balcao.plans.reports import declined_legitimate_report, top_customers_report
 from balcao.plans.workspace import checkpoint_dir
-from balcao.sources.errors import MalformedDataError, MissingInputError
+from balcao.sources.errors import CorruptInputError, MalformedDataError
 from balcao.sources.inference import infer_csv
 from balcao.sources.json_lines import (
     broken_lines,
@@ -77,8 +78,9 @@ def load_lines(spark: SparkSession, settings: Settings, name: str) -> DataFrame:
     require_paths(spark, path)
     try:
         return spark.read.parquet(path).select("arquivo", "linha", "texto")
-    except AnalysisException as err:
-        raise MissingInputError(str(err).splitlines()[0]) from err
+    except (AnalysisException, Py4JJavaError) as err:
+        # The path exists (checked above), so this is a table Spark cannot read.
+        raise CorruptInputError(f"input cannot be read: {str(err).splitlines()[0]}") from err
 
 
 def _warn_if_empty(df: DataFrame, what: str) -> None:

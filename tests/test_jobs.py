@@ -150,3 +150,15 @@ def test_order_merge_takes_latest_file_and_skips_bad_lines(spark, scratch):
         "o2": (Decimal("2.00"), 1),
         "o3": (Decimal("999.00"), 1),
     }
+
+
+def test_unreadable_line_table_is_its_own_error(spark, scratch):
+    from balcao.sources.errors import CorruptInputError
+
+    s = settings(spark, scratch, GOOD_ORDERS)
+    broken = f"{scratch}/broken.parquet"
+    with open(broken, "wb") as fh:
+        fh.write(b"not a parquet file" * 20)
+    s["paths"]["pedidos"] = broken
+    with pytest.raises(CorruptInputError):
+        jobs.run_top_customers(spark, s)
