@@ -36,8 +36,12 @@ def order_value(price: str | Column = "valor_unitario", quantity: str | Column =
 
 
 def drop_trailing_cr(text: str | Column) -> Column:
-    """The line without one trailing carriage return (CRLF files)."""
-    return F.regexp_replace(_col(text), r"\r\z", "")
+    """The line without one trailing carriage return (CRLF files).
+
+    A suffix test and a substring, not a regex, so the line is not scanned.
+    """
+    t = _col(text)
+    return F.when(t.endswith("\r"), t.substr(F.lit(1), F.length(t) - 1)).otherwise(t)
 
 
 def strict_bigint(text: str | Column) -> Column:
