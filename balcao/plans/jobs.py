@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from balcao.operators.merge import merge_files
-from balcao.operators.staff import add_bonus_exact, add_bonus_numeric
+from balcao.operators.staff import add_bonus_exact
 from balcao.plans.reports import declined_legitimate_report, top_customers_report
 from balcao.plans.workspace import checkpoint_dir
 from balcao.sources.errors import CorruptInputError, MalformedDataError
