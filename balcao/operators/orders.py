@@ -133,3 +133,27 @@ def sales_by_product(orders: DataFrame) -> DataFrame:
         F.sum("quantidade").alias("quantidade"),
         F.sum("_v").cast(VALUE_TYPE).alias(VALUE),
     )
+
+
+def customer_recency(orders: DataFrame, key: str = "id_cliente") -> DataFrame:
+    """Per customer id (null a group of its own): ``ultimo_pedido`` the latest
+    order time, ``pedidos`` rows and ``valor_total`` the sum of order values."""
+    valued = orders.select(key, "data_criacao", order_value("valor_unitario", "quantidade").alias("_v"))
+    return valued.groupBy(key).agg(
+        F.max("data_criacao").alias("ultimo_pedido"),
+        F.count(F.lit(1)).alias("pedidos"),
+        F.sum("_v").cast(VALUE_TYPE).alias(VALUE),
+    )
+
+
+def monthly_sales_by_state(orders: DataFrame) -> DataFrame:
+    """Order count and value per (state as stored, calendar month ``yyyy-MM``
+    of the order time); null state and null month are groups of their own."""
+    valued = orders.select(
+        "uf",
+        F.date_format("data_criacao", "yyyy-MM").alias("mes"),
+        order_value("valor_unitario", "quantidade").alias("_v"),
+    )
+    return valued.groupBy("uf", "mes").agg(
+        F.count(F.lit(1)).alias("pedidos"), F.sum("_v").cast(VALUE_TYPE).alias(VALUE)
+    )

@@ -82,3 +82,29 @@ def approval_after_decline(payments: DataFrame) -> DataFrame:
     return first.select(
         "id_pedido", "primeira_recusa", "aprovacao", (seconds / F.lit(1000000.0)).alias("espera_segundos")
     )
+
+
+def payment_method_mix(payments: DataFrame) -> DataFrame:
+    """Per payment method as stored and processing month (``yyyy-MM``):
+    ``pagamentos`` rows, ``aprovados`` and ``recusados`` (status true / false;
+    a null status counts in neither), ``taxa_recusa`` = declined / (approved +
+    declined), and ``valor_aprovado`` the amount of approved payments."""
+    month = F.date_format("data_processamento", "yyyy-MM")
+    grouped = payments.groupBy("forma_pagamento", month.alias("mes")).agg(
+        F.count(F.lit(1)).alias("pagamentos"),
+        F.count(F.when(F.col("status") == F.lit(True), 1)).alias("aprovados"),
+        F.count(F.when(F.col("status") == F.lit(False), 1)).alias("recusados"),
+        F.sum(F.when(F.col("status") == F.lit(True), F.col("valor_pagamento"))).cast(VALUE_TYPE).alias(
+            "valor_aprovado"
+        ),
+    )
+    decided = F.col("aprovados") + F.col("recusados")
+    return grouped.select(
+        "forma_pagamento",
+        "mes",
+        "pagamentos",
+        "aprovados",
+        "recusados",
+        F.when(decided > 0, F.col("recusados") / decided).alias("taxa_recusa"),
+        "valor_aprovado",
+    )

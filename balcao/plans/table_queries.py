@@ -317,6 +317,46 @@ GROUP BY d.id_pedido, d.primeira_recusa
 """
 
 
+def payment_method_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Payments, approvals, declines and decline rate per method and month."""
+    return payments.payment_method_mix(_t(spark, folder, "pagamentos"))
+
+
+PAYMENT_METHOD_MIX_SQL = """
+SELECT forma_pagamento, strftime(data_processamento, '%Y-%m') AS mes, COUNT(*) AS pagamentos,
+       COUNT(*) FILTER (WHERE status = true) AS aprovados,
+       COUNT(*) FILTER (WHERE status = false) AS recusados,
+       CASE WHEN COUNT(*) FILTER (WHERE status IS NOT NULL) > 0
+            THEN COUNT(*) FILTER (WHERE status = false) / COUNT(*) FILTER (WHERE status IS NOT NULL) END AS taxa_recusa,
+       CAST(SUM(valor_pagamento) FILTER (WHERE status = true) AS DECIMAL(38,2)) AS valor_aprovado
+FROM pagamentos GROUP BY forma_pagamento, mes
+"""
+
+
+def customer_recency(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest order time, order count and value per customer."""
+    return orders.customer_recency(_t(spark, folder, "pedidos"))
+
+
+CUSTOMER_RECENCY_SQL = """
+SELECT id_cliente, MAX(data_criacao) AS ultimo_pedido, COUNT(*) AS pedidos,
+       CAST(SUM(CAST(valor_unitario * quantidade AS DECIMAL(38,2))) AS DECIMAL(38,2)) AS valor_total
+FROM pedidos GROUP BY id_cliente
+"""
+
+
+def monthly_sales_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Order count and value per state and calendar month."""
+    return orders.monthly_sales_by_state(_t(spark, folder, "pedidos"))
+
+
+MONTHLY_SALES_BY_STATE_SQL = """
+SELECT uf, strftime(data_criacao, '%Y-%m') AS mes, COUNT(*) AS pedidos,
+       CAST(SUM(CAST(valor_unitario * quantidade AS DECIMAL(38,2))) AS DECIMAL(38,2)) AS valor_total
+FROM pedidos GROUP BY uf, mes
+"""
+
+
 # Readers over the raw-line tables ----------------------------------------
 
 

@@ -23,6 +23,9 @@ CASES = {
     "sales_by_product": (tq.sales_by_product, tq.SALES_BY_PRODUCT_SQL),
     "orders_without_payment": (tq.orders_without_payment, tq.ORDERS_WITHOUT_PAYMENT_SQL),
     "approval_after_decline": (tq.approval_after_decline, tq.APPROVAL_AFTER_DECLINE_SQL),
+    "payment_method_mix": (tq.payment_method_mix, tq.PAYMENT_METHOD_MIX_SQL),
+    "customer_recency": (tq.customer_recency, tq.CUSTOMER_RECENCY_SQL),
+    "monthly_sales_by_state": (tq.monthly_sales_by_state, tq.MONTHLY_SALES_BY_STATE_SQL),
     "filter_declined": (tq.filter_declined, tq.DECLINED_PAYMENTS_SQL),
     "filter_legitimate": (tq.filter_legitimate, tq.LEGITIMATE_PAYMENTS_SQL),
     "join_payments": (tq.join_payments, tq.ORDERS_WITH_PAYMENTS_SQL),

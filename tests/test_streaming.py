@@ -145,3 +145,29 @@ def test_payment_ingest_and_report_stream_restart(spark, scratch):
     jobs.declined_legitimate_stream(spark, plan, orders, out, ck, 2025)
     got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
     assert got == [("SP", "PIX", Decimal("30.00"), dt.datetime(2025, 12, 31, 23, 0))] * 2
+
+
+def test_monthly_stream_equals_batch_totals_of_closed_months(spark, tables):
+    """One batch over a whole order table: nothing arrives late, so each closed
+    month equals a direct monthly total, and exactly the months ending before
+    the watermark (latest order time minus the allowance) are closed."""
+    import datetime as dt
+
+    from balcao.streaming import table_streams
+
+    folder = tables["sf0.01"]
+    got = {(r.uf, r.mes): (r.pedidos, r.valor_total) for r in table_streams.stream_monthly_order_totals(spark, folder).collect()}
+    rows = spark.read.parquet(f"{folder}/pedidos.parquet").where("data_criacao is not null").collect()
+    latest = max(r.data_criacao for r in rows)
+    watermark = latest - dt.timedelta(days=15)
+    want = {}
+    for r in rows:
+        start = r.data_criacao.replace(day=1, hour=0, minute=0, second=0, microsecond=0)
+        end = (start + dt.timedelta(days=32)).replace(day=1)
+        if end > watermark:
+            continue
+        key = (r.uf, start.strftime("%Y-%m"))
+        n, v = want.get(key, (0, None))
+        value = None if r.valor_unitario is None or r.quantidade is None else r.valor_unitario * r.quantidade
+        want[key] = (n + 1, v if value is None else (value if v is None else v + value))
+    assert got == want
