@@ -1,4 +1,4 @@
-"""Each query against its DuckDB statement, on a regular and an odd data set."""
+"""Each query against a DuckDB statement of its result, on a regular and an odd data set."""
 
 import pytest
 
@@ -76,7 +76,7 @@ ORDERED = {
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(spark, tables, name, scale):
+def test_query_matches_its_sql(spark, tables, name, scale):
     query, sql = CASES[name]
     folder = tables[scale]
     df = query(spark, folder)
