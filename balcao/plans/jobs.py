@@ -41,7 +41,13 @@ from balcao.sources.json_lines import (
     scan_payments,
 )
 from balcao.sources.lines import file_batch, file_month, guard_readable, read_lines, require_paths
-from balcao.sources.orders_csv import guard_well_formed, parse_order_lines, scan_orders, valid_order_lines
+from balcao.sources.orders_csv import (
+    guard_well_formed,
+    malformed_message,
+    parse_order_lines,
+    scan_orders,
+    valid_order_lines,
+)
 from balcao.sources.schemas import CUSTOMER_COLUMNS, ORDER_COLUMNS
 from balcao.sources.sinks import write_parquet_overwrite
 from balcao.sources.staff_csv import scan_staff
@@ -114,18 +120,11 @@ def run_top_customers(spark: SparkSession, settings: Settings, k: int = 10) -> s
         report = report.checkpoint(eager=True)
     except Exception as err:
         if _is_malformed_error(err):
-            raise MalformedDataError(_first_line(err)) from err
+            raise MalformedDataError(malformed_message(err)) from err
         raise
     return write_parquet_overwrite(report, _path(settings, "output"))
 
 
-def _first_line(err: Exception) -> str:
-    for line in str(err).splitlines():
-        if "malformed order line" in line:
-            return line.strip()
-    return str(err).splitlines()[0]
-
-
 def run_top_customers_quarantine(spark: SparkSession, settings: Settings, k: int = 10) -> tuple[str, str]:
     """Top-customers job that sets malformed order lines aside instead of failing.
 

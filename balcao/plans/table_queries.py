@@ -377,7 +377,8 @@ def scan_permissive(spark: SparkSession, folder: str) -> DataFrame:
 
 def scan_failfast(spark: SparkSession, folder: str) -> DataFrame:
     """Strict order read; raises on the first malformed line."""
-    return orders_csv.scan_orders_strict(_t(spark, folder, "pedidos_csv"))
+    staging = new_folder(spark, "pedidos-validados")
+    return orders_csv.scan_orders_strict(_t(spark, folder, "pedidos_csv"), staging=staging)
 
 
 def scan_guarded(spark: SparkSession, folder: str) -> DataFrame:

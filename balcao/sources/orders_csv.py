@@ -187,15 +187,29 @@ def guard_well_formed(parsed: DataFrame) -> DataFrame:
     return parsed.where("dados").where(guard)
 
 
-def scan_orders_strict(lines: DataFrame, sep: str = ";", header: bool = True) -> DataFrame:
+def scan_orders_strict(
+    lines: DataFrame, sep: str = ";", header: bool = True, staging: str | None = None
+) -> DataFrame:
     """Strict read: validate every line of every file, raise
-    :class:`MalformedDataError` naming the first malformed line, else return
-    the rows of :func:`scan_orders`.
-
-    Validation is one eager pass that stops at the first bad line; the
-    returned DataFrame is lazy.
+    :class:`MalformedDataError` naming a malformed line, else return the rows
+    of :func:`scan_orders`.
+
+    With ``staging`` (a folder on shared storage) the lines are parsed once:
+    the guarded rows are written there as Parquet, the write fails at the first
+    malformed line, and the result is read back from the columnar copy, so
+    later steps never parse the text again. Without it, one eager pass checks
+    the lines (stopping at the first bad one) and the returned DataFrame parses
+    them again when used.
     """
     parsed = parse_order_lines(lines, sep, header)
+    if staging is not None:
+        try:
+            guard_well_formed(parsed).select(*ORDER_COLUMNS).write.mode("overwrite").parquet(staging)
+        except Exception as err:
+            if "malformed order line" in str(err):
+                raise MalformedDataError(malformed_message(err)) from err
+            raise
+        return lines.sparkSession.read.parquet(staging)
     first_bad = (
         parsed.where(F.col("motivo").isNotNull())
         .select("arquivo", "linha", "motivo")
@@ -210,6 +224,14 @@ def scan_orders_strict(lines: DataFrame, sep: str = ";", header: bool = True) ->
     return parsed.where("dados").select(*ORDER_COLUMNS)
 
 
+def malformed_message(err: Exception) -> str:
+    """The line of a Spark error that names the malformed order line."""
+    for line in str(err).splitlines():
+        if "malformed order line" in line:
+            return line.strip()
+    return str(err).splitlines()[0]
+
+
 def order_file_summary(lines: DataFrame, header: bool = True, warn: bool = True) -> DataFrame:
     """One row per file: ``arquivo``, ``linhas_dados`` (data lines, repeats
     counted) and ``vazio`` (no data lines). Logs a warning naming each empty

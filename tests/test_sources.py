@@ -332,3 +332,12 @@ def test_staff_reader_and_inference_on_real_files(spark, scratch):
     assert "carteira_investimentos" in read_json_inferred(spark, f"{scratch}/c.json").columns
     j = infer_json(spark, spark.createDataFrame([("a", 1, '{"id": 1}'), ("a", 2, "  ")], LINES_SCHEMA))
     assert [r.id for r in j.collect()] == [1]
+
+
+def test_strict_scan_with_staging_parses_once(spark, order_lines, scratch):
+    with pytest.raises(MalformedDataError, match=r"pedidos-2025-01-000\.csv\.gz:\d+"):
+        orders_csv.scan_orders_strict(order_lines, staging=f"{scratch}/bad")
+    clean = order_lines.where("linha in (1, 2, 10)")
+    staged = orders_csv.scan_orders_strict(clean, staging=f"{scratch}/ok")
+    assert sorted(r.id_pedido for r in staged.collect()) == ["u1", "u1", "u9"]
+    assert "Generate" not in staged._jdf.queryExecution().optimizedPlan().toString()
