@@ -35,55 +35,76 @@ def require_paths(spark: SparkSession, paths: str | list[str]) -> list[str]:
     return paths
 
 
-def read_lines(
-    spark: SparkSession, paths: str | list[str], line_sep: str = "\n", spread: bool = True
-) -> DataFrame:
-    """Read text files (gzip or plain) into ``(arquivo, linha, texto)``.
+def raw_text(spark: SparkSession, paths: str | list[str], line_sep: str = "\n") -> DataFrame:
+    """Text files as ``value`` plus the file path and split start of each line."""
+    return spark.read.option("lineSep", line_sep).text(paths).select(
+        F.col("_metadata.file_path").alias("arquivo"),
+        F.col("_metadata.file_block_start").alias("_bloco"),
+        F.col("value").alias("texto"),
+    )
 
-    Lines are split on ``line_sep`` only, so a CRLF file keeps its trailing CR
-    in ``texto`` exactly as stored; the parsers drop it.
 
-    Line numbers are computed without collecting anything: each input split
-    (a whole file for gzip, a block for plain text) numbers its own lines from
-    a monotonically increasing id, a small per-split count table (one row per
-    split, never per line) gives each split its offset inside its file, and a
-    join adds the offset back. The split table is what gets shuffled, not the
-    lines.
+def number_lines(raw: DataFrame, spread: bool = False) -> DataFrame:
+    """``(arquivo, _bloco, texto)`` rows in scan order to ``(arquivo, linha, texto)``.
 
-    A gzip file cannot be split, so a few large files would leave the parse to
-    a few tasks. With ``spread`` the numbered lines are redistributed
-    round-robin when the scan has fewer partitions than the cluster has
-    cores.
+    Each input split (a whole file for gzip, a block for plain text) numbers
+    its own lines from a monotonically increasing id; a small per-split count
+    table (one row per split, never per line) gives each split its offset
+    inside its file, and a join adds the offset back. The split table is what
+    gets shuffled, not the lines. Works on a batch DataFrame, including one
+    micro-batch of a file stream, where every file is whole.
     """
-    paths = require_paths(spark, paths)
-    raw = (
-        spark.read.option("lineSep", line_sep)
-        .text(paths)
-        .select(
-            F.col("_metadata.file_path").alias("arquivo"),
-            F.col("_metadata.file_block_start").alias("_bloco"),
-            F.monotonically_increasing_id().alias("_pos"),
-            F.col("value").alias("texto"),
-        )
-    )
-    splits = raw.groupBy("arquivo", "_bloco").agg(
+    positioned = raw.select("arquivo", "_bloco", F.monotonically_increasing_id().alias("_pos"), "texto")
+    splits = positioned.groupBy("arquivo", "_bloco").agg(
         F.min("_pos").alias("_primeiro"), F.count(F.lit(1)).alias("_n")
     )
     before = Window.partitionBy("arquivo").orderBy("_bloco").rowsBetween(
         Window.unboundedPreceding, -1
     )
     offsets = splits.withColumn("_antes", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    numbered = raw.join(offsets, ["arquivo", "_bloco"]).select(
+    numbered = positioned.join(offsets, ["arquivo", "_bloco"]).select(
         "arquivo",
         (F.col("_antes") + F.col("_pos") - F.col("_primeiro") + 1).alias("linha"),
         "texto",
     )
-    cores = spark.sparkContext.defaultParallelism
-    if spread and raw.rdd.getNumPartitions() < cores:
-        numbered = numbered.repartition(cores)
+    if spread:
+        spark = raw.sparkSession
+        cores = spark.sparkContext.defaultParallelism
+        if raw.rdd.getNumPartitions() < cores:
+            numbered = numbered.repartition(cores)
     return numbered
 
 
+def read_lines(
+    spark: SparkSession, paths: str | list[str], line_sep: str = "\n", spread: bool = True
+) -> DataFrame:
+    """Read text files (gzip or plain) into ``(arquivo, linha, texto)``.
+
+    Lines are split on ``line_sep`` only, so a CRLF file keeps its trailing CR
+    in ``texto`` exactly as stored; the parsers drop it. Numbering reads the
+    files twice (a count pass and the numbering pass); land the lines once
+    with :func:`land_lines` and run jobs on the landed table.
+
+    A gzip file cannot be split, so a few large files would leave the parse to
+    a few tasks. With ``spread`` the numbered lines are redistributed
+    round-robin when the scan has fewer partitions than the cluster has
+    cores.
+    """
+    paths = require_paths(spark, paths)
+    return number_lines(raw_text(spark, paths, line_sep), spread=spread)
+
+
+def land_lines(spark: SparkSession, paths: str | list[str], table: str, mode: str = "append") -> str:
+    """Write the numbered lines of text files to a Parquet table of raw lines
+    (``arquivo, linha, texto``), the input every job and stream here accepts.
+
+    Appending one landing per arrival of files keeps the raw data in a
+    columnar, splittable form, decompressed and numbered once.
+    """
+    read_lines(spark, paths, spread=False).write.mode(mode).parquet(table)
+    return table
+
+
 def guard_readable(df: DataFrame) -> DataFrame:
     """Force one row through ``df`` to turn an undecodable file into
     :class:`CorruptInputError` at read time instead of at a later action."""

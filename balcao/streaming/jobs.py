@@ -27,7 +27,8 @@ from balcao.operators.payments import filter_declined, filter_legitimate
 from balcao.sources.json_lines import parse_payment_lines
 from balcao.sources.orders_csv import parse_order_lines
 from balcao.sources.schemas import LINES_SCHEMA, ORDER_COLUMNS, ORDER_SCHEMA, PAYMENT_COLUMNS, PAYMENT_SCHEMA
-from balcao.streaming.sources import read_appended, stream_parquet, write_batch
+from balcao.sources.lines import number_lines
+from balcao.streaming.sources import read_appended, stream_parquet, stream_text_files, write_batch
 
 QUARANTINE_SCHEMA = T.StructType(
     [
@@ -50,6 +51,16 @@ TOTALS_SCHEMA = T.StructType(
 TOTALS_CHANGE_SCHEMA = T.StructType(TOTALS_SCHEMA.fields + [T.StructField("lote", T.LongType())])
 
 
+def _line_stream(spark: SparkSession, source: str, source_format: str, max_files: int | None) -> DataFrame:
+    if source_format == "text":
+        return stream_text_files(spark, source, max_files)
+    return stream_parquet(spark, source, LINES_SCHEMA, max_files)
+
+
+def _numbered(batch: DataFrame, source_format: str) -> DataFrame:
+    return number_lines(batch) if source_format == "text" else batch
+
+
 def _run(query: StreamingQuery) -> StreamingQuery:
     query.awaitTermination()
     return query
@@ -70,18 +81,21 @@ def ingest_order_lines(
     sep: str = ";",
     once: bool = True,
     max_files_per_trigger: int | None = None,
+    source_format: str = "lines",
 ) -> StreamingQuery:
-    """Landed order lines -> valid rows appended to ``table``, malformed lines
-    (with their reason) appended to ``quarantine``.
-
-    Parsing is row-local (the header is line 1 of its file), so a batch needs
-    nothing from earlier batches. Each batch is parsed once and persisted
-    while its two outputs are written.
+    """Order lines -> valid rows appended to ``table``, malformed lines (with
+    their reason) appended to ``quarantine``.
+
+    ``source`` holds Parquet tables of landed lines (``source_format="lines"``)
+    or the raw CSV files themselves (``"text"``; each file is numbered within
+    the micro-batch that brings it). Parsing is row-local (the header is line 1
+    of its file), so a batch needs nothing from earlier batches. Each batch is
+    parsed once and persisted while its two outputs are written.
     """
-    lines = stream_parquet(spark, source, LINES_SCHEMA, max_files_per_trigger)
+    lines = _line_stream(spark, source, source_format, max_files_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_order_lines(batch, sep, header=True).persist()
+        parsed = parse_order_lines(_numbered(batch, source_format), sep, header=True).persist()
         try:
             valid = parsed.where(F.col("dados") & F.col("motivo").isNull()).select("arquivo", "linha", *ORDER_COLUMNS)
             bad = parsed.where(F.col("motivo").isNotNull()).select("arquivo", "linha", "texto", "motivo")
@@ -102,13 +116,15 @@ def ingest_payment_lines(
     checkpoint: str,
     once: bool = True,
     max_files_per_trigger: int | None = None,
+    source_format: str = "lines",
 ) -> StreamingQuery:
-    """Landed payment lines -> typed rows appended to ``table``, broken lines
-    appended to ``quarantine``; blank lines give nothing."""
-    lines = stream_parquet(spark, source, LINES_SCHEMA, max_files_per_trigger)
+    """Payment lines (landed tables or raw files, as in
+    :func:`ingest_order_lines`) -> typed rows appended to ``table``, broken
+    lines appended to ``quarantine``; blank lines give nothing."""
+    lines = _line_stream(spark, source, source_format, max_files_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_payment_lines(batch).persist()
+        parsed = parse_payment_lines(_numbered(batch, source_format)).persist()
         try:
             rows = parsed.where(~F.col("vazia") & ~F.col("quebrada")).select("arquivo", "linha", *PAYMENT_COLUMNS)
             bad = parsed.where(F.col("quebrada")).select(

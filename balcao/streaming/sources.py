@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -33,6 +34,20 @@ def stream_parquet(
     return reader.parquet(path)
 
 
+def stream_text_files(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Raw text files landing under ``path`` as a stream of
+    ``(arquivo, _bloco, texto)`` rows; each file arrives whole in one
+    micro-batch, where :func:`balcao.sources.lines.number_lines` numbers it."""
+    reader = spark.readStream.option("lineSep", "\n")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.text(path).select(
+        F.col("_metadata.file_path").alias("arquivo"),
+        F.col("_metadata.file_block_start").alias("_bloco"),
+        F.col("value").alias("texto"),
+    )
+
+
 def batch_folder(root: str, batch_id: int) -> str:
     """The folder a micro-batch writes to. Rewriting it on replay makes the
     write idempotent."""

@@ -171,3 +171,43 @@ def test_monthly_stream_equals_batch_totals_of_closed_months(spark, tables):
         value = None if r.valor_unitario is None or r.quantidade is None else r.valor_unitario * r.quantidade
         want[key] = (n + 1, v if value is None else (value if v is None else v + value))
     assert got == want
+
+
+def test_order_ingest_from_raw_gzip_files(spark, scratch):
+    import gzip
+    import os
+
+    landing, table, quarantine, ckpt = (f"{scratch}/{x}" for x in ("raw", "tabela", "quarentena", "ckpt"))
+    os.makedirs(landing)
+    for month, n in (("2025-01", 12), ("2025-02", 5)):
+        rows = order_lines(month, n, bad_every=4)
+        with gzip.open(f"{landing}/pedidos-{month}-000.csv.gz", "wt") as fh:
+            fh.write("\r\n".join(t for _, _, t in rows) + "\r\n")
+    jobs.ingest_order_lines(spark, landing, table, quarantine, ckpt, source_format="text", max_files_per_trigger=1)
+    got = read_appended(spark, table, jobs.ORDER_ROWS_SCHEMA).collect()
+    assert len(got) == 9 + 4
+    assert sorted(r.linha for r in got if r.arquivo.endswith("2025-02-000.csv.gz")) == [2, 3, 5, 6]
+    bad = read_appended(spark, quarantine, jobs.QUARANTINE_SCHEMA).collect()
+    assert sorted((os.path.basename(r.arquivo), r.linha) for r in bad) == [
+        ("pedidos-2025-01-000.csv.gz", 4),
+        ("pedidos-2025-01-000.csv.gz", 8),
+        ("pedidos-2025-01-000.csv.gz", 12),
+        ("pedidos-2025-02-000.csv.gz", 4),
+    ]
+    assert all(r.texto.endswith("\r") for r in bad)
+
+
+def test_land_lines_then_jobs_read_the_table(spark, scratch):
+    import gzip
+    import os
+
+    from balcao.sources.lines import land_lines
+    from balcao.sources.orders_csv import scan_orders
+
+    os.makedirs(f"{scratch}/raw")
+    with gzip.open(f"{scratch}/raw/pedidos-2025-03-000.csv.gz", "wt") as fh:
+        fh.write("\n".join(t for _, _, t in order_lines("2025-03", 3)) + "\n")
+    table = land_lines(spark, f"{scratch}/raw", f"{scratch}/linhas")
+    landed = spark.read.parquet(table)
+    assert landed.columns == ["arquivo", "linha", "texto"] and landed.count() == 4
+    assert scan_orders(landed).count() == 3
