@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 
 def approx_top_customers(orders: DataFrame, k: int = 10, key: str = "id_cliente") -> DataFrame:
-    """At most ``k`` customers (null id ignored) with the largest approximate
-    totals: ``id_cliente, valor_total_aprox``."""
+    """At most ``k`` customers (null id ignored, and customers without any
+    known order value) with the largest approximate totals:
+    ``id_cliente, valor_total_aprox``."""
     v = F.col("valor_unitario").cast("double") * F.col("quantidade").cast("double")
     totals = (
         orders.where(F.col(key).isNotNull())
@@ -25,4 +26,5 @@ def approx_top_customers(orders: DataFrame, k: int = 10, key: str = "id_cliente"
         .groupBy(key)
         .agg(F.sum("_v").alias("valor_total_aprox"))
     )
-    return totals.orderBy(F.col("valor_total_aprox").desc_nulls_last(), F.col(key).asc()).limit(k)
+    known = totals.where(F.col("valor_total_aprox").isNotNull())
+    return known.orderBy(F.col("valor_total_aprox").desc(), F.col(key).asc()).limit(k)

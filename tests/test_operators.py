@@ -198,13 +198,15 @@ def test_payment_value_mismatch(spark):
 
 def test_approx_top_customers_bounds(spark):
     rows = [(f"r{i}", D("%d.37" % (i % 97 + 1)), (i % 5) + 1, T0, i % 40) for i in range(4000)]
-    rows += [("neg", D("10.00"), -1, T0, 3), ("nul", D("99999.00"), 1, T0, None)]
+    rows += [("neg", D("10.00"), -1, T0, 3), ("nul", D("99999.00"), 1, T0, None), ("unk", None, 5, T0, 77)]
     df = order_rows(spark, rows)
     exact = {r.id_cliente: r.valor_total for r in orders.customer_totals(df).collect() if r.id_cliente is not None}
     ranked = sorted((v for v in exact.values() if v is not None), reverse=True)
     t = float(ranked[min(9, len(ranked) - 1)])
     out = approx.approx_top_customers(df, 10).collect()
     assert len(out) <= 10 and len({r.id_cliente for r in out}) == len(out)
+    few = approx.approx_top_customers(df.where("id_cliente in (3, 77)"), 10).collect()
+    assert [r.id_cliente for r in few] == [3]
     returned = {r.id_cliente for r in out}
     for cid, total in exact.items():
         if total is not None and float(total) >= 1.02 * t:
