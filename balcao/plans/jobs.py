@@ -173,14 +173,16 @@ def bonus_over_inferred(spark: SparkSession, lines: DataFrame, code: int = 101,
     text, codes compare as text. The output shows which happened.
     """
     staff = infer_csv(spark, lines, sep=",", header=True)
-    code_type = dict(staff.dtypes).get("cod_bonus", "string")
-    if code_type == "string":
+    types = dict(staff.dtypes)
+    if types.get("cod_bonus", "string") == "string":
         matches = F.col("cod_bonus") == F.lit(str(code))
     else:
         matches = F.col("cod_bonus") == F.lit(int(code))
-    return staff.withColumn(
-        "valor_bonus", F.when(matches, F.col("salario") * F.lit(float(rate))).otherwise(F.lit(0.0))
-    )
+    # A salary column that stayed text (an 'n/d' somewhere) is read leniently.
+    salary = F.col("salario")
+    if types.get("salario", "string") == "string":
+        salary = salary.try_cast("double")
+    return staff.withColumn("valor_bonus", F.when(matches, salary * F.lit(float(rate))).otherwise(F.lit(0.0)))
 
 
 def run_bonus_inferred(spark: SparkSession, settings: Settings, code: int = 101, rate: float = 0.5) -> str:

@@ -162,3 +162,15 @@ def test_unreadable_line_table_is_its_own_error(spark, scratch):
     s["paths"]["pedidos"] = broken
     with pytest.raises(CorruptInputError):
         jobs.run_top_customers(spark, s)
+
+
+def test_inferred_bonus_with_text_salary_and_codes(spark, scratch):
+    # Made-up staff lines for the test: one salary 'n/d', one code '101-A'.
+    rows = [
+        ("f/funcionarios-000.csv", 1, "id,nome,cargo,salario,cod_bonus"),
+        ("f/funcionarios-000.csv", 2, '1,"Ana",Diretor,100.0,101'),
+        ("f/funcionarios-000.csv", 3, '2,"Bia",Diretor,n/d,101'),
+        ("f/funcionarios-000.csv", 4, '3,"Caio",Analista,50.0,101-A'),
+    ]
+    out = jobs.bonus_over_inferred(spark, spark.createDataFrame(rows, LINES_SCHEMA)).collect()
+    assert sorted((r.id, r.valor_bonus) for r in out) == [(1, 50.0), (2, None), (3, 0.0)]
