@@ -214,6 +214,7 @@ MONTHLY_SCHEMA = T.StructType(
     [
         T.StructField("uf", T.StringType()),
         T.StructField("mes", T.StringType()),
+        T.StructField("parte", T.IntegerType()),
         T.StructField("pedidos", T.LongType()),
         T.StructField("centavos", T.LongType()),
         T.StructField("com_valor", T.LongType()),
@@ -229,12 +230,19 @@ _MONTH_STATE = T.StructType(
 
 
 def _close_months(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    uf, month = key
+    uf, month, part = key
     if state.hasTimedOut:
         pedidos, centavos, com_valor = state.get
         state.remove()
         yield pd.DataFrame(
-            {"uf": [uf], "mes": [month], "pedidos": [pedidos], "centavos": [centavos], "com_valor": [com_valor]}
+            {
+                "uf": [uf],
+                "mes": [month],
+                "parte": [part],
+                "pedidos": [pedidos],
+                "centavos": [centavos],
+                "com_valor": [com_valor],
+            }
         )
         return
     pedidos, centavos, com_valor = state.get if state.exists else (0, 0, 0)
@@ -255,17 +263,24 @@ def _close_months(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
     yield
 
 
+# Each (state, month) keeps its running sums in this many parts, chosen by a
+# hash of the order id, so a state holding a large share of the orders is
+# handled by several tasks.
+MONTH_PARTS = 16
+
+
 def monthly_order_totals(
     spark: SparkSession, source: str, output: str, checkpoint: str, lateness: str = "15 days",
-    once: bool = True, max_files_per_trigger: int | None = None,
+    once: bool = True, max_files_per_trigger: int | None = None, parts: int = MONTH_PARTS,
 ) -> StreamingQuery:
     """Order count and value per (state, month) over the order stream.
 
     The watermark trails the latest order time by ``lateness``. A month is
-    closed, and its row appended, once the watermark passes the month's end;
-    orders older than the watermark are dropped as too late. Per (state,
-    month) the state is three numbers (count, value in cents, valued rows),
-    updated with vectorised pandas sums per batch.
+    closed once the watermark passes the month's end: each of its parts is
+    appended to ``output`` then (see :func:`closed_monthly_totals`); orders
+    older than the watermark are dropped as too late. Per (state, month, part)
+    the state is three numbers (count, value in cents, valued rows), updated
+    with vectorised pandas sums per batch.
     """
     orders = stream_parquet(spark, source, ORDER_SCHEMA, max_files_per_trigger)
     # Event time must be a TIMESTAMP; the zone-free order time is read in the
@@ -277,6 +292,7 @@ def monthly_order_totals(
         .select(
             "uf",
             F.date_format("data_criacao", "yyyy-MM").alias("mes"),
+            F.pmod(F.xxhash64("id_pedido"), F.lit(parts)).cast("int").alias("parte"),
             event.alias("evento"),
             F.unix_millis(month_end).alias("fim_mes_ms"),
             (order_value() * 100).cast("long").alias("centavos"),
@@ -286,10 +302,23 @@ def monthly_order_totals(
     # Ship the state function with its code, so Python workers need not have
     # this package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    closed = prepared.groupBy("uf", "mes").applyInPandasWithState(
+    closed = prepared.groupBy("uf", "mes", "parte").applyInPandasWithState(
         _close_months, MONTHLY_SCHEMA, _MONTH_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
-    rows = closed.select(
+    writer = closed.writeStream.format("parquet").outputMode("append").option("path", output)
+    q = _start(writer, checkpoint, once).start()
+    return _run(q) if once else q
+
+
+def closed_monthly_totals(spark: SparkSession, output: str) -> DataFrame:
+    """The closed months written by :func:`monthly_order_totals`: one row per
+    (state, month) with ``pedidos`` and ``valor_total`` (null when no order of
+    the month had a known value), summing the parts."""
+    parts = spark.read.schema(MONTHLY_SCHEMA).parquet(output)
+    summed = parts.groupBy("uf", "mes").agg(
+        F.sum("pedidos").alias("pedidos"), F.sum("centavos").alias("centavos"), F.sum("com_valor").alias("com_valor")
+    )
+    return summed.select(
         "uf",
         "mes",
         "pedidos",
@@ -297,6 +326,3 @@ def monthly_order_totals(
             "valor_total"
         ),
     )
-    writer = rows.writeStream.format("parquet").outputMode("append").option("path", output)
-    q = _start(writer, checkpoint, once).start()
-    return _run(q) if once else q

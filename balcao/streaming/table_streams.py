@@ -62,6 +62,4 @@ def stream_monthly_order_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Closed months of order value per state over the order stream."""
     base = new_folder(spark, "stream-mensal")
     jobs.monthly_order_totals(spark, table_path(folder, "pedidos"), f"{base}/saida", f"{base}/checkpoint")
-    return spark.read.schema(
-        "uf string, mes string, pedidos bigint, valor_total decimal(38,2)"
-    ).parquet(f"{base}/saida")
+    return jobs.closed_monthly_totals(spark, f"{base}/saida")

@@ -100,7 +100,7 @@ def test_monthly_totals_close_months_and_drop_late_orders(spark, scratch):
     jobs.monthly_order_totals(spark, landing, out, ckpt, lateness="5 days")
     land(spark, [o("e", 4, 20)], landing, "c", ORDER_SCHEMA)
     jobs.monthly_order_totals(spark, landing, out, ckpt, lateness="5 days")
-    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    got = sorted(tuple(r) for r in jobs.closed_monthly_totals(spark, out).collect())
     assert got == [
         ("RJ", "2025-02", 1, Decimal("10.00")),
         ("SP", "2025-01", 2, Decimal("20.00")),
@@ -211,3 +211,17 @@ def test_land_lines_then_jobs_read_the_table(spark, scratch):
     landed = spark.read.parquet(table)
     assert landed.columns == ["arquivo", "linha", "texto"] and landed.count() == 4
     assert scan_orders(landed).count() == 3
+
+
+def test_monthly_state_of_a_hot_group_is_split(spark, scratch):
+    import datetime as dt
+
+    landing, out, ckpt = (f"{scratch}/{x}" for x in ("landing", "out", "ck"))
+    # Made-up orders: one state and month hold almost everything.
+    rows = [(f"o{i}", "TV", Decimal("1.00"), 1, dt.datetime(2025, 1, 1 + i % 28), "SP", 1) for i in range(400)]
+    rows += [("late-guard", "TV", Decimal("1.00"), 1, dt.datetime(2025, 3, 20), "RJ", 1)]
+    land(spark, rows, landing, "a", ORDER_SCHEMA)
+    jobs.monthly_order_totals(spark, landing, out, ckpt, lateness="5 days")
+    parts = spark.read.schema(jobs.MONTHLY_SCHEMA).parquet(out).where("uf = 'SP'").collect()
+    assert len(parts) > 8 and sum(r.pedidos for r in parts) == 400
+    assert [tuple(r) for r in jobs.closed_monthly_totals(spark, out).collect()] == [("SP", "2025-01", 400, Decimal("400.00"))]
