@@ -6,6 +6,7 @@ from balcao.functions.columns import (
     code_equals_number,
     drop_trailing_cr,
     numeric_text,
+    once,
     order_value,
     strict_bigint,
     strict_date,
@@ -21,6 +22,7 @@ __all__ = [
     "code_equals_number",
     "drop_trailing_cr",
     "numeric_text",
+    "once",
     "order_value",
     "strict_bigint",
     "strict_date",

@@ -27,6 +27,17 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def once(*columns: Column) -> Column:
+    """Evaluate ``columns`` once per row, as the output of a one-row generator
+    (select it to get one column per argument).
+
+    Columns produced this way are attributes for the rest of the plan, so the
+    optimizer cannot copy their (text-scanning) expressions into every later
+    reference or into a pushed-down filter.
+    """
+    return F.inline(F.array(F.struct(*columns)))
+
+
 def order_value(price: str | Column = "valor_unitario", quantity: str | Column = "quantidade") -> Column:
     """Unit price times quantity, exact to the cent; null when either is null.
 

@@ -14,9 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from balcao.functions import strict_date, strict_timestamp_ntz
+from balcao.functions import once, strict_date, strict_timestamp_ntz
 from balcao.sources.lines import is_blank
-from balcao.sources.orders_csv import once
 from balcao.sources.schemas import CUSTOMER_COLUMNS, FRAUD_SCHEMA, PAYMENT_COLUMNS
 
 # What from_json reads. Dates and timestamps are read as text and parsed by

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from balcao.functions import (
     drop_trailing_cr,
+    once,
     strict_bigint,
     strict_decimal,
     strict_timestamp_ntz,
@@ -51,16 +52,6 @@ def separator_pattern(sep: str) -> str:
     return "\\Q" + sep + "\\E"
 
 
-def once(*columns: Column) -> Column:
-    """Evaluate ``columns`` once per row, as the output of a one-row generator.
-
-    Columns produced this way are attributes for the rest of the plan, so the
-    optimizer cannot copy their (text-scanning) expressions into every later
-    reference or into a pushed-down filter.
-    """
-    return F.inline(F.array(F.struct(*columns)))
-
-
 def parse_order_lines(lines: DataFrame, sep: str = ";", header: bool = True) -> DataFrame:
     """Parse every line of an order line table.
 
