@@ -94,14 +94,19 @@ def read_lines(
     return number_lines(raw_text(spark, paths, line_sep), spread=spread)
 
 
-def land_lines(spark: SparkSession, paths: str | list[str], table: str, mode: str = "append") -> str:
-    """Write the numbered lines of text files to a Parquet table of raw lines
+def land_lines(spark: SparkSession, paths: str | list[str], table: str) -> str:
+    """Append the numbered lines of text files to a Parquet table of raw lines
     (``arquivo, linha, texto``), the input every job and stream here accepts.
 
-    Appending one landing per arrival of files keeps the raw data in a
-    columnar, splittable form, decompressed and numbered once.
+    Landing keeps the raw data in a columnar, splittable form, decompressed and
+    numbered once. Files whose path is already in the table are skipped, so
+    landing the same files again changes nothing.
     """
-    read_lines(spark, paths, spread=False).write.mode(mode).parquet(table)
+    new = read_lines(spark, paths, spread=False)
+    if _hadoop_path_exists(spark, table):
+        landed = spark.read.parquet(table).select("arquivo").distinct()
+        new = new.join(landed, "arquivo", "left_anti")
+    new.write.mode("append").parquet(table)
     return table
 
 

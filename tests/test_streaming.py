@@ -211,6 +211,11 @@ def test_land_lines_then_jobs_read_the_table(spark, scratch):
     landed = spark.read.parquet(table)
     assert landed.columns == ["arquivo", "linha", "texto"] and landed.count() == 4
     assert scan_orders(landed).count() == 3
+    # A new file lands; landing the folder again adds only that file.
+    with gzip.open(f"{scratch}/raw/pedidos-2025-04-000.csv.gz", "wt") as fh:
+        fh.write("\n".join(t for _, _, t in order_lines("2025-04", 2)) + "\n")
+    land_lines(spark, f"{scratch}/raw", table)
+    assert spark.read.parquet(table).count() == 7
 
 
 def test_monthly_state_of_a_hot_group_is_split(spark, scratch):
