@@ -157,3 +157,12 @@ def monthly_sales_by_state(orders: DataFrame) -> DataFrame:
     return valued.groupBy("uf", "mes").agg(
         F.count(F.lit(1)).alias("pedidos"), F.sum("_v").cast(VALUE_TYPE).alias(VALUE)
     )
+
+
+def top_k_by_sum(df: DataFrame, key: str, value: str, k: int = 10) -> DataFrame:
+    """The ``k`` groups of ``key`` with the largest sum of an existing
+    ``value`` column, ranked (sum descending, key ascending, nulls last), with
+    the sum under the same name. Partial aggregation and a top-k, as in
+    :func:`top_k_customers`."""
+    totals = df.groupBy(key).agg(F.sum(value).alias(value))
+    return totals.orderBy(*rank_order(value, key)).limit(k)

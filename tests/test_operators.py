@@ -282,3 +282,21 @@ def test_sort_by_value_spreads_a_hot_value(spark):
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert sorted_rows[0].id_pedido == "top" and sorted_rows[-1].id_pedido == "nul"
     assert len(sizes) > 1 and max(sizes) < 3000
+
+
+def test_float_prices_and_precomputed_totals(spark):
+    # The order value accepts float prices, as older exports declare them.
+    df = spark.createDataFrame(
+        [("A", 10.0, 2), ("B", 5.5, 3), ("C", 100.0, 1), ("D", 19.99, 3)],
+        "produto string, valor_unitario float, quantidade bigint",
+    )
+    got = {r.produto: r.valor_total for r in orders.add_order_value(df).collect()}
+    assert got == {"A": D("20.00"), "B": D("16.50"), "C": D("100.00"), "D": D("59.97")}
+    # Ranking precomputed totals: customer 1 has 100 and 50, customers 2..11
+    # have 100 x n, customer 12 has 50.
+    rows = [(1, 100.0), (1, 50.0)] + [(n, 100.0 * n) for n in range(2, 12)] + [(12, 50.0)]
+    totals = spark.createDataFrame(rows, "id_cliente bigint, valor_total float")
+    out = orders.top_k_by_sum(totals, "id_cliente", "valor_total", 10).collect()
+    assert out[0].id_cliente == 11 and out[-1].id_cliente == 2 and len(out) == 10
+    assert [r.valor_total for r in out] == [100.0 * n for n in range(11, 1, -1)]
+    assert orders.top_k_by_sum(totals, "id_cliente", "valor_total", 12).collect()[-2].valor_total == 150.0
