@@ -174,3 +174,25 @@ def test_inferred_bonus_with_text_salary_and_codes(spark, scratch):
     ]
     out = jobs.bonus_over_inferred(spark, spark.createDataFrame(rows, LINES_SCHEMA)).collect()
     assert sorted((r.id, r.valor_bonus) for r in out) == [(1, 50.0), (2, None), (3, 0.0)]
+
+
+def test_empty_inputs_of_every_kind_warn_and_give_an_empty_report(spark, scratch, caplog):
+    os.makedirs(f"{scratch}/empty-folder")
+    os.makedirs(f"{scratch}/zero")
+    open(f"{scratch}/zero/pedidos-2025-05-000.csv", "w").close()
+    os.makedirs(f"{scratch}/header")
+    with gzip.open(f"{scratch}/header/pedidos-2025-06-000.csv.gz", "wt") as fh:
+        fh.write(HEADER + "\r\n")
+    os.makedirs(f"{scratch}/clientes")
+    with gzip.open(f"{scratch}/clientes/clientes-000.json.gz", "wt") as fh:
+        fh.write(CUSTOMERS[0][2] + "\n")
+    for n, orders_path in enumerate(("empty-folder", "zero", "header")):
+        s = {
+            "input_format": "files",
+            "paths": {"clientes": f"{scratch}/clientes", "pedidos": f"{scratch}/{orders_path}", "output": f"{scratch}/out{n}"},
+        }
+        caplog.clear()
+        with caplog.at_level("WARNING"):
+            out = jobs.run_top_customers(spark, s)
+        assert "order input has no data lines" in caplog.text
+        assert report(spark, out) == []
