@@ -196,3 +196,31 @@ def test_empty_inputs_of_every_kind_warn_and_give_an_empty_report(spark, scratch
             out = jobs.run_top_customers(spark, s)
         assert "order input has no data lines" in caplog.text
         assert report(spark, out) == []
+
+
+def test_command_line_runs_a_job_and_reports_failure(scratch, spark):
+    import json
+    import subprocess
+    import sys as _sys
+
+    s = settings(spark, scratch, GOOD_ORDERS)
+    s["app_name"] = "cli-test"
+    good = f"{scratch}/good.json"
+    with open(good, "w") as fh:
+        json.dump(s, fh)
+    bad = f"{scratch}/bad.json"
+    with open(bad, "w") as fh:
+        json.dump(settings(spark, scratch + "/b", BAD_ORDERS), fh)
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = dict(
+        os.environ,
+        PYTHONPATH=root + os.pathsep + os.environ.get("PYTHONPATH", ""),
+        # The job's own session: local, without the web UI.
+        PYSPARK_SUBMIT_ARGS="--master local[2] --conf spark.ui.enabled=false pyspark-shell",
+    )
+    run = [_sys.executable, "-m", "balcao", "top_customers_quarantine"]
+    done = subprocess.run([*run, good], env=env, capture_output=True, text=True, timeout=600)
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert report(spark, s["paths"]["output"]) == [(1, "Ana", "a@x", Decimal("700.00")), (2, "Bia", "B@X ", Decimal("50.00")), (2, "Bia", "b@x", Decimal("50.00"))]
+    failed = subprocess.run([_sys.executable, "-m", "balcao", "top_customers", bad], env=env, capture_output=True, text=True, timeout=600)
+    assert failed.returncode == 1 and "MalformedDataError" in failed.stderr
