@@ -643,6 +643,8 @@ customer_lines AS (
     CASE WHEN ok AND json_type(texto, '$.cpf') = 'VARCHAR' THEN json_extract_string(texto, '$.cpf') END AS cpf,
     CASE WHEN ok AND json_type(texto, '$.email') = 'VARCHAR' THEN json_extract_string(texto, '$.email') END AS email,
     CASE WHEN ok AND json_type(texto, '$.interesses') = 'ARRAY'
+              AND coalesce(list_bool_and(list_transform(json_type(texto, '$.interesses[*]'),
+                                                        lambda t: t IN ('VARCHAR', 'NULL'))), true)
          THEN CAST(json_extract(texto, '$.interesses') AS VARCHAR[]) END AS interesses
   FROM nonblank)
 """

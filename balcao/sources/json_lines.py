@@ -4,8 +4,8 @@ A line that is empty or only white space is skipped. A line that is not one
 complete JSON object is *broken*. Other lines bind keys by exact,
 case-sensitive name to the declared fields; a missing key, a JSON null or a
 value of the wrong JSON type gives null for that field only, and undeclared
-keys are dropped. Parsing uses Spark's ``from_json`` with a schema, never
-inference.
+keys are dropped (a number in a text field is null, not its digits).
+Parsing uses Spark's ``from_json`` with a schema, never inference.
 """
 
 from __future__ import annotations
@@ -18,33 +18,47 @@ from balcao.functions import once, strict_date, strict_timestamp_ntz
 from balcao.sources.lines import is_blank
 from balcao.sources.schemas import CUSTOMER_COLUMNS, FRAUD_SCHEMA, PAYMENT_COLUMNS
 
-# What from_json reads. Dates and timestamps are read as text and parsed by
-# the strict parsers (the JSON reader would accept other layouts), and the
-# amount is read as a JSON number only (the JSON reader would also take a
-# quoted amount as a decimal).
+# What from_json reads. Text fields are read as VARIANT so that their JSON
+# type is kept: only a JSON string (or an array of strings) is accepted, where
+# a plain string field would also take a number as its text. Dates and
+# timestamps are then parsed by the strict parsers (the JSON reader would
+# accept other layouts), and the amount is read as a JSON number only (the
+# JSON reader would also take a quoted amount as a decimal).
 _CUSTOMER_WIRE = T.StructType(
     [
         T.StructField("id", T.LongType()),
-        T.StructField("nome", T.StringType()),
-        T.StructField("data_nasc", T.StringType()),
-        T.StructField("cpf", T.StringType()),
-        T.StructField("email", T.StringType()),
-        T.StructField("interesses", T.ArrayType(T.StringType())),
+        T.StructField("nome", T.VariantType()),
+        T.StructField("data_nasc", T.VariantType()),
+        T.StructField("cpf", T.VariantType()),
+        T.StructField("email", T.VariantType()),
+        T.StructField("interesses", T.VariantType()),
     ]
 )
 
 _PAYMENT_WIRE = T.StructType(
     [
-        T.StructField("id_pedido", T.StringType()),
-        T.StructField("forma_pagamento", T.StringType()),
+        T.StructField("id_pedido", T.VariantType()),
+        T.StructField("forma_pagamento", T.VariantType()),
         T.StructField("valor_pagamento", T.DoubleType()),
         T.StructField("status", T.BooleanType()),
-        T.StructField("data_processamento", T.StringType()),
+        T.StructField("data_processamento", T.VariantType()),
         T.StructField("avaliacao_fraude", FRAUD_SCHEMA),
     ]
 )
 
 
+def json_string(value: Column) -> Column:
+    """The text of a VARIANT holding a JSON string; null for any other type."""
+    return F.when(F.schema_of_variant(value) == F.lit("STRING"), F.variant_get(value, "$", "string"))
+
+
+def json_string_array(value: Column) -> Column:
+    """A VARIANT holding a JSON array of strings (or an empty array) as
+    ARRAY<STRING>; null for any other value."""
+    kind = F.schema_of_variant(value)
+    return F.when(kind.isin("ARRAY<STRING>", "ARRAY<VOID>"), F.variant_get(value, "$", "array<string>"))
+
+
 def is_broken(text: str = "texto") -> Column:
     """True for a non-blank line that is not one complete JSON object."""
     return F.json_object_keys(F.col(text)).isNull()
@@ -95,11 +109,11 @@ def parse_customer_lines(lines: DataFrame) -> DataFrame:
         _CUSTOMER_WIRE,
         {
             "id": j["id"],
-            "nome": j["nome"],
-            "data_nasc": strict_date(j["data_nasc"]),
-            "cpf": j["cpf"],
-            "email": j["email"],
-            "interesses": j["interesses"],
+            "nome": json_string(j["nome"]),
+            "data_nasc": strict_date(json_string(j["data_nasc"])),
+            "cpf": json_string(j["cpf"]),
+            "email": json_string(j["email"]),
+            "interesses": json_string_array(j["interesses"]),
         },
     )
 
@@ -115,11 +129,11 @@ def parse_payment_lines(lines: DataFrame) -> DataFrame:
         lines,
         _PAYMENT_WIRE,
         {
-            "id_pedido": j["id_pedido"],
-            "forma_pagamento": j["forma_pagamento"],
+            "id_pedido": json_string(j["id_pedido"]),
+            "forma_pagamento": json_string(j["forma_pagamento"]),
             "valor_pagamento": j["valor_pagamento"].try_cast("decimal(12,2)"),
             "status": j["status"],
-            "data_processamento": strict_timestamp_ntz(j["data_processamento"], micros=True),
+            "data_processamento": strict_timestamp_ntz(json_string(j["data_processamento"]), micros=True),
             "avaliacao_fraude": j["avaliacao_fraude"],
         },
     )

@@ -341,3 +341,19 @@ def test_strict_scan_with_staging_parses_once(spark, order_lines, scratch):
     staged = orders_csv.scan_orders_strict(clean, staging=f"{scratch}/ok")
     assert sorted(r.id_pedido for r in staged.collect()) == ["u1", "u1", "u9"]
     assert "Generate" not in staged._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_json_text_fields_take_only_json_strings(spark):
+    # Made-up customer lines for the test: numbers, arrays and objects where text is declared.
+    rows = [
+        ("c/x.json", 1, '{"id": 1, "nome": 5, "email": ["a@x"], "cpf": {"n": 1}, "interesses": ["a", 1]}'),
+        ("c/x.json", 2, '{"id": 2, "nome": "Ana", "email": null, "interesses": []}'),
+        ("c/x.json", 3, '{"id": 3, "nome": "Bia", "interesses": ["a", null, "b"], "data_nasc": 19900101}'),
+    ]
+    got = {r.id: r for r in json_lines.scan_customers(spark.createDataFrame(rows, LINES_SCHEMA)).collect()}
+    assert (got[1].nome, got[1].email, got[1].cpf, got[1].interesses) == (None, None, None, None)
+    assert (got[2].nome, got[2].email, got[2].interesses) == ("Ana", None, [])
+    assert (got[3].interesses, got[3].data_nasc) == (["a", None, "b"], None)
+    pays = [("p/x.json", 1, '{"id_pedido": 7, "forma_pagamento": "PIX", "data_processamento": "2025-01-01T10:00:00.000001"}')]
+    p = json_lines.scan_payments(spark.createDataFrame(pays, LINES_SCHEMA)).collect()[0]
+    assert (p.id_pedido, p.forma_pagamento, p.data_processamento.microsecond) == (None, "PIX", 1)
