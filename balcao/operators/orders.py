@@ -166,3 +166,20 @@ def top_k_by_sum(df: DataFrame, key: str, value: str, k: int = 10) -> DataFrame:
     :func:`top_k_customers`."""
     totals = df.groupBy(key).agg(F.sum(value).alias(value))
     return totals.orderBy(*rank_order(value, key)).limit(k)
+
+
+def order_corrections(orders: DataFrame) -> DataFrame:
+    """Order ids stored in more than one distinct version (a correction
+    changed a field): ``id_pedido``, ``versoes`` distinct rows of the id and
+    ``linhas`` all its rows, exact repeats included.
+
+    Distinct rows are counted per id by a two-level aggregation (rows first,
+    then ids), each with a map-side step, so an id repeated many times costs
+    one partial row per task.
+    """
+    cols = [c for c in orders.columns if c != "id_pedido"]
+    per_version = orders.groupBy("id_pedido", *cols).agg(F.count(F.lit(1)).alias("_n"))
+    per_id = per_version.groupBy("id_pedido").agg(
+        F.count(F.lit(1)).alias("versoes"), F.sum("_n").alias("linhas")
+    )
+    return per_id.where(F.col("versoes") > 1)

@@ -357,6 +357,19 @@ FROM pedidos GROUP BY uf, mes
 """
 
 
+def order_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Order ids stored in more than one distinct version."""
+    return orders.order_corrections(_t(spark, folder, "pedidos"))
+
+
+ORDER_CORRECTIONS_SQL = """
+SELECT id_pedido, COUNT(*) AS versoes, SUM(n) AS linhas FROM (
+  SELECT id_pedido, produto, valor_unitario, quantidade, data_criacao, uf, id_cliente, COUNT(*) AS n
+  FROM pedidos GROUP BY ALL)
+GROUP BY id_pedido HAVING COUNT(*) > 1
+"""
+
+
 # Readers over the raw-line tables ----------------------------------------
 
 

@@ -300,3 +300,17 @@ def test_float_prices_and_precomputed_totals(spark):
     assert out[0].id_cliente == 11 and out[-1].id_cliente == 2 and len(out) == 10
     assert [r.valor_total for r in out] == [100.0 * n for n in range(11, 1, -1)]
     assert orders.top_k_by_sum(totals, "id_cliente", "valor_total", 12).collect()[-2].valor_total == 150.0
+
+
+def test_order_corrections_treat_nulls_as_values(spark):
+    df = spark.createDataFrame(
+        [
+            ("a", "P", D("1.00"), 1, T0, None, 1),
+            ("a", "P", D("1.00"), 1, T0, None, 1),
+            ("b", "P", D("1.00"), 1, T0, None, 1),
+            ("b", "P", D("1.00"), 1, T0, "SP", 1),
+            ("b", "P", D("1.00"), 2, T0, "SP", 1),
+        ],
+        ORDER_SCHEMA,
+    )
+    assert [tuple(r) for r in orders.order_corrections(df).collect()] == [("b", 3, 3)]

@@ -26,6 +26,7 @@ CASES = {
     "payment_method_mix": (tq.payment_method_mix, tq.PAYMENT_METHOD_MIX_SQL),
     "customer_recency": (tq.customer_recency, tq.CUSTOMER_RECENCY_SQL),
     "monthly_sales_by_state": (tq.monthly_sales_by_state, tq.MONTHLY_SALES_BY_STATE_SQL),
+    "order_corrections": (tq.order_corrections, tq.ORDER_CORRECTIONS_SQL),
     "filter_declined": (tq.filter_declined, tq.DECLINED_PAYMENTS_SQL),
     "filter_legitimate": (tq.filter_legitimate, tq.LEGITIMATE_PAYMENTS_SQL),
     "join_payments": (tq.join_payments, tq.ORDERS_WITH_PAYMENTS_SQL),
