@@ -224,3 +224,39 @@ def test_command_line_runs_a_job_and_reports_failure(scratch, spark):
     assert report(spark, s["paths"]["output"]) == [(1, "Ana", "a@x", Decimal("700.00")), (2, "Bia", "B@X ", Decimal("50.00")), (2, "Bia", "b@x", Decimal("50.00"))]
     failed = subprocess.run([_sys.executable, "-m", "balcao", "top_customers", bad], env=env, capture_output=True, text=True, timeout=600)
     assert failed.returncode == 1 and "MalformedDataError" in failed.stderr
+
+
+def test_ingest_jobs_from_raw_files_with_quarantine(spark, scratch):
+    os.makedirs(f"{scratch}/raw/pagamentos")
+    os.makedirs(f"{scratch}/raw/clientes")
+    # Made-up payment and customer lines for the test, one broken line each.
+    pays = [
+        '{"id_pedido": "o1", "forma_pagamento": "PIX", "valor_pagamento": 10.5, "status": false, '
+        '"data_processamento": "2025-01-01T10:00:00.123456", "avaliacao_fraude": {"fraude": false, "score": 0.5}}',
+        '{"id_pedido": "o2", "status": tr',
+        "",
+    ]
+    with gzip.open(f"{scratch}/raw/pagamentos/pagamentos-2025-01-000.json.gz", "wt") as fh:
+        fh.write("\n".join(pays) + "\n")
+    with gzip.open(f"{scratch}/raw/clientes/clientes-000.json.gz", "wt") as fh:
+        fh.write("\n".join(t for _, _, t in CUSTOMERS) + "\n")
+    s = {
+        "input_format": "files",
+        "paths": {
+            "pagamentos": f"{scratch}/raw/pagamentos",
+            "clientes": f"{scratch}/raw/clientes",
+            "output": f"{scratch}/tabela",
+            "quarantine": f"{scratch}/quarentena",
+        },
+    }
+    table, quarantine = jobs.run_ingest_payments(spark, s)
+    rows = spark.read.parquet(table).collect()
+    assert [(r.linha, r.id_pedido, r.valor_pagamento, r.avaliacao_fraude.score) for r in rows] == [
+        (1, "o1", Decimal("10.50"), 0.5)
+    ]
+    assert [r.linha for r in spark.read.parquet(quarantine).collect()] == [2]
+    table, quarantine = jobs.run_ingest_customers(spark, dict(s, paths=dict(s["paths"], output=f"{scratch}/c", quarantine=f"{scratch}/cq")))
+    assert sorted(r.linha for r in spark.read.parquet(table).collect()) == [1, 2, 3]
+    assert [r.linha for r in spark.read.parquet(quarantine).collect()] == [4]
+    again, _ = jobs.run_ingest_customers(spark, dict(s, paths=dict(s["paths"], output=f"{scratch}/c", quarantine=f"{scratch}/cq")))
+    assert spark.read.parquet(again).count() == 3
