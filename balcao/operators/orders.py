@@ -183,3 +183,37 @@ def order_corrections(orders: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("versoes"), F.sum("_n").alias("linhas")
     )
     return per_id.where(F.col("versoes") > 1)
+
+
+def cohort_order_value(orders: DataFrame, key: str = "id_cliente") -> DataFrame:
+    """Order value by customer cohort: ``coorte`` (``yyyy-MM`` of the
+    customer's first order), ``meses`` (calendar months from that month to the
+    order's month), ``clientes`` distinct customers, ``pedidos`` rows and
+    ``valor_total``. Orders without a customer id or a time are left out.
+
+    The first month is one aggregate per customer, joined back on the id (the
+    per-customer side is one row per customer, and adaptive execution splits a
+    customer that holds a large share of the orders). Distinct customers are
+    counted by aggregating per (cohort, offset, customer) first, so no group is
+    gathered whole.
+    """
+    known = orders.where(F.col(key).isNotNull() & F.col("data_criacao").isNotNull()).select(
+        key,
+        F.trunc(F.col("data_criacao").cast("date"), "month").alias("_mes"),
+        order_value("valor_unitario", "quantidade").alias("_v"),
+    )
+    first = known.groupBy(key).agg(F.min("_mes").alias("_coorte"))
+    tagged = known.join(first, key).select(
+        key,
+        F.date_format("_coorte", "yyyy-MM").alias("coorte"),
+        F.months_between("_mes", "_coorte").cast("int").alias("meses"),
+        "_v",
+    )
+    per_customer = tagged.groupBy("coorte", "meses", key).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("_v").alias("_v")
+    )
+    return per_customer.groupBy("coorte", "meses").agg(
+        F.count(F.lit(1)).alias("clientes"),
+        F.sum("_n").alias("pedidos"),
+        F.sum("_v").cast(VALUE_TYPE).alias(VALUE),
+    )

@@ -370,6 +370,26 @@ GROUP BY id_pedido HAVING COUNT(*) > 1
 """
 
 
+def cohort_order_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Order value by first-order cohort and months since the first order."""
+    return orders.cohort_order_value(_t(spark, folder, "pedidos"))
+
+
+COHORT_ORDER_VALUE_SQL = """
+WITH known AS (
+  SELECT id_cliente, date_trunc('month', data_criacao) AS mes,
+         CAST(valor_unitario * quantidade AS DECIMAL(38,2)) AS v
+  FROM pedidos WHERE id_cliente IS NOT NULL AND data_criacao IS NOT NULL),
+first AS (SELECT id_cliente, MIN(mes) AS coorte FROM known GROUP BY id_cliente)
+SELECT strftime(f.coorte, '%Y-%m') AS coorte,
+       CAST(date_diff('month', f.coorte, k.mes) AS INTEGER) AS meses,
+       COUNT(DISTINCT k.id_cliente) AS clientes, COUNT(*) AS pedidos,
+       CAST(SUM(k.v) AS DECIMAL(38,2)) AS valor_total
+FROM known k JOIN first f ON k.id_cliente = f.id_cliente
+GROUP BY 1, 2
+"""
+
+
 # Readers over the raw-line tables ----------------------------------------
 
 

@@ -314,3 +314,16 @@ def test_order_corrections_treat_nulls_as_values(spark):
         ORDER_SCHEMA,
     )
     assert [tuple(r) for r in orders.order_corrections(df).collect()] == [("b", 3, 3)]
+
+
+def test_cohort_order_value(spark):
+    def o(i, c, y, m, price="10.00"):
+        return (i, "P", D(price), 1, dt.datetime(y, m, 15), "SP", c)
+
+    df = spark.createDataFrame(
+        [o("a", 1, 2024, 11), o("b", 1, 2025, 1), o("c", 2, 2025, 1), o("d", None, 2024, 1),
+         ("e", "P", D("1.00"), 1, None, "SP", 2), o("f", 2, 2025, 1, price="5.00")],
+        ORDER_SCHEMA,
+    )
+    got = sorted(tuple(r) for r in orders.cohort_order_value(df).collect())
+    assert got == [("2024-11", 0, 1, 1, D("10.00")), ("2024-11", 2, 1, 1, D("10.00")), ("2025-01", 0, 1, 2, D("15.00"))]

@@ -27,6 +27,7 @@ CASES = {
     "customer_recency": (tq.customer_recency, tq.CUSTOMER_RECENCY_SQL),
     "monthly_sales_by_state": (tq.monthly_sales_by_state, tq.MONTHLY_SALES_BY_STATE_SQL),
     "order_corrections": (tq.order_corrections, tq.ORDER_CORRECTIONS_SQL),
+    "cohort_order_value": (tq.cohort_order_value, tq.COHORT_ORDER_VALUE_SQL),
     "filter_declined": (tq.filter_declined, tq.DECLINED_PAYMENTS_SQL),
     "filter_legitimate": (tq.filter_legitimate, tq.LEGITIMATE_PAYMENTS_SQL),
     "join_payments": (tq.join_payments, tq.ORDERS_WITH_PAYMENTS_SQL),
