@@ -230,3 +230,17 @@ def test_monthly_state_of_a_hot_group_is_split(spark, scratch):
     parts = spark.read.schema(jobs.MONTHLY_SCHEMA).parquet(out).where("uf = 'SP'").collect()
     assert len(parts) > 8 and sum(r.pedidos for r in parts) == 400
     assert [tuple(r) for r in jobs.closed_monthly_totals(spark, out).collect()] == [("SP", "2025-01", 400, Decimal("400.00"))]
+
+
+def test_replayed_batches_replace_their_folder_and_partial_ones_are_ignored(spark, scratch):
+    import os
+
+    from balcao.streaming.sources import committed_batches, write_batch
+
+    root = f"{scratch}/saida"
+    df = spark.createDataFrame([(1, Decimal("1.00"), 0)], jobs.TOTALS_CHANGE_SCHEMA)
+    write_batch(df, root, 0)
+    write_batch(df, root, 0)
+    os.makedirs(f"{root}/lote=000000001")  # a batch stopped before its commit
+    assert committed_batches(spark, root) == [0]
+    assert read_appended(spark, root, jobs.TOTALS_CHANGE_SCHEMA).count() == 1
