@@ -54,3 +54,77 @@ def test_order_parser_matches_brute_force(spark, lines):
         if clean != "":
             want[i + 2] = brute_force_half_up(t)
     assert got == want
+
+
+# Values of random JSON types for the customer fields, made up for the test.
+JSON_VALUES = st.one_of(
+    st.none(),
+    st.booleans(),
+    st.integers(min_value=-(2**70), max_value=2**70),
+    st.floats(allow_nan=False, allow_infinity=False, width=32),
+    st.sampled_from(["Ana", "João", "", "1990-03-15", "15/03/1990", "1990-02-30", "ção \\u00e7"]),
+    st.lists(st.one_of(st.none(), st.sampled_from(["a", "b"]), st.integers(0, 9)), max_size=3),
+)
+FIELDS = ["id", "nome", "data_nasc", "cpf", "email", "interesses"]
+
+
+@st.composite
+def customer_line(draw):
+    import json
+
+    obj = {}
+    for field in FIELDS + ["carteira_investimentos"]:
+        if draw(st.booleans()):
+            obj[field] = draw(JSON_VALUES)
+    text = json.dumps(obj, ensure_ascii=draw(st.booleans()))
+    kind = draw(st.sampled_from(["ok", "ok", "ok", "cut", "blank", "array"]))
+    if kind == "cut":
+        return text[: max(1, len(text) // 2)]
+    if kind == "blank":
+        return "   "
+    if kind == "array":
+        return "[1, 2]"
+    return text
+
+
+def python_reading(text):
+    """The customer line rule read with Python's json module."""
+    import datetime as dt
+    import json
+    import re
+
+    if text.strip() == "":
+        return "blank"
+    try:
+        obj = json.loads(text)
+    except ValueError:
+        obj = None
+    if not isinstance(obj, dict):
+        return (None,) * 6
+
+    def text_of(v):
+        return v if isinstance(v, str) else None
+
+    ident = obj.get("id")
+    ident = ident if isinstance(ident, int) and not isinstance(ident, bool) and -(2**63) <= ident < 2**63 else None
+    born = text_of(obj.get("data_nasc"))
+    if born is not None:
+        try:
+            born = dt.date.fromisoformat(born) if re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", born) else None
+        except ValueError:
+            born = None
+    tags = obj.get("interesses")
+    tags = tags if isinstance(tags, list) and all(t is None or isinstance(t, str) for t in tags) else None
+    return (ident, text_of(obj.get("nome")), born, text_of(obj.get("cpf")), text_of(obj.get("email")), tags)
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(customer_line(), min_size=1, max_size=80))
+def test_customer_json_parser_matches_python(spark, lines):
+    from balcao.sources import json_lines
+
+    rows = [("c/clientes-000.json.gz", i + 1, t) for i, t in enumerate(lines)]
+    parsed = json_lines.parse_customer_lines(spark.createDataFrame(rows, LINES_SCHEMA)).collect()
+    got = {r.linha: ("blank" if r.vazia else tuple(r[f] for f in FIELDS)) for r in parsed}
+    want = {i + 1: python_reading(t) for i, t in enumerate(lines)}
+    assert got == want
