@@ -128,3 +128,81 @@ def test_customer_json_parser_matches_python(spark, lines):
     got = {r.linha: ("blank" if r.vazia else tuple(r[f] for f in FIELDS)) for r in parsed}
     want = {i + 1: python_reading(t) for i, t in enumerate(lines)}
     assert got == want
+
+
+# Payment field values of random JSON types, made up for the test.
+PAYMENT_VALUES = st.one_of(
+    st.none(),
+    st.booleans(),
+    st.integers(min_value=-(10**11), max_value=10**11),
+    st.sampled_from([2250.0, 359.91, 0.5, 12345678901.5, -3.25]),
+    st.sampled_from(["PIX", "pix", "2250.0", "false", "2025-01-01T10:00:00.123456", "2025-01-01T10:00:00", "2025-02-30T10:00:00.000001"]),
+    st.fixed_dictionaries({}, optional={"fraude": st.one_of(st.none(), st.booleans(), st.just("false")), "score": st.one_of(st.none(), st.floats(0, 1, width=32), st.just("0.5"))}),
+)
+PAYMENT_FIELDS = ["id_pedido", "forma_pagamento", "valor_pagamento", "status", "data_processamento", "avaliacao_fraude"]
+
+
+@st.composite
+def payment_line(draw):
+    import json
+
+    obj = {f: draw(PAYMENT_VALUES) for f in PAYMENT_FIELDS + ["parcelas"] if draw(st.booleans())}
+    text = json.dumps(obj)
+    return text if draw(st.integers(0, 5)) else text[: max(1, len(text) // 2)]
+
+
+def python_payment_reading(text):
+    import datetime as dt
+    import json
+    import re
+
+    try:
+        obj = json.loads(text)
+    except ValueError:
+        obj = None
+    if not isinstance(obj, dict):
+        return (None,) * 6
+
+    def text_of(v):
+        return v if isinstance(v, str) else None
+
+    amount = obj.get("valor_pagamento")
+    if isinstance(amount, (int, float)) and not isinstance(amount, bool):
+        q = Decimal(repr(float(amount))).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+        amount = q if abs(q) < Decimal(10) ** 10 else None
+    else:
+        amount = None
+    status = obj.get("status") if isinstance(obj.get("status"), bool) else None
+    when = text_of(obj.get("data_processamento"))
+    if when is not None:
+        try:
+            ok = re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{6}", when)
+            when = dt.datetime.fromisoformat(when) if ok else None
+        except ValueError:
+            when = None
+    fraud = obj.get("avaliacao_fraude")
+    if isinstance(fraud, dict):
+        flag = fraud.get("fraude") if isinstance(fraud.get("fraude"), bool) else None
+        score = fraud.get("score")
+        score = float(score) if isinstance(score, (int, float)) and not isinstance(score, bool) else None
+        fraud = (flag, score)
+    else:
+        fraud = None
+    return (text_of(obj.get("id_pedido")), text_of(obj.get("forma_pagamento")), amount, status, when, fraud)
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(payment_line(), min_size=1, max_size=80))
+def test_payment_json_parser_matches_python(spark, lines):
+    from balcao.sources import json_lines
+
+    rows = [("p/pagamentos-2025-01-000.json.gz", i + 1, t) for i, t in enumerate(lines)]
+    parsed = json_lines.parse_payment_lines(spark.createDataFrame(rows, LINES_SCHEMA)).collect()
+
+    def norm(r):
+        f = r["avaliacao_fraude"]
+        return tuple(r[c] for c in PAYMENT_FIELDS[:-1]) + (None if f is None else (f.fraude, f.score),)
+
+    got = {r.linha: norm(r) for r in parsed}
+    want = {i + 1: python_payment_reading(t) for i, t in enumerate(lines)}
+    assert got == want
