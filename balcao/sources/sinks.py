@@ -32,3 +32,9 @@ def inspect_parquet(spark: SparkSession, path: str) -> DataFrame:
     return counts.selectExpr(
         f"stack({len(cols)}, {pairs}) AS (coluna, tipo, nulos)", "_linhas AS linhas"
     ).select("coluna", "tipo", "linhas", "nulos")
+
+
+def show_preview(df: DataFrame, n: int = 20) -> None:
+    """Print the first ``n`` rows to the console without truncating long text
+    (names hundreds of characters long are printed whole)."""
+    df.show(n, truncate=False)

@@ -327,3 +327,11 @@ def test_cohort_order_value(spark):
     )
     got = sorted(tuple(r) for r in orders.cohort_order_value(df).collect())
     assert got == [("2024-11", 0, 1, 1, D("10.00")), ("2024-11", 2, 1, 1, D("10.00")), ("2025-01", 0, 1, 2, D("15.00"))]
+
+
+def test_show_preview_prints_whole_text(spark, capsys):
+    from balcao.sources.sinks import show_preview
+
+    long_name = "Nome " + "muito " * 60 + "longo"
+    show_preview(customers(spark, [(1, long_name, "a@x"), (2, "Bia", "b@x")]), 5)
+    assert long_name in capsys.readouterr().out
