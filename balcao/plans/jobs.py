@@ -160,19 +160,21 @@ def run_declined_legitimate(spark: SparkSession, settings: Settings, year: int =
 
 def run_bonus_declared(spark: SparkSession, settings: Settings, code: str = "101", rate: float = 0.5) -> str:
     """Bonus run over the staff CSV with codes read as text."""
-    header, _ = _csv_options(settings, "funcionarios_csv", ",")
-    staff = scan_staff(load_lines(spark, settings, "funcionarios"), header)
+    header, sep = _csv_options(settings, "funcionarios_csv", ",")
+    staff = scan_staff(load_lines(spark, settings, "funcionarios"), header, sep)
     return write_parquet_overwrite(add_bonus_exact(staff, code, rate), _path(settings, "output"))
 
 
-def bonus_over_inferred(spark: SparkSession, lines: DataFrame, code: int = 101, rate: float = 0.5) -> DataFrame:
+def bonus_over_inferred(
+    spark: SparkSession, lines: DataFrame, code: int = 101, rate: float = 0.5, sep: str = ","
+) -> DataFrame:
     """The bonus rule applied to the staff CSV with inferred column types.
 
     When inference makes the code column numeric, codes compare as numbers
     and zero-padded codes ('0101') are paid; when dirty codes keep the column
     text, codes compare as text. The output shows which happened.
     """
-    staff = infer_csv(spark, lines, sep=",", header=True)
+    staff = infer_csv(spark, lines, sep=sep, header=True)
     types = dict(staff.dtypes)
     if types.get("cod_bonus", "string") == "string":
         matches = F.col("cod_bonus") == F.lit(str(code))
@@ -187,8 +189,9 @@ def bonus_over_inferred(spark: SparkSession, lines: DataFrame, code: int = 101,
 
 def run_bonus_inferred(spark: SparkSession, settings: Settings, code: int = 101, rate: float = 0.5) -> str:
     """Bonus run over the staff CSV with inferred column types."""
+    _, sep = _csv_options(settings, "funcionarios_csv", ",")
     lines = load_lines(spark, settings, "funcionarios")
-    out = bonus_over_inferred(spark, lines, code, rate)
+    out = bonus_over_inferred(spark, lines, code, rate, sep)
     return write_parquet_overwrite(out, _path(settings, "output"))
 
 

@@ -25,7 +25,7 @@ STAFF_CSV_OPTIONS = {
 }
 
 
-def scan_staff(lines: DataFrame, header: bool = True) -> DataFrame:
+def scan_staff(lines: DataFrame, header: bool = True, sep: str = ",") -> DataFrame:
     """One row per non-empty line after each file's header, bound by position
     to ``id, nome, cargo, salario, cod_bonus``; an unparseable number is null,
     missing trailing fields are null."""
@@ -33,5 +33,5 @@ def scan_staff(lines: DataFrame, header: bool = True) -> DataFrame:
     data = lines.where(t != F.lit(""))
     if header:
         data = data.where(F.col("linha") > 1)
-    parsed = F.from_csv(t, STAFF_SCHEMA.simpleString(), STAFF_CSV_OPTIONS)
+    parsed = F.from_csv(t, STAFF_SCHEMA.simpleString(), {**STAFF_CSV_OPTIONS, "sep": sep})
     return data.select(parsed.alias("_r")).select(*[F.col("_r")[c].alias(c) for c in STAFF_COLUMNS])
