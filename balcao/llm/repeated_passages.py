@@ -10,10 +10,13 @@ Comparing every string of a corpus would take one row per byte. Instead:
 2. In each string, the shorter string inside it with the smallest hash is its
    anchor. Equal strings have equal anchors, so a string whose anchor occurs
    once is unique. Only the anchors are sorted and counted over the corpus.
-3. The strings around repeated anchors are dealt out and sorted by hash, so that
-   equal ones become neighbours. A string found twice within a slice of texts is
-   settled there and sent on once, which keeps a frequent passage from filling a
-   task.
+3. Where an anchor occurs again in equal surroundings, the strings around it are
+   repeated for sure.
+4. Only at the edges of passages, where surroundings differ, the strings
+   themselves are compared, one occurrence for each kind of surroundings: they are dealt out and sorted by hash, so
+   that equal ones become neighbours. A string found twice within a slice of texts
+   is settled there and sent on once, which keeps a frequent passage from filling
+   a task.
 """
 
 from __future__ import annotations
@@ -23,11 +26,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from balcao.llm.text import Slice, between, map_batches, ragged, slices
+from balcao.llm.text import Slice, between, map_batches, mix, ragged, slices
 from balcao.plans.workspace import new_folder
 
 LENGTH = 400
@@ -77,76 +79,108 @@ def anchors(part: Slice, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return starts, np.cumsum(new) - 1, places, hashes[places]
 
 
+def surroundings(part: Slice, places: np.ndarray, length: int) -> np.ndarray:
+    """Hash of all that the strings around each anchor can contain, and of where the text ends in it."""
+    owner = part.owner(places)
+    width = length - max(1, int(ANCHOR_SHARE * length))
+    starts, ends = np.maximum(places - width, part.offsets[owner]), np.minimum(places + length, part.offsets[owner + 1])
+    return mix(between(part.prefix_hash(), starts, ends) + (places - starts).astype(np.uint64))
+
+
 def _anchored(docs: DataFrame, length: int) -> DataFrame:
-    """Digest of every text and the hashes of its anchors."""
+    """Digest of every text, and the hashes of its anchors and their surroundings."""
 
     def make(batch: pa.RecordBatch):
         for part in slices(batch.column(1)):
             _, _, places, hashes = anchors(part, length)
+            counts = np.bincount(part.owner(places), minlength=part.size)
             yield {
                 "doc_id": batch.column(0).slice(part.first, part.size),
                 "n_bytes": pa.array(np.diff(part.offsets)),
                 "digest": [hashlib.md5(text).digest() for text in part],
-                "anchors": ragged(hashes.view(np.int64), np.bincount(part.owner(places), minlength=part.size)),
+                "anchors": ragged(hashes.view(np.int64), counts),
+                "around": ragged(mix(surroundings(part, places, length) + hashes).view(np.int64), counts),
             }
 
-    schema = "doc_id bigint, n_bytes bigint, digest binary, anchors array<bigint>"
+    schema = "doc_id bigint, n_bytes bigint, digest binary, anchors array<bigint>, around array<bigint>"
     return map_batches(docs, schema, make)
 
 
+def _among(part: Slice, owner: np.ndarray, hashes: np.ndarray, wanted: pa.Array) -> np.ndarray:
+    """Which anchors, told by their surroundings, are in the list of their document."""
+    out = np.zeros(len(hashes), dtype=bool)
+    edges = np.searchsorted(owner, np.arange(part.size + 1))
+    for i, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True), part.first):
+        if b > a and wanted[i].is_valid:
+            out[a:b] = np.isin(hashes[a:b], wanted[i].values.to_numpy().view(np.uint64))
+    return out
+
+
+def thinned(starts: np.ndarray, length: int) -> np.ndarray:
+    """Which of the sorted starts are enough to cover the same bytes: the ends of each run, and one in `length` between."""
+    if not len(starts):
+        return np.zeros(0, dtype=bool)
+    new = np.concatenate(([True], np.diff(starts) != 1))
+    since = starts - starts[new][np.cumsum(new) - 1]
+    return (since % length == 0) | np.append(new[1:], True)
+
+
 def _strings(docs: DataFrame, length: int) -> DataFrame:
-    """Hash and place of each string whose anchor is among the document's `repeated` ones."""
+    """Hash and place of each string that is to be compared: `edge` anchors decide.
+
+    Rows without a hash list strings that are known to be repeated.
+    """
 
     def make(batch: pa.RecordBatch):
-        wanted = batch.column(2)
         for part in slices(batch.column(1)):
             starts, number, places, hashes = anchors(part, length)
             owner = part.owner(places)
-            repeated = np.zeros(len(places), dtype=bool)
-            lo, hi = np.searchsorted(owner, [np.arange(part.size), np.arange(1, part.size + 1)])
-            for i in range(part.size):
-                own = wanted[part.first + i].values.to_numpy().view(np.uint64)
-                repeated[lo[i] : hi[i]] = np.isin(hashes[lo[i] : hi[i]], own)
-            starts = starts[repeated[number]]
-            strings = between(part.prefix_hash(), starts, starts + length).view(np.int64)
-            owner = part.owner(starts)
-            own = (starts - part.offsets[owner]).astype(np.int32)
+            around = mix(surroundings(part, places, length) + hashes)
+            inner = starts[_among(part, owner, around, batch.column(2))[number]]
+            edge = starts[_among(part, owner, around, batch.column(3))[number]]
+            strings = between(part.prefix_hash(), edge, edge + length).view(np.int64)
             _, first, same, times = np.unique(strings, return_index=True, return_inverse=True, return_counts=True)
-            known = times[same] > 1
+            known = np.unique(np.concatenate((inner, edge[times[same] > 1])))
+            known = known[thinned(known, length)]
             ids = batch.column(0).slice(part.first, part.size)
+            owner = part.owner(edge[first])
             yield {
                 "string": pa.array(strings[first]),
-                "doc_id": ids.take(pa.array(owner[first])),
-                "starts": ragged(own[first], np.ones(len(first), dtype=np.int64)),
+                "doc_id": ids.take(pa.array(owner)),
+                "start": pa.array((edge[first] - part.offsets[owner]).astype(np.int32)),
             }
+            owner = part.owner(known)
             yield {
-                "string": pa.nulls(part.size, pa.int64()),
-                "doc_id": ids,
-                "starts": ragged(own[known], np.bincount(owner[known], minlength=part.size)),
+                "string": pa.nulls(len(known), pa.int64()),
+                "doc_id": ids.take(pa.array(owner)),
+                "start": pa.array((known - part.offsets[owner]).astype(np.int32)),
             }
 
-    return map_batches(docs, "string bigint, doc_id bigint, starts array<int>", make)
+    return map_batches(docs, "string bigint, doc_id bigint, start int", make)
+
+
+def _by_document(ids: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
+    order = np.argsort(ids, kind="stable")
+    found, counts = np.unique(ids, return_counts=True)
+    return pa.RecordBatch.from_pydict({"doc_id": pa.array(found), "starts": ragged(starts[order].astype(np.int32), counts)})
 
 
 def _found_twice(strings: DataFrame) -> DataFrame:
-    """Starts of the strings that have an equal neighbour, and all starts that need none (`string` null)."""
+    """Per document, starts of the strings that have an equal neighbour, and of those that need none (`string` null)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = (np.empty(0, np.int64),) * 3
         for batch in batches:
-            settled = batch.filter(pc.and_(batch.column(0).is_null(), pc.greater(pc.list_value_length(batch.column(2)), 0)))
-            yield settled.select(["doc_id", "starts"])
+            known = batch.filter(batch.column(0).is_null())
+            yield _by_document(known.column(1).to_numpy(), known.column(2).to_numpy())
             batch = batch.filter(batch.column(0).is_valid())
             if not batch.num_rows:
                 continue
-            new = (batch.column(0).to_numpy(), batch.column(1).to_numpy(), batch.column(2).flatten().to_numpy())
-            strings, ids, starts = (np.concatenate(x) for x in zip(last, new, strict=True))
+            strings, ids, starts = (np.concatenate((x, y.to_numpy())) for x, y in zip(last, batch.columns, strict=True))
             same = strings[1:] == strings[:-1]
-            twice = np.flatnonzero(np.concatenate(([False], same)) | np.concatenate((same, [False])))
+            twice = np.concatenate(([False], same)) | np.concatenate((same, [False]))
             last = strings[-1:], ids[-1:], starts[-1:]
-            twice = twice[np.argsort(ids[twice], kind="stable")]
-            found, counts = np.unique(ids[twice], return_counts=True)
-            yield pa.RecordBatch.from_pydict({"doc_id": pa.array(found), "starts": ragged(starts[twice].astype(np.int32), counts)})
+            yield _by_document(ids[twice], starts[twice])
 
     dealt = strings.repartition(F.coalesce("string", F.xxhash64("doc_id"))).sortWithinPartitions("string")
     return dealt.mapInArrow(run, "doc_id bigint, starts array<int>")
@@ -178,11 +212,20 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     whole = anchored.select("doc_id", "digest").join(copied, "digest").select("doc_id", (F.col("doc_id") != F.col("first")).alias("later"))
     whole = written(whole, "copies")
 
-    single = anchored.join(whole.filter("later"), "doc_id", "left_anti").select("doc_id", F.explode("anchors").alias("anchor"))
-    twice = single.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor")
-    repeated = single.join(twice, "anchor", "left_semi").groupBy("doc_id").agg(F.collect_set("anchor").alias("repeated"))
+    single = anchored.join(whole.filter("later"), "doc_id", "left_anti").select("doc_id", F.explode(F.arrays_zip("anchors", "around")).alias("at"))
+    # Dealt out by anchor once; the counts and the join below need no further exchange.
+    single = single.select(F.col("at.anchors").alias("anchor"), "at.around", "doc_id").repartition("anchor")
+    kinds = single.groupBy("anchor", "around").agg(F.count("*").alias("n"), F.min("doc_id").alias("speaker"))
+    twice = kinds.groupBy("anchor").agg(F.sum("n").alias("times"), F.count("*").alias("kinds")).filter("times > 1")
+    settled, compared = F.col("n") > 1, (F.col("kinds") > 1) & (F.col("doc_id") == F.col("speaker"))
+    repeated = (
+        single.join(kinds.join(twice, "anchor"), ["anchor", "around"])
+        .filter(settled | compared)
+        .groupBy("doc_id")
+        .agg(F.collect_set(F.when(settled, F.col("around"))).alias("inner"), F.collect_set(F.when(compared, F.col("around"))).alias("edge"))
+    )
 
-    strings = _strings(docs.join(repeated, "doc_id").select("doc_id", "text", "repeated"), length)
+    strings = _strings(docs.join(repeated, "doc_id").select("doc_id", "text", "inner", "edge"), length)
     starts = _found_twice(strings).groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts"))
     starts = written(starts, "repeated-strings")
     whole = whole.select("doc_id", F.lit(True).alias("whole")).distinct()
