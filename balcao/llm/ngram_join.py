@@ -1,17 +1,17 @@
 """Similarity join of documents on word n-gram sets, with a token-group matrix.
 
-Documents that share a rare n-gram form a group around a leader. Within a
-group, the token union of each block of members bounds how much a document can
-have in common with any of them, and only blocks that can reach the threshold
-are opened. Every link is decided on the exact sets.
+Documents that agree in some part of their n-grams form a group around a leader.
+Within a group, the token union of each block of members bounds how much a
+document can have in common with any of them, and only blocks that can reach the
+threshold are opened. Every link is decided on the exact sets.
 
 The steps, all linear in the number of documents but for documents that sit
 near the threshold within one group:
 
 1. Documents with equal sets collapse into one class.
-2. Each class is listed under its rarest n-grams, as many as it takes for any
-   two similar classes to share one. The smallest class under an n-gram is the
-   leader of the others.
+2. A hash deals the n-grams of a set to more parts than two similar sets can
+   have differing n-grams, so these agree in a whole part. Each class is listed
+   under its parts; the smallest class under a part is the leader of the others.
 3. Each member is compared with its leader. Two members that together differ
    from the leader by little enough are similar, so the member nearest to the
    leader links all of those at once.
@@ -20,6 +20,7 @@ near the threshold within one group:
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,10 +33,6 @@ from balcao.llm.components import components
 from balcao.llm.text import LOWER, SPACE, between, map_batches, mix, ragged, slices, window_hashes
 from balcao.plans.workspace import new_folder
 
-#: n-grams in this many documents count as frequent and are listed last.
-FREQUENT = 64
-#: Most frequent n-grams that are broadcast (8 bytes each).
-MOST_FREQUENT = 4_000_000
 #: Members of a group that one task looks through at once.
 BLOCK = 1024
 
@@ -48,14 +45,6 @@ class Similarity:
     part: int = 8
     whole: int = 10
 
-    def prefix(self, sizes: np.ndarray) -> np.ndarray:
-        """How many of its tokens a set must list so that similar sets share one."""
-        return np.where(sizes > 0, sizes - -(-self.part * sizes // self.whole) + 1, 0)
-
-    @property
-    def share_measured(self) -> float:
-        return min(1.0, 2 * (1 - self.part / self.whole))
-
     @property
     def difference_weight(self) -> int:
         return self.whole + self.part
@@ -64,6 +53,13 @@ class Similarity:
     def size_weight(self) -> int:
         return self.whole - self.part
 
+    def classes(self, largest: int) -> np.ndarray:
+        """Smallest size of each size class; similar sets are in the same or in neighbouring classes."""
+        sizes = [1]
+        while sizes[-1] <= largest or len(sizes) < 3:
+            sizes.append(sizes[-1] * self.whole // self.part + 1)
+        return np.array([*sizes, sizes[-1] * self.whole // self.part + 1])
+
 
 def slice_sets(part, words: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct n-gram hashes of each text of a slice, sorted within a text, and their number.
@@ -91,62 +87,84 @@ def slice_sets(part, words: int) -> tuple[np.ndarray, np.ndarray]:
     return grams[new], np.bincount(owners[new], minlength=part.size)
 
 
-def _frequent(docs: DataFrame, rule: Similarity) -> np.ndarray:
-    """Hashes of the n-grams found in many documents, counted over all of them.
+def part_hashes(grams: np.ndarray, sizes: np.ndarray, rule: Similarity) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the parts that each set is listed under, and their number for each set.
 
-    Only n-grams in the lowest part of the hash range matter for the order;
-    their number is bounded, because each needs many occurrences.
+    `grams` holds the sets end to end. A set is dealt out once for its size class
+    and once for the next, so that it meets similar sets of either.
     """
-    limit = np.uint64(int(rule.share_measured * (2**64 - 1)))
-
-    def make(batch: pa.RecordBatch):
-        for part in slices(batch.column(0)):
-            grams, _ = slice_sets(part, rule.words)
-            grams, times = np.unique(grams[grams <= limit], return_counts=True)
-            yield {"gram": pa.array(grams.view(np.int64)), "times": pa.array(times)}
-
-    counted = map_batches(docs.select("text"), "gram bigint, times bigint", make).groupBy("gram").agg(F.sum("times").alias("times"))
-    spark = docs.sparkSession
-    folder = new_folder(spark, "frequent-grams")
-    counted.filter(F.col("times") >= FREQUENT).write.parquet(folder)
-    found = spark.read.parquet(folder)
-    least = FREQUENT
-    while found.filter(F.col("times") >= least).count() > MOST_FREQUENT:
-        least *= 2
-    rows = found.filter(F.col("times") >= least).select("gram").toPandas()["gram"]
-    return np.sort(rows.to_numpy(np.int64).view(np.uint64))
+    bounds = rule.classes(int(sizes.max(initial=1)))
+    keys, owners = [], []
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    for step in (0, 1):
+        kind = np.searchsorted(bounds, np.maximum(sizes, 1), side="right") - 1 + step
+        differ = 2 * (bounds[kind + 1] - 1) * rule.size_weight // rule.difference_weight
+        spare = 1 + differ // 16
+        parts = np.where((sizes > 0) & (differ > 0), differ + 1 + spare, 0)
+        begins = np.cumsum(parts) - parts
+        used = parts[owner] > 0
+        some, of = grams[used], owner[used]
+        place = begins[of] + (mix(some ^ np.uint64(0xA0761D6478BD642F)) % parts[of].astype(np.uint64)).astype(np.int64)
+        sums = np.zeros(parts.sum(), dtype=np.uint64)
+        np.add.at(sums, place, mix(some))
+        filled = np.bincount(place, minlength=len(sums)) > 0
+        holder = np.repeat(np.arange(len(sizes)), parts)
+        number = (np.arange(len(sums)) - begins[holder]).astype(np.uint64)
+        # Two sets can agree in empty parts alone only if both have more of them than there are spare parts.
+        hollow = np.bincount(holder[~filled], minlength=len(sizes)) > spare
+        listed = filled | hollow[holder]
+        keys.append(mix(sums + mix(number + (kind[holder].astype(np.uint64) << np.uint64(40))))[listed])
+        owners.append(holder[listed])
+    keys, owners = np.concatenate(keys), np.concatenate(owners)
+    return keys[np.argsort(owners, kind="stable")], np.bincount(owners, minlength=len(sizes))
 
 
 def _listed(docs: DataFrame, rule: Similarity) -> DataFrame:
-    """Per document: size of its set, two hashes that identify the set, and its rarest n-grams."""
-    frequent = docs.sparkSession.sparkContext.broadcast(_frequent(docs, rule))
+    """Per document: size of its set, two hashes that identify the set, and the hashes of its parts."""
 
     def make(batch: pa.RecordBatch):
-        common = frequent.value
         for part in slices(batch.column(1)):
             grams, sizes = slice_sets(part, rule.words)
-            owner = np.repeat(np.arange(part.size), sizes)
-            at = np.minimum(np.searchsorted(common, grams), max(0, len(common) - 1))
-            often = common[at] == grams if len(common) else np.zeros(len(grams), dtype=bool)
-            order = np.lexsort((grams, often, owner))
-            begins = np.cumsum(sizes) - sizes
-            listed = np.arange(len(grams)) - begins[owner] < rule.prefix(sizes)[owner]
+            ends = np.cumsum(sizes)
             sums = np.concatenate(([np.uint64(0)], np.cumsum(grams)))
             mixed = np.concatenate(([np.uint64(0)], np.cumsum(mix(grams ^ np.uint64(0x5851F42D4C957F2D)))))
-            ends = begins + sizes
-            empty = sizes == 0
+            keys, counts = part_hashes(grams, sizes, rule)
             yield {
                 "doc_id": batch.column(0).slice(part.first, part.size),
                 "n_shingles": pa.array(sizes),
-                "set_a": pa.array((sums[ends] - sums[begins]).view(np.int64), mask=empty),
-                "set_b": pa.array((mixed[ends] - mixed[begins]).view(np.int64), mask=empty),
-                "grams": ragged(grams[order][listed].view(np.int64), np.bincount(owner[listed], minlength=part.size)),
+                "set_a": pa.array((sums[ends] - sums[ends - sizes]).view(np.int64), mask=sizes == 0),
+                "set_b": pa.array((mixed[ends] - mixed[ends - sizes]).view(np.int64), mask=sizes == 0),
+                "parts": ragged(keys.view(np.int64), counts),
             }
 
-    schema = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, grams array<bigint>"
+    schema = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, parts array<bigint>"
     return map_batches(docs.select(F.col("doc_id").cast("bigint"), "text"), schema, make)
 
 
+def _under_leaders(listed: DataFrame) -> DataFrame:
+    """Pairs of a class and the smallest class listed under the same part.
+
+    A class stands under as many parts as its size demands, so no part can hold
+    a large share of the rows, and the sorted rows are read in one pass.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, leader = np.empty(0, np.int64), np.empty(0, np.int64)
+        for batch in batches:
+            parts = np.concatenate((part, batch.column(0).to_numpy()))
+            members = np.concatenate((leader, batch.column(1).to_numpy()))
+            if not len(parts):
+                continue
+            first = np.flatnonzero(np.concatenate(([True], parts[1:] != parts[:-1])))
+            leaders = np.repeat(members[first], np.diff(np.append(first, len(parts))))
+            part, leader = parts[-1:], leaders[-1:]
+            pairs = np.unique(np.stack((leaders, members))[:, leaders != members], axis=1)
+            yield pa.RecordBatch.from_pydict({"leader": pa.array(pairs[0]), "member": pa.array(pairs[1])})
+
+    dealt = listed.repartition("part").sortWithinPartitions("part", "class")
+    return dealt.select("part", "class").mapInArrow(run, "leader bigint, member bigint").distinct()
+
+
 def _sets(docs: DataFrame, rule: Similarity) -> DataFrame:
     """Whole n-gram set of each document, sorted."""
 
@@ -171,9 +189,9 @@ def _against_leader(pairs: DataFrame) -> DataFrame:
             x, y = x.values.to_numpy(zero_copy_only=False), y.values.to_numpy(zero_copy_only=False)
             sizes.append(len(x))
             apart.append(len(x) + len(y) - 2 * len(np.intersect1d(x, y, assume_unique=True)))
-        yield {"leader": leader, "member": member, "size": pa.array(sizes, pa.int64()), "apart": pa.array(apart, pa.int64()), "grams": own}
+        yield {"leader": leader, "member": member, "size": pa.array(sizes, pa.int64()), "apart": pa.array(apart, pa.int64())}
 
-    schema = "leader bigint, member bigint, size bigint, apart bigint, grams array<bigint>"
+    schema = "leader bigint, member bigint, size bigint, apart bigint"
     return map_batches(pairs.select("leader", "member", "grams", "leader_grams"), schema, make)
 
 
@@ -234,10 +252,9 @@ def _links(classes: DataFrame, docs: DataFrame, rule: Similarity) -> DataFrame:
         df.write.parquet(folder)
         return spark.read.parquet(folder)
 
-    listed = classes.filter("doc_id = class").select("class", F.explode("grams").alias("gram"))
-    leaders = listed.groupBy("gram").agg(F.min("class").alias("leader"), F.count("*").alias("n")).filter("n > 1")
-    grouped = listed.join(leaders, "gram").select("leader", F.col("class").alias("member")).distinct()
-    grouped = written(grouped, "groups")
+    listed = classes.filter("doc_id = class").select(F.explode("parts").alias("part"), "class")
+    pairs = written(_under_leaders(listed), "groups")
+    grouped = pairs.union(pairs.select("leader", "leader").distinct())
 
     involved = grouped.select(F.col("member").alias("doc_id")).distinct()
     sets = written(_sets(docs.join(involved, "doc_id", "left_semi"), rule).dropDuplicates(["id"]), "sets")
@@ -249,12 +266,14 @@ def _links(classes: DataFrame, docs: DataFrame, rule: Similarity) -> DataFrame:
     # The margin of two members adds up: they are similar for sure if the sum is not above 0.
     margin = rule.difference_weight * F.col("apart") - rule.size_weight * F.col("size")
     nearest = measured.groupBy("leader").agg(
-        F.min(F.struct(margin.alias("margin"), "member")).alias("nearest"), F.count("*").alias("members")
+        F.min(F.struct(margin.alias("margin"), "member")).alias("nearest"), F.max(margin).alias("widest"), F.count("*").alias("members")
     )
     placed = measured.join(nearest, "leader").withColumn("linked", margin + F.col("nearest.margin") <= 0)
     stars = placed.filter("linked and member != nearest.member").select(F.col("member").alias("a"), F.col("nearest.member").alias("b"))
 
-    placed = placed.withColumn("linked", F.col("linked") | (F.col("member") == F.col("nearest.member"))).filter("members > 2")
+    # What is left to look up: groups in which some member is not linked.
+    placed = placed.withColumn("linked", F.col("linked") | (F.col("member") == F.col("nearest.member")))
+    placed = placed.filter("members > 2 and widest + nearest.margin > 0").join(sets.withColumnRenamed("id", "member"), "member")
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
     columns = ["leader", "member", "grams", "linked"]
     held = placed.select(*columns, F.pmod(F.xxhash64("member"), blocks).cast("int").alias("block"), F.lit(False).alias("asks"))
