@@ -38,22 +38,21 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.select("doc_id", "line_no", words.alias("words")).filter(F.size("words") >= LEAST_WORDS)
 
 
-def _part(first: Column | int, last: Column) -> Column:
-    """Words from place `first` to `last`, counted from 1; none if they cross."""
-    first = F.lit(first) if isinstance(first, int) else first
-    return F.slice("words", first, F.greatest(last - first + 1, F.lit(0)))
+def _classes(size: Column) -> Column:
+    """Lengths m of the compared ends: the largest power of two below half the line.
 
-
-def _ends(size: Column) -> Column:
-    """Hashes of the first and last m words, m the largest power of two below half the line.
-
-    A line one word longer than a shorter line's class also lists that class's m.
+    A line at the start of a size class also lists the m of the class below,
+    as its counterpart may be one word shorter.
     """
     m = F.pow(2, F.floor(F.log2((size - 1) / 2))).cast("int")
-    also = F.when((size - 1).bitwiseAND(size - 2) == 0, F.array(m, (m / 2).cast("int"))).otherwise(F.array(m))
+    return F.when((size - 1).bitwiseAND(size - 2) == 0, F.array(m, (m / 2).cast("int"))).otherwise(F.array(m))
+
+
+def _ends(size: Column) -> Column:
+    """Hashes of the first m words (even places) and of the last m words (odd places)."""
     return F.flatten(
         F.transform(
-            also,
+            _classes(size),
             lambda k: F.array(
                 F.xxhash64(F.lit("first"), F.slice("words", F.lit(1), k)),
                 F.xxhash64(F.lit("last"), F.slice("words", size - k + 1, k)),
@@ -72,22 +71,29 @@ def _word(i: Column) -> Column:
     return F.get("words", i - 1)
 
 
+def _total(size: Column) -> Column:
+    """Key of a word sequence: the sum over its neighbouring words."""
+    return F.aggregate(F.sequence(F.lit(1), size + 1), F.lit(0).cast("bigint"), lambda s, i: s + _pair(_word(i - 1), _word(i)))
+
+
 def _variants(size: Column) -> Column:
-    """Keys of a line with each word left out, and of the line itself as one that lacks a word there.
+    """Keys of a line with one word left out, and of the line itself as one that lacks a word, for each place.
 
-    A sequence's key is the sum over its neighbouring words, so leaving out one word is a small correction.
+    Leaving out a word is a small correction to the line's `total`. Places
+    within an end that the line shares need no variants.
     """
-    total = F.aggregate(F.sequence(F.lit(1), size + 1), F.lit(0).cast("bigint"), lambda s, i: s + _pair(_word(i - 1), _word(i)))
-    places = F.sequence(F.lit(1), size + 1)
+    end = F.element_at(_classes(size), -1)
+    first = F.when(F.col("same_last"), F.lit(1)).otherwise(end + 1)
+    last = size + 1 - F.when(F.col("same_first"), F.lit(0)).otherwise(end)
 
     def keys(i: Column) -> Column:
         shorter = F.col("total") - _pair(_word(i - 1), _word(i)) - _pair(_word(i), _word(i + 1)) + _pair(_word(i - 1), _word(i + 1))
         return F.array(
-            F.struct(i.alias("place"), F.col("total").alias("key")),
-            F.struct(i.alias("place"), F.when(i <= size, shorter).alias("key")),
+            F.struct(i.alias("place"), F.xxhash64(i, "total").alias("key")),
+            F.struct(i.alias("place"), F.when(i <= size, F.xxhash64(i, shorter)).alias("key")),
         )
 
-    return total, F.flatten(F.transform(places, keys))
+    return F.flatten(F.transform(F.sequence(first, last), keys))
 
 
 def _one_word_apart() -> Column:
@@ -116,49 +122,47 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """
     docs = docs.filter("doc_id is not null").select("doc_id", "text")
     size = F.size("words")
-    near = size >= LEAST_WORDS_CHANGED
     at = F.struct("doc_id", "line_no")
-    lines = _written(
-        _lines(docs).select("doc_id", "line_no", F.xxhash64("words").alias("line"), F.when(near, _ends(size)).alias("ends")),
-        "lines",
-    )
-    first = _written(
-        lines.groupBy("line").agg(F.min(at).alias("first"), F.min_by("ends", at).alias("ends"), F.count("*").alias("times")),
-        "distinct-lines",
-    )
+    ends = F.when(size >= LEAST_WORDS_CHANGED, _ends(size))
+    lines = _written(_lines(docs).select("doc_id", "line_no", F.xxhash64("words").alias("line"), ends.alias("ends")), "lines")
+    first = _written(lines.groupBy("line").agg(F.min(at).alias("first"), F.count("*").alias("times")), "distinct-lines")
 
-    ends = first.select("line", F.explode("ends").alias("end"))
+    ends = lines.select("line", F.posexplode("ends").alias("side", "end"))
     shared = ends.groupBy("end").agg(F.min("line").alias("a"), F.max("line").alias("b")).filter("a != b").select("end")
-    asked = ends.join(shared, "end", "left_semi").select("line").distinct().join(first.select("line", "first"), "line")
-    places = asked.groupBy("first.doc_id").agg(F.collect_list("first.line_no").alias("wanted"))
+    asked = (
+        ends.join(shared, "end", "left_semi")
+        .groupBy("line")
+        .agg(F.max(F.col("side") % 2 == 0).alias("same_first"), F.max(F.col("side") % 2 == 1).alias("same_last"))
+        .join(first.select("line", "first.*"), "line")
+    )
+    places = asked.select("doc_id").distinct()
     asked = _written(
-        _lines(docs.join(places, "doc_id", "left_semi")).join(
-            asked.select("line", F.col("first.doc_id").alias("doc_id"), F.col("first.line_no").alias("line_no")), ["doc_id", "line_no"]
-        ).filter(F.xxhash64("words") == F.col("line")).dropDuplicates(["line"]),
+        _lines(docs.join(places, "doc_id", "left_semi"))
+        .join(asked, ["doc_id", "line_no"])
+        .filter(F.xxhash64("words") == F.col("line"))
+        .dropDuplicates(["doc_id", "line_no"]),
         "compared-lines",
     )
 
-    total, variants = _variants(size)
     emitted = (
-        asked.withColumn("total", total)
-        .select("line", at.alias("at"), F.explode(variants).alias("variant"))
-        .select("line", "at", "variant.*")
+        asked.withColumn("total", _total(size))
+        .select("doc_id", "line_no", F.explode(_variants(size)).alias("variant"))
+        .select("doc_id", "line_no", "variant.*")
         .filter("key is not null")
     )
-    earliest = emitted.groupBy("place", "key").agg(F.min(F.struct("at", "line")).alias("kept"), F.max("at").alias("latest")).filter("kept.at < latest")
-    met = emitted.join(earliest, ["place", "key"]).filter("kept.line != line").select("line", "place", F.col("kept.line").alias("kept_line")).distinct()
+    earliest = emitted.groupBy("key").agg(F.min(at).alias("kept"), F.max(at).alias("latest")).filter("kept < latest").select("key", "kept")
+    met = emitted.join(earliest, "key").filter(at != F.col("kept")).select("doc_id", "line_no", "place", "kept").distinct()
     changed = (
-        met.join(asked.select("line", "words"), "line")
-        .join(asked.select(F.col("line").alias("kept_line"), F.col("words").alias("kept_words"), at.alias("kept")), "kept_line")
+        met.join(asked.select("doc_id", "line_no", "line", "words"), ["doc_id", "line_no"])
+        .join(asked.select(at.alias("kept"), F.col("words").alias("kept_words")), "kept")
         .filter(_one_word_apart())
         .groupBy("line")
         .agg(F.min("kept").alias("kept"))
     )
 
-    kept = first.select("line", "first", "times").join(changed, "line", "left").filter("times > 1 or kept is not null")
+    kept = first.join(changed, "line", "left").filter("times > 1 or kept is not null")
     return (
         lines.select("doc_id", "line_no", "line")
-        .distinct()
         .join(kept, "line")
         .filter(F.col("kept").isNotNull() | (at != F.col("first")))
         .select(
@@ -168,6 +172,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
             F.coalesce("kept.line_no", "first.line_no").alias("kept_line_no"),
             F.when(F.col("kept").isNull(), 0).otherwise(1).alias("changed_words"),
         )
+        .dropDuplicates(["doc_id", "line_no"])
     )
 
 
