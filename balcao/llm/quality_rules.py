@@ -237,6 +237,11 @@ def fit_rules(measured: DataFrame, stats: str, labels: DataFrame, most_rows: int
         measured.filter(~base_failed(stats))
         .join(marked, F.col("doc_id") == F.col("__id"))
         .select("__quality", *(_ratio(stats, r).alias(r) for r in RATIOS), F.xxhash64("__id").alias("__order"), "__id")
+    )
+    # The hash is even, so this leaves about twice the rows wanted and few for each task to send.
+    share = min(1.0, 2 * most_rows / max(1, marked.count()))
+    rows = (
+        rows.filter(F.pmod("__order", F.lit(1_000_000)) < int(1_000_000 * share))
         .orderBy("__order", "__id")
         .limit(most_rows)
         .toPandas()
