@@ -93,13 +93,20 @@ def _anchored(docs: DataFrame, length: int) -> DataFrame:
     def make(batch: pa.RecordBatch):
         for part in slices(batch.column(1)):
             _, _, places, hashes = anchors(part, length)
-            counts = np.bincount(part.owner(places), minlength=part.size)
+            owner, around = part.owner(places), mix(surroundings(part, places, length) + hashes)
+            # Two of a kind show that it is repeated; a text of one word over and over has thousands.
+            order = np.lexsort((around, owner))
+            hashes, owner, around = hashes[order], owner[order], around[order]
+            third = np.zeros(len(order), dtype=bool)
+            third[2:] = (around[2:] == around[:-2]) & (owner[2:] == owner[:-2])
+            hashes, around = hashes[~third], around[~third]
+            counts = np.bincount(owner[~third], minlength=part.size)
             yield {
                 "doc_id": batch.column(0).slice(part.first, part.size),
                 "n_bytes": pa.array(np.diff(part.offsets)),
                 "digest": [hashlib.md5(text).digest() for text in part],
                 "anchors": ragged(hashes.view(np.int64), counts),
-                "around": ragged(mix(surroundings(part, places, length) + hashes).view(np.int64), counts),
+                "around": ragged(around.view(np.int64), counts),
             }
 
     schema = "doc_id bigint, n_bytes bigint, digest binary, anchors array<bigint>, around array<bigint>"
