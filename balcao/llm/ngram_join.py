@@ -99,7 +99,7 @@ def part_hashes(grams: np.ndarray, sizes: np.ndarray, rule: Similarity) -> tuple
     for step in (0, 1):
         kind = np.searchsorted(bounds, np.maximum(sizes, 1), side="right") - 1 + step
         differ = 2 * (bounds[kind + 1] - 1) * rule.size_weight // rule.difference_weight
-        spare = 1 + differ // 16
+        spare = 1 + differ // 8
         parts = np.where((sizes > 0) & (differ > 0), differ + 1 + spare, 0)
         begins = np.cumsum(parts) - parts
         used = parts[owner] > 0
