@@ -9,16 +9,10 @@ instead of appending twice.
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from balcao.functions import VALUE_TYPE, in_year, order_value
 from balcao.operators.orders import customer_totals, rank_order
@@ -212,99 +206,37 @@ def declined_legitimate_stream(
 MONTHLY_SCHEMA = T.StructType(
     [
         T.StructField("uf", T.StringType()),
-        T.StructField("mes", T.StringType()),
-        T.StructField("parte", T.IntegerType()),
-        T.StructField("pedidos", T.LongType()),
-        T.StructField("centavos", T.LongType()),
-        T.StructField("com_valor", T.LongType()),
-    ]
-)
-_MONTH_STATE = T.StructType(
-    [
+        T.StructField("inicio", T.TimestampType()),
         T.StructField("pedidos", T.LongType()),
-        T.StructField("centavos", T.LongType()),
-        T.StructField("com_valor", T.LongType()),
+        T.StructField("valor_total", T.DecimalType(38, 2)),
     ]
 )
 
 
-def _close_months(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    uf, month, part = key
-    if state.hasTimedOut:
-        pedidos, centavos, com_valor = state.get
-        state.remove()
-        yield pd.DataFrame(
-            {
-                "uf": [uf],
-                "mes": [month],
-                "parte": [part],
-                "pedidos": [pedidos],
-                "centavos": [centavos],
-                "com_valor": [com_valor],
-            }
-        )
-        return
-    pedidos, centavos, com_valor = state.get if state.exists else (0, 0, 0)
-    month_end = None
-    for pdf in batches:
-        month_end = int(pdf["fim_mes_ms"].iloc[0])
-        if month_end <= state.getCurrentWatermarkMs():
-            # The month is already closed: these orders arrived too late.
-            continue
-        pedidos += len(pdf)
-        values = pdf["centavos"].dropna()
-        centavos += int(values.sum())
-        com_valor += int(values.count())
-    if month_end is not None and month_end > state.getCurrentWatermarkMs():
-        state.update((pedidos, centavos, com_valor))
-        state.setTimeoutTimestamp(month_end)
-    return
-    yield
-
-
-# Each (state, month) keeps its running sums in this many parts, chosen by a
-# hash of the order id, so a state holding a large share of the orders is
-# handled by several tasks.
-MONTH_PARTS = 16
-
-
 def monthly_order_totals(
     spark: SparkSession, source: str, output: str, checkpoint: str, lateness: str = "15 days",
-    once: bool = True, max_files_per_trigger: int | None = None, parts: int = MONTH_PARTS,
+    once: bool = True, max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Order count and value per (state, month) over the order stream.
 
-    The watermark trails the latest order time by ``lateness``. A month is
-    closed once the watermark passes the month's end: each of its parts is
-    appended to ``output`` then (see :func:`closed_monthly_totals`); orders
-    older than the watermark are dropped as too late. Per (state, month, part)
-    the state is three numbers (count, value in cents, valued rows), updated
-    with vectorised pandas sums per batch.
+    Event time is the start of the order's month, and the watermark trails the
+    latest month by the longest month plus ``lateness``. An open month thus
+    takes orders in any order; it closes, and is appended to ``output``, once
+    orders arrive of a month that lies so far ahead. Orders of closed months
+    are dropped.
     """
     orders = stream_parquet(spark, source, ORDER_SCHEMA, max_files_per_trigger)
     # Event time must be a TIMESTAMP; the zone-free order time is read in the
-    # session zone, and the month end is computed the same way.
-    event = F.col("data_criacao").cast("timestamp")
-    month_end = F.add_months(F.trunc(F.col("data_criacao").cast("date"), "month"), 1).cast("timestamp")
-    prepared = (
+    # session zone.
+    start = F.trunc(F.col("data_criacao").cast("date"), "month").cast("timestamp")
+    totals = (
         orders.where(F.col("data_criacao").isNotNull())
-        .select(
-            "uf",
-            F.date_format("data_criacao", "yyyy-MM").alias("mes"),
-            F.pmod(F.xxhash64("id_pedido"), F.lit(parts)).cast("int").alias("parte"),
-            event.alias("evento"),
-            F.unix_millis(month_end).alias("fim_mes_ms"),
-            (order_value() * 100).cast("long").alias("centavos"),
-        )
-        .withWatermark("evento", lateness)
-    )
-    # Ship the state function with its code, so Python workers need not have
-    # this package installed.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    closed = prepared.groupBy("uf", "mes", "parte").applyInPandasWithState(
-        _close_months, MONTHLY_SCHEMA, _MONTH_STATE, "append", GroupStateTimeout.EventTimeTimeout
+        .select("uf", start.alias("inicio"), order_value().alias("_v"))
+        .withWatermark("inicio", f"31 days {lateness}")
+        .groupBy("uf", "inicio")
+        .agg(F.count(F.lit(1)).alias("pedidos"), F.sum("_v").cast(VALUE_TYPE).alias("valor_total"))
     )
-    writer = closed.writeStream.format("parquet").outputMode("append").option("path", output)
+    writer = totals.writeStream.format("parquet").outputMode("append").option("path", output)
     q = _start(writer, checkpoint, once).start()
     return _run(q) if once else q
 
@@ -312,16 +244,6 @@ def monthly_order_totals(
 def closed_monthly_totals(spark: SparkSession, output: str) -> DataFrame:
     """The closed months written by :func:`monthly_order_totals`: one row per
     (state, month) with ``pedidos`` and ``valor_total`` (null when no order of
-    the month had a known value), summing the parts."""
-    parts = spark.read.schema(MONTHLY_SCHEMA).parquet(output)
-    summed = parts.groupBy("uf", "mes").agg(
-        F.sum("pedidos").alias("pedidos"), F.sum("centavos").alias("centavos"), F.sum("com_valor").alias("com_valor")
-    )
-    return summed.select(
-        "uf",
-        "mes",
-        "pedidos",
-        F.when(F.col("com_valor") > 0, (F.col("centavos").cast(VALUE_TYPE) / 100).cast(VALUE_TYPE)).alias(
-            "valor_total"
-        ),
-    )
+    the month had a known value)."""
+    closed = spark.read.schema(MONTHLY_SCHEMA).parquet(output)
+    return closed.select("uf", F.date_format("inicio", "yyyy-MM").alias("mes"), "pedidos", "valor_total")

@@ -84,7 +84,7 @@ def test_running_totals_and_top_survive_restart(spark, scratch):
     assert [(r.id_cliente, r.valor_total) for r in ranked] == [(3, Decimal("100.00")), (2, Decimal("20.00"))]
 
 
-def test_monthly_totals_close_months_and_drop_late_orders(spark, scratch):
+def test_monthly_totals_keep_open_months_and_drop_orders_of_closed_ones(spark, scratch):
     import datetime as dt
 
     landing, out, ckpt = (f"{scratch}/{x}" for x in ("landing", "out", "ck"))
@@ -92,20 +92,17 @@ def test_monthly_totals_close_months_and_drop_late_orders(spark, scratch):
     def o(i, month, day, price="10.00", uf="SP"):
         return (i, "TV", Decimal(price), 1, dt.datetime(2025, month, day), uf, 1)
 
-    land(spark, [o("a", 1, 10), o("b", 1, 20), o("c", 2, 3, uf="RJ")], landing, "a", ORDER_SCHEMA)
-    jobs.monthly_order_totals(spark, landing, out, ckpt, lateness="5 days")
-    # Far past January's end plus the allowance: January closes; a January
-    # order arriving now is late and dropped.
-    land(spark, [o("d", 3, 20), o("late", 1, 25, price="999.00")], landing, "b", ORDER_SCHEMA)
-    jobs.monthly_order_totals(spark, landing, out, ckpt, lateness="5 days")
-    land(spark, [o("e", 4, 20)], landing, "c", ORDER_SCHEMA)
-    jobs.monthly_order_totals(spark, landing, out, ckpt, lateness="5 days")
+    def run(name, *rows):
+        land(spark, list(rows), landing, name, ORDER_SCHEMA)
+        jobs.monthly_order_totals(spark, landing, out, ckpt, lateness="5 days")
+
+    run("a", o("a", 3, 25), o("b", 3, 20), o("c", 3, 3, uf="RJ"))
+    run("b", o("early", 3, 5))  # March is open: an earlier order than those before still counts
+    assert jobs.closed_monthly_totals(spark, out).count() == 0
+    run("c", o("d", 5, 20))
+    run("d", o("late", 3, 25, price="999.00"))  # March has closed
     got = sorted(tuple(r) for r in jobs.closed_monthly_totals(spark, out).collect())
-    assert got == [
-        ("RJ", "2025-02", 1, Decimal("10.00")),
-        ("SP", "2025-01", 2, Decimal("20.00")),
-        ("SP", "2025-03", 1, Decimal("10.00")),
-    ]
+    assert got == [("RJ", "2025-03", 1, Decimal("10.00")), ("SP", "2025-03", 3, Decimal("30.00"))]
 
 
 def test_payment_ingest_and_report_stream_restart(spark, scratch):
@@ -149,8 +146,8 @@ def test_payment_ingest_and_report_stream_restart(spark, scratch):
 
 def test_monthly_stream_equals_batch_totals_of_closed_months(spark, tables):
     """One batch over a whole order table: nothing arrives late, so each closed
-    month equals a direct monthly total, and exactly the months ending before
-    the watermark (latest order time minus the allowance) are closed."""
+    month equals a direct monthly total, and exactly the months that start before
+    the watermark (latest month minus 31 days and the allowance) are closed."""
     import datetime as dt
 
     from balcao.streaming import table_streams
@@ -159,12 +156,11 @@ def test_monthly_stream_equals_batch_totals_of_closed_months(spark, tables):
     got = {(r.uf, r.mes): (r.pedidos, r.valor_total) for r in table_streams.stream_monthly_order_totals(spark, folder).collect()}
     rows = spark.read.parquet(f"{folder}/pedidos.parquet").where("data_criacao is not null").collect()
     latest = max(r.data_criacao for r in rows)
-    watermark = latest - dt.timedelta(days=15)
+    watermark = latest.replace(day=1, hour=0, minute=0, second=0, microsecond=0) - dt.timedelta(days=31 + 15)
     want = {}
     for r in rows:
         start = r.data_criacao.replace(day=1, hour=0, minute=0, second=0, microsecond=0)
-        end = (start + dt.timedelta(days=32)).replace(day=1)
-        if end > watermark:
+        if start > watermark:
             continue
         key = (r.uf, start.strftime("%Y-%m"))
         n, v = want.get(key, (0, None))
@@ -218,20 +214,6 @@ def test_land_lines_then_jobs_read_the_table(spark, scratch):
     assert spark.read.parquet(table).count() == 7
 
 
-def test_monthly_state_of_a_hot_group_is_split(spark, scratch):
-    import datetime as dt
-
-    landing, out, ckpt = (f"{scratch}/{x}" for x in ("landing", "out", "ck"))
-    # Made-up orders: one state and month hold almost everything.
-    rows = [(f"o{i}", "TV", Decimal("1.00"), 1, dt.datetime(2025, 1, 1 + i % 28), "SP", 1) for i in range(400)]
-    rows += [("late-guard", "TV", Decimal("1.00"), 1, dt.datetime(2025, 3, 20), "RJ", 1)]
-    land(spark, rows, landing, "a", ORDER_SCHEMA)
-    jobs.monthly_order_totals(spark, landing, out, ckpt, lateness="5 days")
-    parts = spark.read.schema(jobs.MONTHLY_SCHEMA).parquet(out).where("uf = 'SP'").collect()
-    assert len(parts) > 8 and sum(r.pedidos for r in parts) == 400
-    assert [tuple(r) for r in jobs.closed_monthly_totals(spark, out).collect()] == [("SP", "2025-01", 400, Decimal("400.00"))]
-
-
 def test_replayed_batches_replace_their_folder_and_partial_ones_are_ignored(spark, scratch):
     import os
 
