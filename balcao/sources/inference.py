@@ -18,31 +18,49 @@ def _text_dataset(spark: SparkSession, lines: DataFrame):
     return getattr(lines.select(F.col("texto").alias("value"))._jdf, "as")(encoder)
 
 
-def header_names(lines: DataFrame, sep: str) -> list[str]:
-    """Column names from line 1 of the first file (byte-order mark and CR
-    removed). A top-1 query: only one line reaches the driver."""
-    first = lines.where(F.col("linha") == 1).orderBy("arquivo").select("texto").limit(1).collect()
-    if not first:
-        return []
-    text = first[0]["texto"].lstrip("\ufeff").rstrip("\r")
-    return [name.strip() for name in text.split(sep)]
+def _file_headers(lines: DataFrame) -> DataFrame:
+    """``arquivo`` and its header line, without byte-order mark and CR."""
+    header = F.regexp_replace(drop_trailing_cr("texto"), "^\uFEFF", "")
+    return lines.where(F.col("linha") == 1).select("arquivo", header.alias("_cabecalho"))
 
 
 def infer_csv(spark: SparkSession, lines: DataFrame, sep: str = ",", header: bool = True) -> DataFrame:
-    """CSV lines read with names from the header (line 1 of the first file)
-    and types inferred from the data lines of every file."""
+    """CSV lines read with types inferred from the data lines of every file.
+
+    With ``header``, line 1 of each file names that file's fields, so files
+    with another column order are read properly: every column holds the values
+    of its own name. Columns come in the order of the first file, then names
+    that only later files have. A short line leaves its last fields null; fields
+    beyond the header are dropped.
+    """
     data = lines.where(drop_trailing_cr("texto") != F.lit(""))
+    text = drop_trailing_cr("texto")
     names: list[str] = []
     if header:
-        names = header_names(lines, sep)
+        headers = _file_headers(lines)
+        # One row per distinct header, however many files there are.
+        kinds = headers.groupBy("_cabecalho").agg(F.min("arquivo").alias("_a")).orderBy("_a").collect()
+        fields = {k["_cabecalho"]: [n.strip().strip('"') for n in k["_cabecalho"].split(sep)] for k in kinds}
+        names = list(dict.fromkeys(n for own in fields.values() for n in own))
         data = data.where(F.col("linha") > 1)
-    data = data.select(drop_trailing_cr("texto").alias("texto"))
+        if len(fields) > 1:
+            data = data.join(headers, "arquivo")
+        options = {"sep": sep, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+        bound = None
+        for line, own in fields.items():
+            parsed = F.from_csv(text, ", ".join(f"_{i} string" for i in range(len(own))), options)
+            row = F.struct(*((parsed[f"_{own.index(n)}"] if n in own else F.lit(None).cast("string")).alias(n) for n in names))
+            same = F.to_csv(row, options)
+            if len(fields) == 1:
+                text = same
+            else:
+                fits = F.col("_cabecalho") == F.lit(line)
+                bound = F.when(fits, same) if bound is None else bound.when(fits, same)
+        text = text if bound is None else bound
+    data = data.select(text.alias("texto"))
     reader = spark._jsparkSession.read().option("sep", sep).option("header", "false")
-    reader = reader.option("inferSchema", "true")
-    df = DataFrame(reader.csv(_text_dataset(spark, data)), spark)
-    if names and len(names) == len(df.columns):
-        df = df.toDF(*names)
-    return df
+    df = DataFrame(reader.option("inferSchema", "true").csv(_text_dataset(spark, data)), spark)
+    return df.toDF(*names) if len(names) == len(df.columns) else df
 
 
 def infer_json(spark: SparkSession, lines: DataFrame) -> DataFrame:

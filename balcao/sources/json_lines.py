@@ -60,26 +60,29 @@ def json_string_array(value: Column) -> Column:
 
 
 def is_broken(text: str = "texto") -> Column:
-    """True for a non-blank line that is not one complete JSON object."""
-    return F.json_object_keys(F.col(text)).isNull()
+    """True for a non-blank line that is not one complete JSON object.
 
-
-_CORRUPT = "_linha_corrompida"
+    Wrapped in an array with a second element, an object followed by anything
+    else gives another length or no array at all. The JSON functions accept
+    single quotes, so quotes outside of double-quoted text are looked for.
+    """
+    t = F.col(text)
+    alone = F.json_array_length(F.concat(F.lit("["), t, F.lit(",0]"))).eqNullSafe(2) & t.rlike(r"^\s*\{")
+    outside = F.regexp_replace(t, r'"(?:[^"\\]++|\\.)*+"', "")
+    return ~alone | (t.contains("'") & outside.contains("'"))
 
 
 def _parse(lines: DataFrame, wire: T.StructType, fields: dict[str, Column]) -> DataFrame:
-    # Parse once, recording lines the parser could not read fully; only those
-    # few are checked again to tell a broken line from a wrong field type.
-    wire = T.StructType(wire.fields + [T.StructField(_CORRUPT, T.StringType())])
-    j = F.from_json(F.col("texto"), wire, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
+    # The same rule as in broken_lines decides what is broken, so that no line
+    # lands both in a table and in quarantine.
+    j = F.from_json(F.col("texto"), wire, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false"})
     blank = is_blank("texto")
     # One-row generators: each line is parsed once, and filters on the results
     # cannot be pushed below the parse and repeat it.
     parsed = lines.select(
         "arquivo", "linha", "texto", once(blank.alias("vazia"), F.when(~blank, j).alias("_j"))
     )
-    suspect = F.col("_j")[_CORRUPT].isNotNull()
-    broken = ~F.col("vazia") & F.coalesce(suspect & is_broken("texto"), F.lit(False))
+    broken = ~F.col("vazia") & F.coalesce(is_broken("texto"), F.lit(False))
     checked = parsed.select(
         "arquivo",
         "linha",

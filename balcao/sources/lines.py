@@ -111,10 +111,10 @@ def land_lines(spark: SparkSession, paths: str | list[str], table: str) -> str:
 
 
 def guard_readable(df: DataFrame) -> DataFrame:
-    """Force one row through ``df`` to turn an undecodable file into
-    :class:`CorruptInputError` at read time instead of at a later action."""
+    """Read all of ``df`` once, to turn an undecodable file anywhere in the input
+    into :class:`CorruptInputError` before a job starts on it."""
     try:
-        df.take(1)
+        df.write.format("noop").mode("overwrite").save()
     except Exception as err:  # Spark wraps codec errors in several types
         text = str(err)
         if "PATH_NOT_FOUND" in text or "FileNotFoundException" in text:

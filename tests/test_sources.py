@@ -357,3 +357,35 @@ def test_json_text_fields_take_only_json_strings(spark):
     pays = [("p/x.json", 1, '{"id_pedido": 7, "forma_pagamento": "PIX", "data_processamento": "2025-01-01T10:00:00.000001"}')]
     p = json_lines.scan_payments(spark.createDataFrame(pays, LINES_SCHEMA)).collect()[0]
     assert (p.id_pedido, p.forma_pagamento, p.data_processamento.microsecond) == (None, "PIX", 1)
+
+
+def test_inferred_csv_binds_each_file_by_its_own_header(spark):
+    from balcao.sources.inference import infer_csv
+
+    rows = [("a", 1, "\ufeffID;NOME;VALOR\r"), ("a", 2, "1"), ("a", 3, "2;x;3.5\r"), ("b", 1, "VALOR;ID;UF"), ("b", 2, "4.5;3;SP"), ("b", 3, "5.5;4;SP;extra")]
+    df = infer_csv(spark, spark.createDataFrame(rows, "arquivo string, linha long, texto string"), sep=";")
+    assert df.dtypes == [("ID", "int"), ("NOME", "string"), ("VALOR", "double"), ("UF", "string")]
+    assert sorted(tuple(r) for r in df.collect()) == [(1, None, None, None), (2, "x", 3.5, None), (3, None, 4.5, "SP"), (4, None, 5.5, "SP")]
+
+
+def test_only_one_complete_object_is_a_json_line(spark):
+    from balcao.sources import json_lines
+
+    broken = ['{"id": 1} lixo', '{"id": 2}{"id": 3}', "{'id': 4}", '{"id": 5}]', '{"id": 6}}', '{"id": 7},{"id": 8}', '{"id": NaN}', '{"id": 9', "[1]", "7"]
+    whole = ['{"id": 1}', ' {"id": 2, "nome": "D\'Ávila \\" \'x\'"} ', '{"id": 3, "id": 3}', "{}"]
+    lines = spark.createDataFrame([("a", i, t) for i, t in enumerate(broken + whole)], "arquivo string, linha long, texto string")
+    assert sorted(r.linha for r in json_lines.broken_lines(lines).collect()) == list(range(len(broken)))
+    assert sorted(r.linha for r in json_lines.customer_rows(lines).collect()) == list(range(len(broken), len(broken) + len(whole)))
+
+
+def test_one_corrupt_part_among_good_ones_is_reported(spark, scratch):
+    import pytest
+
+    from balcao.sources import lines
+    from balcao.sources.errors import CorruptInputError
+
+    spark.range(2000).repartition(4).write.parquet(f"{scratch}/t")
+    with open(f"{scratch}/t/part-99999-bad.parquet", "wb") as file:
+        file.write(b"PAR1 not a table PAR1")
+    with pytest.raises(CorruptInputError):
+        lines.guard_readable(spark.read.schema("id long").parquet(f"{scratch}/t"))
