@@ -58,20 +58,16 @@ def enrich_customers(
     customers: DataFrame,
     left_key: str = "id_cliente",
     right_key: str = "id",
-    small_totals: bool = False,
 ) -> DataFrame:
     """Attach ``nome`` and ``email`` to each total by an inner join on
     differently named keys; a null or unknown id gives no row and a customer id
     stored several times gives one row per stored row.
 
-    ``small_totals`` marks a side whose size is bounded by construction (a
-    top-k result); only then is it broadcast, so the customer table is
-    streamed without a shuffle. Otherwise Spark and adaptive execution choose
-    the strategy from runtime sizes.
+    Spark knows how few rows a top-k result has and broadcasts it; for larger
+    sides it chooses from runtime sizes.
     """
-    left = F.broadcast(totals) if small_totals else totals
     right = customers.select(F.col(right_key).alias("_id"), "nome", "email")
-    joined = left.join(right, F.col(left_key) == F.col("_id"), "inner")
+    joined = totals.join(right, F.col(left_key) == F.col("_id"), "inner")
     return joined.select(left_key, "nome", "email", VALUE)
 
 
@@ -159,15 +155,6 @@ def monthly_sales_by_state(orders: DataFrame) -> DataFrame:
     )
 
 
-def top_k_by_sum(df: DataFrame, key: str, value: str, k: int = 10) -> DataFrame:
-    """The ``k`` groups of ``key`` with the largest sum of an existing
-    ``value`` column, ranked (sum descending, key ascending, nulls last), with
-    the sum under the same name. Partial aggregation and a top-k, as in
-    :func:`top_k_customers`."""
-    totals = df.groupBy(key).agg(F.sum(value).alias(value))
-    return totals.orderBy(*rank_order(value, key)).limit(k)
-
-
 def order_corrections(orders: DataFrame) -> DataFrame:
     """Order ids stored in more than one distinct version (a correction
     changed a field): ``id_pedido``, ``versoes`` distinct rows of the id and
@@ -191,27 +178,20 @@ def cohort_order_value(orders: DataFrame, key: str = "id_cliente") -> DataFrame:
     order's month), ``clientes`` distinct customers, ``pedidos`` rows and
     ``valor_total``. Orders without a customer id or a time are left out.
 
-    The first month is one aggregate per customer, joined back on the id (the
-    per-customer side is one row per customer, and adaptive execution splits a
-    customer that holds a large share of the orders). Distinct customers are
-    counted by aggregating per (cohort, offset, customer) first, so no group is
-    gathered whole.
+    Orders are summed per customer and month first, with a map-side step, so a
+    customer that holds a large share of the orders has few rows in the join.
     """
-    known = orders.where(F.col(key).isNotNull() & F.col("data_criacao").isNotNull()).select(
-        key,
-        F.trunc(F.col("data_criacao").cast("date"), "month").alias("_mes"),
-        order_value("valor_unitario", "quantidade").alias("_v"),
+    known = orders.where(F.col(key).isNotNull() & F.col("data_criacao").isNotNull())
+    per_month = known.groupBy(key, F.trunc(F.col("data_criacao").cast("date"), "month").alias("_mes")).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(order_value("valor_unitario", "quantidade")).alias("_v")
     )
-    first = known.groupBy(key).agg(F.min("_mes").alias("_coorte"))
-    tagged = known.join(first, key).select(
-        key,
+    first = per_month.groupBy(key).agg(F.min("_mes").alias("_coorte"))
+    per_customer = per_month.join(first, key).select(
         F.date_format("_coorte", "yyyy-MM").alias("coorte"),
         F.months_between("_mes", "_coorte").cast("int").alias("meses"),
+        "_n",
         "_v",
     )
-    per_customer = tagged.groupBy("coorte", "meses", key).agg(
-        F.count(F.lit(1)).alias("_n"), F.sum("_v").alias("_v")
-    )
     return per_customer.groupBy("coorte", "meses").agg(
         F.count(F.lit(1)).alias("clientes"),
         F.sum("_n").alias("pedidos"),

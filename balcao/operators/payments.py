@@ -76,12 +76,13 @@ def approval_after_decline(payments: DataFrame) -> DataFrame:
     ).select("id_pedido", F.col("data_processamento").alias("_ok"))
     later = declined.join(approved, "id_pedido").where(F.col("_ok") > F.col("primeira_recusa"))
     first = later.groupBy("id_pedido", "primeira_recusa").agg(F.min("_ok").alias("aprovacao"))
-    seconds = F.unix_micros(F.col("aprovacao").cast("timestamp")) - F.unix_micros(
-        F.col("primeira_recusa").cast("timestamp")
-    )
-    return first.select(
-        "id_pedido", "primeira_recusa", "aprovacao", (seconds / F.lit(1000000.0)).alias("espera_segundos")
+    # The difference of zone-free times; no session time zone comes into it.
+    wait = F.col("aprovacao") - F.col("primeira_recusa")
+    seconds = sum(
+        F.extract(F.lit(unit), wait).cast("double") * size
+        for unit, size in (("DAY", 86400), ("HOUR", 3600), ("MINUTE", 60), ("SECOND", 1))
     )
+    return first.select("id_pedido", "primeira_recusa", "aprovacao", seconds.alias("espera_segundos"))
 
 
 def payment_method_mix(payments: DataFrame) -> DataFrame:

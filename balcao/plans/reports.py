@@ -10,21 +10,14 @@ from balcao.operators.orders import enrich_customers, filter_year, top_k_custome
 from balcao.operators.payments import filter_declined, filter_legitimate
 
 
-# Largest ranked side that is broadcast into the customer join (rows of an id
-# and a total, so a few megabytes at most).
-BROADCAST_MAX_ROWS = 100_000
-
-
 def top_customers_report(orders: DataFrame, customers: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` customers whose orders add up to the most, with name and email.
 
     The ranking happens before the join: a top spender with a null or unknown
     id takes a slot and then yields no row, and a customer stored twice yields
-    two rows. The ranked side has at most ``k`` rows, so for ``k`` up to
-    :data:`BROADCAST_MAX_ROWS` it is broadcast and the customer table is read
-    without a shuffle; a larger ``k`` leaves the join strategy to Spark.
+    two rows.
     """
-    return enrich_customers(top_k_customers(orders, k), customers, small_totals=k <= BROADCAST_MAX_ROWS)
+    return enrich_customers(top_k_customers(orders, k), customers)
 
 
 def top_customers_by_year(orders: DataFrame, customers: DataFrame, year: int, k: int = 10) -> DataFrame:

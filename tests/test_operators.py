@@ -3,6 +3,8 @@
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from balcao.operators import approx, checks, orders, payments, staff
 from balcao.plans import reports
 from balcao.sources.schemas import CUSTOMER_SCHEMA, ORDER_SCHEMA, PAYMENT_SCHEMA, STAFF_SCHEMA
@@ -24,16 +26,17 @@ def customers(spark, rows):
 T0 = dt.datetime(2025, 3, 1, 10, 0, 0)
 
 
-def test_order_value_vector(spark):
-    df = spark.createDataFrame(
-        [("A", D("10.00"), 2), ("B", D("5.50"), 3), ("C", D("100.00"), 1)],
-        "produto string, valor_unitario decimal(12,2), quantidade bigint",
-    )
-    out = orders.add_order_value(df)
-    assert out.columns == ["produto", "valor_unitario", "quantidade", "valor_total"]
-    assert dict(out.dtypes)["valor_total"] == "decimal(38,2)"
-    got = sorted((r.produto, r.valor_total) for r in out.collect())
-    assert got == [("A", D("20.00")), ("B", D("16.50")), ("C", D("100.00"))]
+def test_order_value_is_exact_for_decimal_and_float_prices(spark):
+    rows = [("cabo", 7.25, 4), ("mouse", 39.9, 3), ("tela", 1249.99, 2)]
+    want = {"cabo": D("29.00"), "mouse": D("119.70"), "tela": D("2499.98")}
+    for kind in ("decimal(12,2)", "float"):
+        df = spark.createDataFrame(rows, "produto string, preco double, quantidade bigint").select(
+            "produto", F.col("preco").cast(kind).alias("valor_unitario"), "quantidade"
+        )
+        out = orders.add_order_value(df)
+        assert out.columns == ["produto", "valor_unitario", "quantidade", "valor_total"]
+        assert dict(out.dtypes)["valor_total"] == "decimal(38,2)"
+        assert {r.produto: r.valor_total for r in out.collect()} == want
 
 
 def test_order_value_nulls_and_negative(spark):
@@ -42,14 +45,11 @@ def test_order_value_nulls_and_negative(spark):
     assert got == {"a": None, "b": None, "c": D("-2.50"), "d": D("0.00")}
 
 
-def test_top_ten_vector(spark):
-    # Customer 1 has 100 and 50, customers 2..11 have 100 x n, customer 12 has 50.
-    rows = [("o1a", D("100.00"), 1, T0, 1), ("o1b", D("50.00"), 1, T0, 1)]
-    rows += [(f"o{n}", D(100 * n), 1, T0, n) for n in range(2, 12)]
-    rows += [("o12", D("50.00"), 1, T0, 12)]
-    out = orders.top_k_customers(order_rows(spark, rows), 10).collect()
-    assert [r.id_cliente for r in out] == list(range(11, 1, -1))
-    assert [r.valor_total for r in out] == [D(100 * n) for n in range(11, 1, -1)]
+def test_top_k_ranks_sums_not_single_orders(spark):
+    rows = [(f"a{i}", D("30.25"), 1, T0, 70) for i in range(5)]
+    rows += [("b", D("151.00"), 1, T0, 71), ("c", D("75.50"), 2, T0, 72), ("d", D("152.10"), 1, T0, 73)]
+    out = orders.top_k_customers(order_rows(spark, rows), 3).collect()
+    assert [(r.id_cliente, r.valor_total) for r in out] == [(73, D("152.10")), (70, D("151.25")), (71, D("151.00"))]
 
 
 def test_top_k_sums_small_orders_breaks_ties_and_puts_nulls_last(spark):
@@ -123,12 +123,12 @@ def staff_rows(spark, rows):
     return spark.createDataFrame(rows, STAFF_SCHEMA)
 
 
-def test_bonus_vector_declared_and_numeric(spark):
-    s = staff_rows(spark, [(1, "A", "x", 5000.0, "0101"), (2, "B", "y", 12000.0, "0202"), (3, "C", "z", 40000.0, "101")])
+def test_bonus_by_exact_and_by_numeric_code(spark):
+    s = staff_rows(spark, [(11, "Rui", "x", 2600.0, "101"), (12, "Eva", "y", 3100.0, "00101"), (13, "Ana", "z", 1900.0, "1010")])
     exact = {r.id: r.valor_bonus for r in staff.add_bonus_exact(s, "101", 0.5).collect()}
     numeric = {r.id: r.valor_bonus for r in staff.add_bonus_numeric(s, 101, 0.5).collect()}
-    assert exact == {1: 0.0, 2: 0.0, 3: 20000.0}
-    assert numeric == {1: 2500.0, 2: 0.0, 3: 20000.0}
+    assert exact == {11: 1300.0, 12: 0.0, 13: 0.0}
+    assert numeric == {11: 1300.0, 12: 1550.0, 13: 0.0}
 
 
 def test_bonus_edge_codes(spark):
@@ -284,22 +284,17 @@ def test_sort_by_value_spreads_a_hot_value(spark):
     assert len(sizes) > 1 and max(sizes) < 3000
 
 
-def test_float_prices_and_precomputed_totals(spark):
-    # The order value accepts float prices, as older exports declare them.
-    df = spark.createDataFrame(
-        [("A", 10.0, 2), ("B", 5.5, 3), ("C", 100.0, 1), ("D", 19.99, 3)],
-        "produto string, valor_unitario float, quantidade bigint",
+def test_wait_for_approval_ignores_clock_changes(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    rows = [("a", False, "2025-03-09T01:00:00"), ("a", True, "2025-03-09T04:00:00.5")]
+    df = spark.createDataFrame(rows, "id_pedido string, status boolean, t string").select(
+        "id_pedido", "status", F.col("t").cast("timestamp_ntz").alias("data_processamento")
     )
-    got = {r.produto: r.valor_total for r in orders.add_order_value(df).collect()}
-    assert got == {"A": D("20.00"), "B": D("16.50"), "C": D("100.00"), "D": D("59.97")}
-    # Ranking precomputed totals: customer 1 has 100 and 50, customers 2..11
-    # have 100 x n, customer 12 has 50.
-    rows = [(1, 100.0), (1, 50.0)] + [(n, 100.0 * n) for n in range(2, 12)] + [(12, 50.0)]
-    totals = spark.createDataFrame(rows, "id_cliente bigint, valor_total float")
-    out = orders.top_k_by_sum(totals, "id_cliente", "valor_total", 10).collect()
-    assert out[0].id_cliente == 11 and out[-1].id_cliente == 2 and len(out) == 10
-    assert [r.valor_total for r in out] == [100.0 * n for n in range(11, 1, -1)]
-    assert orders.top_k_by_sum(totals, "id_cliente", "valor_total", 12).collect()[-2].valor_total == 150.0
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert payments.approval_after_decline(df).first().espera_segundos == 10800.5
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
 
 
 def test_order_corrections_treat_nulls_as_values(spark):

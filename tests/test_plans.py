@@ -61,14 +61,3 @@ def test_month_scan_filters_files_before_parsing(spark, tables):
 def test_approximate_top_customers_sums_doubles(spark, tables):
     plan = plan_text(tq.approx_top_customers(spark, tables["sf0.01"]))
     assert "TakeOrderedAndProject" in plan and "HashAggregate" in plan and "decimal(38" not in plan
-
-
-def test_a_large_k_is_not_forced_into_a_broadcast(spark, tables):
-    from balcao.plans import reports
-    from balcao.sources.tables import read_table as rt
-
-    orders = rt(spark, tables["sf0.001"], "pedidos")
-    customers = rt(spark, tables["sf0.001"], "clientes")
-    small = optimized_text(reports.top_customers_report(orders, customers, 10))
-    large = optimized_text(reports.top_customers_report(orders, customers, reports.BROADCAST_MAX_ROWS + 1))
-    assert "broadcast" in small.lower() and "strategy=broadcast" not in large.lower()
