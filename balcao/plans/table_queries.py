@@ -408,10 +408,15 @@ def scan_permissive(spark: SparkSession, folder: str) -> DataFrame:
     return orders_csv.scan_orders_permissive(_t(spark, folder, "pedidos_csv"))
 
 
+def scan_csv_by_header(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order file read by its own header names, whatever its column order."""
+    return orders_csv.scan_orders_by_header(_t(spark, folder, "pedidos_csv"))
+
+
 def scan_failfast(spark: SparkSession, folder: str) -> DataFrame:
     """Strict order read; raises on the first malformed line."""
     staging = new_folder(spark, "pedidos-validados")
-    return orders_csv.scan_orders_strict(_t(spark, folder, "pedidos_csv"), staging=staging)
+    return orders_csv.scan_orders_strict(_t(spark, folder, "pedidos_csv_limpos"), staging=staging)
 
 
 def scan_guarded(spark: SparkSession, folder: str) -> DataFrame:
@@ -527,7 +532,8 @@ SELECT coluna, tipo, linhas, nulos FROM (
 
 def job_top_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Strict top-customers job; fails on malformed order lines."""
-    out = jobs.run_top_customers(spark, _settings(folder, output=new_folder(spark, "top-clientes")), K)
+    paths = {"pedidos": table_path(folder, "pedidos_csv_limpos"), "output": new_folder(spark, "top-clientes")}
+    out = jobs.run_top_customers(spark, _settings(folder, **paths), K)
     return spark.read.parquet(out)
 
 

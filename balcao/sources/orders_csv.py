@@ -123,11 +123,31 @@ def scan_orders(lines: DataFrame, sep: str = ";", header: bool = True) -> DataFr
     return parse_order_lines(lines, sep, header).where("dados").select(*ORDER_COLUMNS)
 
 
+def scan_orders_by_header(lines: DataFrame, sep: str = ";") -> DataFrame:
+    """:func:`scan_orders` with fields bound by the header names of their own file.
+
+    Names are compared without case and outer spaces; of a repeated name the
+    first counts. A column that the header lacks is null, and other fields are
+    ignored. Each line is put into the declared order before it is parsed.
+    """
+    pattern = separator_pattern(sep)
+    header = F.lower(F.regexp_replace(drop_trailing_cr("texto"), "^\uFEFF", ""))
+    names = F.transform(F.split(header, pattern, -1), lambda name: F.trim(name))
+    headers = lines.where(F.col("linha") == 1).select("arquivo", names.alias("_nomes"))
+    text = drop_trailing_cr("texto")
+    fields = F.split(text, pattern, -1)
+    ordered = [
+        F.coalesce(F.get(fields, F.array_position("_nomes", F.lit(name)).cast("int") - 1), F.lit(""))
+        for name in ORDER_COLUMNS
+    ]
+    bound = F.when((F.col("linha") == 1) | (text == ""), text).otherwise(F.concat_ws(sep, *ordered))
+    return scan_orders(lines.join(headers, "arquivo", "left").select("arquivo", "linha", bound.alias("texto")), sep)
+
+
 def scan_orders_month(lines: DataFrame, month: str, sep: str = ";", header: bool = True) -> DataFrame:
     """:func:`scan_orders` restricted to the files of one month (``YYYY-MM``).
 
-    The month filter is applied to the file path before parsing so that it
-    reaches the scan of the line table.
+    The month filter is applied to the file path before the lines are parsed.
     """
     chosen = lines.where(file_month("arquivo") == F.lit(month))
     return scan_orders(chosen, sep, header)

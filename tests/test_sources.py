@@ -389,3 +389,24 @@ def test_one_corrupt_part_among_good_ones_is_reported(spark, scratch):
         file.write(b"PAR1 not a table PAR1")
     with pytest.raises(CorruptInputError):
         lines.guard_readable(spark.read.schema("id long").parquet(f"{scratch}/t"))
+
+
+def test_orders_bound_by_header_name(spark):
+    from balcao.sources import orders_csv
+
+    names = ["ID_PEDIDO", "PRODUTO", "VALOR_UNITARIO", "QUANTIDADE", "DATA_CRIACAO", "UF", "ID_CLIENTE"]
+    orders = [["p1", "TV", "10.5", "2", "2025-01-02T03:04:05", "SP", "7"], ["p2", "", "1,5", "x", "", "RJ", ""]]
+
+    def file(name, order):
+        text = [";".join(row[i] for i in order) for row in (names, *orders)]
+        return [(name, n, t) for n, t in enumerate([text[0] + "\r", *text[1:], ""], 1)]
+
+    schema = "arquivo string, linha long, texto string"
+    plain = spark.createDataFrame(file("a", range(7)), schema)
+    want = sorted(map(str, orders_csv.scan_orders(plain).collect()))
+    assert sorted(map(str, orders_csv.scan_orders_by_header(plain).collect())) == want
+    turned = spark.createDataFrame(file("b", [0, 6, 1, 2, 3, 4, 5]), schema)
+    assert sorted(map(str, orders_csv.scan_orders_by_header(turned).collect())) == want
+    odd = [("c", 1, " uf ;ID_PEDIDO;UF;outra"), ("c", 2, "SP;p;RJ;1;2"), ("c", 3, "MG")]
+    got = orders_csv.scan_orders_by_header(spark.createDataFrame(odd, schema)).collect()
+    assert sorted((r.uf, r.id_pedido, r.produto) for r in got) == [("MG", None, None), ("SP", "p", None)]
