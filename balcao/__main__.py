@@ -15,7 +15,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from balcao.plans import jobs
+from balcao.plans import jobs, ledger
 from balcao.sources.lines import land_lines
 
 JOBS = {
@@ -28,6 +28,8 @@ JOBS = {
     "ingest_payments": jobs.run_ingest_payments,
     "merge_customers": jobs.merge_customers,
     "merge_orders": jobs.merge_orders,
+    "settle_orders": ledger.run_settle_orders,
+    "customer_profile": ledger.run_customer_profile,
 }
 
 
@@ -39,7 +41,8 @@ def main(argv: list[str] | None = None) -> int:
     with open(args.settings, encoding="utf-8") as fh:
         settings = json.load(fh)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    spark = SparkSession.builder.appName(settings.get("app_name", f"balcao-{args.job}")).getOrCreate()
+    name = settings.get("spark", {}).get("app_name", f"balcao-{args.job}")
+    spark = SparkSession.builder.appName(name).getOrCreate()
     try:
         if args.job == "land_lines":
             result = land_lines(spark, settings["paths"]["source"], settings["paths"]["table"])

@@ -197,3 +197,40 @@ def cohort_order_value(orders: DataFrame, key: str = "id_cliente") -> DataFrame:
         F.sum("_n").alias("pedidos"),
         F.sum("_v").cast(VALUE_TYPE).alias(VALUE),
     )
+
+
+def product_name(column: str = "produto") -> Column:
+    """Product name for comparison: no outer spaces, upper case, null when empty."""
+    return F.nullif(F.upper(F.trim(column)), F.lit(""))
+
+
+def product_affinity(orders: DataFrame) -> DataFrame:
+    """For each ordered pair of products, how many customers bought both.
+
+    ``confianca`` is the share of the first product's customers that bought the
+    second too; ``lift`` compares the pair with chance. Customers with the same
+    products are counted together before any pair is formed.
+    """
+    bought = orders.select("id_cliente", product_name().alias("produto")).dropna()
+    baskets = bought.groupBy("id_cliente").agg(F.array_sort(F.collect_set("produto")).alias("produtos"))
+    baskets = baskets.groupBy("produtos").agg(F.count("*").alias("clientes"))
+    buyers = baskets.select(F.explode("produtos").alias("produto"), "clientes").groupBy("produto").agg(F.sum("clientes").alias("clientes"))
+    pairs = (
+        baskets.select(F.explode("produtos").alias("produto_a"), "produtos", "clientes")
+        .select("produto_a", F.explode("produtos").alias("produto_b"), "clientes")
+        .where("produto_a != produto_b")
+        .groupBy("produto_a", "produto_b")
+        .agg(F.sum("clientes").alias("clientes_ambos"))
+    )
+    a = buyers.select(F.col("produto").alias("produto_a"), F.col("clientes").alias("clientes_a"))
+    b = buyers.select(F.col("produto").alias("produto_b"), F.col("clientes").alias("clientes_b"))
+    both, customers = F.col("clientes_ambos").cast("double"), baskets.agg(F.sum("clientes")).scalar()
+    return pairs.join(a, "produto_a").join(b, "produto_b").select(
+        "produto_a",
+        "produto_b",
+        "clientes_a",
+        "clientes_b",
+        "clientes_ambos",
+        (both / F.col("clientes_a")).alias("confianca"),
+        (both * customers / (F.col("clientes_a").cast("double") * F.col("clientes_b"))).alias("lift"),
+    )

@@ -3,8 +3,9 @@
 Every job takes a settings mapping::
 
     {
-        "input_format": "lines",          # "lines": Parquet tables of raw lines
-                                          # "files": the raw text files themselves
+        "spark": {"app_name": ...},
+        "input_format": "files",          # "files" (or left out): the raw text files
+                                          # "lines": Parquet tables of raw lines
         "paths": {"clientes": ..., "pedidos": ..., "pagamentos": ...,
                   "funcionarios": ..., "output": ..., "quarantine": ...},
         "file_options": {"pedidos_csv": {"header": True, "sep": ";"},
@@ -22,7 +23,6 @@ from collections.abc import Mapping
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,8 +40,9 @@ from balcao.sources.json_lines import (
     scan_customers,
     scan_payments,
 )
-from balcao.sources.lines import file_batch, file_month, guard_readable, read_lines, require_paths
+from balcao.sources.lines import guard_readable, read_lines, require_paths
 from balcao.sources.orders_csv import (
+    arrival,
     guard_well_formed,
     malformed_message,
     parse_order_lines,
@@ -79,7 +80,7 @@ def load_lines(spark: SparkSession, settings: Settings, name: str) -> DataFrame:
     raises :class:`CorruptInputError`.
     """
     path = _path(settings, name)
-    if settings.get("input_format", "lines") == "files":
+    if settings.get("input_format", "files") == "files":
         return guard_readable(read_lines(spark, path))
     require_paths(spark, path)
     try:
@@ -136,16 +137,11 @@ def run_top_customers_quarantine(spark: SparkSession, settings: Settings, k: int
     parsed = parse_order_lines(load_lines(spark, settings, "pedidos"), sep, header)
     customers = scan_customers(load_lines(spark, settings, "clientes"))
     quarantine = _path(settings, "quarantine")
-    # Both outputs come from one parse of the order lines.
-    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        bad = parsed.where(F.col("motivo").isNotNull()).select("arquivo", "linha", "texto", "motivo")
-        write_parquet_overwrite(bad, quarantine)
-        orders = parsed.where(F.col("dados") & F.col("motivo").isNull()).select(*ORDER_COLUMNS)
-        out = write_parquet_overwrite(top_customers_report(orders, customers, k), _path(settings, "output"))
-    finally:
-        parsed.unpersist()
-    return out, quarantine
+    # Two passes over the lines cost less than a stored copy of all of them.
+    bad = parsed.where(F.col("motivo").isNotNull()).select("arquivo", "linha", "texto", "motivo")
+    write_parquet_overwrite(bad, quarantine)
+    orders = parsed.where(F.col("dados") & F.col("motivo").isNull()).select(*ORDER_COLUMNS)
+    return write_parquet_overwrite(top_customers_report(orders, customers, k), _path(settings, "output")), quarantine
 
 
 def run_declined_legitimate(spark: SparkSession, settings: Settings, year: int = 2025) -> str:
@@ -228,14 +224,6 @@ def merge_orders(spark: SparkSession, settings: Settings) -> DataFrame:
     number) wins. Malformed lines and lines without an id are left out."""
     header, sep = _csv_options(settings, "pedidos_csv", ";")
     rows = valid_order_lines(load_lines(spark, settings, "pedidos"), sep, header)
-    rows = rows.where(F.col("id_pedido").isNotNull()).withColumn(
-        "_ordem",
-        F.struct(
-            file_month("arquivo").alias("mes"),
-            file_batch("arquivo").alias("lote"),
-            F.col("linha"),
-            F.col("arquivo"),
-        ),
-    )
+    rows = rows.where(F.col("id_pedido").isNotNull()).withColumn("_ordem", arrival())
     merged = merge_files(spark, _path(settings, "table"), rows.drop("linha"), "id_pedido")
     return merged.select(*ORDER_COLUMNS)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from balcao.operators import approx, checks, orders, payments, staff
-from balcao.plans import jobs, reports
+from balcao.plans import jobs, ledger, reports
 from balcao.plans.workspace import new_folder
 from balcao.sources import json_lines, orders_csv, sinks, staff_csv
 from balcao.sources.inference import infer_csv, infer_json
@@ -46,6 +46,54 @@ def _settings(folder: str, **paths: str) -> dict:
     }
 
 
+# Checks and analyses over the typed tables ---------------------------------
+
+
+def check_join_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """What the inner joins of the reports lose and multiply, one row per join."""
+    placed = _t(spark, folder, "pedidos")
+    return checks.join_key_report(
+        "pedidos.id_cliente", placed, "id_cliente", _t(spark, folder, "clientes"), "id"
+    ).union(checks.join_key_report("pagamentos.id_pedido", _t(spark, folder, "pagamentos"), "id_pedido", placed, "id_pedido"))
+
+JOIN_KEYS_SQL = """
+WITH looked_up AS (
+  SELECT 'pedidos.id_cliente' AS relacao, id_cliente AS chave,
+         (SELECT COUNT(*) FROM clientes c WHERE c.id = p.id_cliente) AS m FROM pedidos p
+  UNION ALL
+  SELECT 'pagamentos.id_pedido', NULL, CASE WHEN g.id_pedido IS NOT NULL THEN COALESCE(o.m, 0) END
+  FROM pagamentos g LEFT JOIN (SELECT id_pedido, COUNT(*) AS m FROM pedidos GROUP BY id_pedido) o USING (id_pedido)),
+missing_payments AS (
+  SELECT COUNT(DISTINCT id_pedido) AS n FROM pagamentos WHERE id_pedido NOT IN (SELECT id_pedido FROM pedidos WHERE id_pedido IS NOT NULL))
+SELECT relacao, COUNT(*) AS linhas,
+       CASE relacao WHEN 'pedidos.id_cliente' THEN COUNT(*) - COUNT(chave) ELSE COUNT(*) - COUNT(m) END AS nulos,
+       COUNT(*) FILTER (WHERE m = 0 AND (chave IS NOT NULL OR relacao <> 'pedidos.id_cliente')) AS sem_par,
+       CASE relacao WHEN 'pedidos.id_cliente' THEN COUNT(DISTINCT chave) FILTER (WHERE m = 0)
+                    ELSE (SELECT n FROM missing_payments) END AS chaves_sem_par,
+       COUNT(*) FILTER (WHERE m > 1) AS multiplicadas, CAST(COALESCE(SUM(m), 0) AS BIGINT) AS linhas_juntas
+FROM looked_up GROUP BY relacao
+"""
+
+
+def product_affinity(spark: SparkSession, folder: str) -> DataFrame:
+    """How many customers bought both products of each pair, and how far that exceeds chance."""
+    return orders.product_affinity(_t(spark, folder, "pedidos"))
+
+PRODUCT_AFFINITY_SQL = """
+WITH bought AS (
+  SELECT DISTINCT id_cliente, upper(trim(produto)) AS produto FROM pedidos
+  WHERE id_cliente IS NOT NULL AND trim(produto) <> ''),
+buyers AS (SELECT produto, COUNT(*) AS n FROM bought GROUP BY produto),
+pairs AS (
+  SELECT a.produto AS produto_a, b.produto AS produto_b, COUNT(*) AS n
+  FROM bought a JOIN bought b ON a.id_cliente = b.id_cliente AND a.produto <> b.produto GROUP BY ALL)
+SELECT produto_a, produto_b, a.n AS clientes_a, b.n AS clientes_b, p.n AS clientes_ambos,
+       CAST(p.n AS DOUBLE) / a.n AS confianca,
+       CAST(p.n AS DOUBLE) * (SELECT COUNT(DISTINCT id_cliente) FROM bought) / (CAST(a.n AS DOUBLE) * b.n) AS lift
+FROM pairs p JOIN buyers a ON a.produto = produto_a JOIN buyers b ON b.produto = produto_b
+"""
+
+
 # Reports over the typed tables -------------------------------------------
 
 
@@ -594,6 +642,17 @@ def upsert_orders(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.merge_orders(spark, _settings(folder, table=new_folder(spark, "tabela-pedidos")))
 
 
+def job_settle_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Order value against approved payments, one row per order id of either side."""
+    settings = _settings(folder, output=new_folder(spark, "acerto"), quarantine=new_folder(spark, "quarentena-acerto"))
+    return spark.read.parquet(ledger.run_settle_orders(spark, settings))
+
+
+def job_customer_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Current details, investments, purchase and payment history of every customer."""
+    return spark.read.parquet(ledger.run_customer_profile(spark, _settings(folder, output=new_folder(spark, "perfil"))))
+
+
 # DuckDB statements of the raw-line readers ---------------------------------
 
 # Order lines parsed by position, with the reason a line is malformed.
@@ -882,3 +941,64 @@ SELECT r.id_cliente, c.nome, c.email, r.valor_total
 FROM ranked r JOIN customers c ON r.id_cliente = c.id
 """
 )
+
+# Order lines with their fields in the declared order, by the header of their file.
+REBOUND_ORDER_LINES_SQL = r"""
+WITH headers AS (
+  SELECT arquivo, list_transform(string_split(regexp_replace(regexp_replace(texto, '\r$', ''), '^' || chr(65279), ''), ';'),
+                                 lambda x: lower(trim(x))) AS nomes
+  FROM pedidos_csv WHERE linha = 1),
+fields AS (
+  SELECT arquivo, linha, texto, nomes, string_split(regexp_replace(texto, '\r$', ''), ';') AS f
+  FROM pedidos_csv LEFT JOIN headers USING (arquivo)),
+rebound AS (
+  SELECT arquivo, linha, CASE WHEN linha = 1 OR f = [''] THEN texto ELSE
+    array_to_string(list_transform(
+      ['id_pedido', 'produto', 'valor_unitario', 'quantidade', 'data_criacao', 'uf', 'id_cliente'],
+      lambda name: coalesce(f[list_position(nomes, name)], '')), ';')
+    || CASE WHEN len(f) = len(nomes) THEN '' ELSE ';' END END AS texto
+  FROM fields),
+"""
+
+
+def _by_header(statement: str) -> str:
+    """A statement over order lines, for lines bound by the header of their file."""
+    return REBOUND_ORDER_LINES_SQL + statement.strip().removeprefix("WITH ").replace("FROM pedidos_csv", "FROM rebound", 1)
+
+
+ORDER_FILES_BY_HEADER_SQL = _by_header(ORDER_FILES_SQL)
+
+SETTLEMENT_TABLES_SQL = (
+    "WITH orders AS (" + _by_header(UPSERT_ORDERS_SQL) + "), payments AS (SELECT DISTINCT * FROM (" + PAYMENT_FILES_SQL + """)
+  WHERE id_pedido IS NOT NULL),
+paid AS (
+  SELECT id_pedido, COUNT(*) AS pagamentos, COUNT(*) FILTER (WHERE NOT status) AS recusados,
+         SUM(valor_pagamento) FILTER (WHERE status) AS aprovado, MAX(data_processamento) FILTER (WHERE status) AS ultima_aprovacao
+  FROM payments GROUP BY id_pedido)
+"""
+)
+
+SETTLE_ORDERS_SQL = SETTLEMENT_TABLES_SQL + """
+SELECT id_pedido, o.id_pedido IS NOT NULL AS tem_pedido, CAST(valor_unitario * quantidade AS DECIMAL(38,2)) AS valor_total,
+       COALESCE(pagamentos, 0) AS pagamentos, COALESCE(recusados, 0) AS recusados,
+       CAST(COALESCE(aprovado, 0) AS DECIMAL(38,2)) AS valor_aprovado,
+       CAST(valor_unitario * quantidade - COALESCE(aprovado, 0) AS DECIMAL(38,2)) AS saldo, ultima_aprovacao
+FROM orders o FULL JOIN paid p USING (id_pedido)
+"""
+
+CUSTOMER_PROFILE_SQL = SETTLEMENT_TABLES_SQL + ", customers AS (" + CUSTOMER_LINES_SQL + """
+  SELECT id, nome, email, interesses, CASE WHEN json_type(texto, '$.carteira_investimentos') = 'OBJECT' THEN
+    COALESCE(list_sum(list_transform(json_extract(texto, '$.carteira_investimentos.*'), lambda x: CAST(x AS DECIMAL(18,2)))), 0) END AS investido
+  FROM customer_lines WHERE ok AND id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY arquivo DESC, linha DESC) = 1),
+favourites AS (
+  SELECT id_cliente, upper(trim(produto)) AS produto FROM orders WHERE trim(produto) <> '' GROUP BY 1, 2
+  QUALIFY row_number() OVER (PARTITION BY id_cliente ORDER BY COUNT(*) DESC, upper(trim(produto))) = 1),
+history AS (
+  SELECT id_cliente, COUNT(*) AS pedidos, SUM(CAST(valor_unitario * quantidade AS DECIMAL(38,2))) AS valor_total,
+         MIN(data_criacao) AS primeira_compra, MAX(data_criacao) AS ultima_compra, SUM(recusados) AS recusados
+  FROM orders LEFT JOIN paid USING (id_pedido) GROUP BY id_cliente)
+SELECT c.id, nome, email, interesses, CAST(investido AS DECIMAL(38,2)) AS investido, COALESCE(pedidos, 0) AS pedidos, valor_total,
+       primeira_compra, ultima_compra, f.produto AS produto_preferido, CAST(COALESCE(recusados, 0) AS BIGINT) AS recusados
+FROM customers c LEFT JOIN history h ON c.id = h.id_cliente LEFT JOIN favourites f ON c.id = f.id_cliente
+"""

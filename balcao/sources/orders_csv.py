@@ -24,7 +24,7 @@ from balcao.functions import (
     strict_timestamp_ntz,
 )
 from balcao.sources.errors import MalformedDataError
-from balcao.sources.lines import file_month
+from balcao.sources.lines import file_batch, file_month
 from balcao.sources.schemas import ORDER_COLUMNS
 
 log = logging.getLogger(__name__)
@@ -52,8 +52,8 @@ def separator_pattern(sep: str) -> str:
     return "\\Q" + sep + "\\E"
 
 
-def parse_order_lines(lines: DataFrame, sep: str = ";", header: bool = True) -> DataFrame:
-    """Parse every line of an order line table.
+def parse_order_lines(lines: DataFrame, sep: str = ";", header: bool = True, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Parse every line of an order line table; columns named in ``carry`` are kept.
 
     Returns the input columns plus ``dados`` (true for a data line), the seven
     typed order columns, ``texto_limpo`` (the line without a trailing CR) and
@@ -68,6 +68,7 @@ def parse_order_lines(lines: DataFrame, sep: str = ";", header: bool = True) ->
         "arquivo",
         "linha",
         "texto",
+        *carry,
         once(t.alias("texto_limpo"), F.split(t, separator_pattern(sep), -1).alias("_partes")),
     )
     parts = F.col("_partes")
@@ -75,6 +76,7 @@ def parse_order_lines(lines: DataFrame, sep: str = ";", header: bool = True) ->
         "arquivo",
         "linha",
         "texto",
+        *carry,
         "texto_limpo",
         F.size(parts).alias("_n"),
         *[_field(parts, i).alias(f"_f{i}") for i in range(1, 8)],
@@ -111,6 +113,7 @@ def parse_order_lines(lines: DataFrame, sep: str = ";", header: bool = True) ->
         "arquivo",
         "linha",
         "texto",
+        *carry,
         "texto_limpo",
         once(is_data.alias("dados"), *[c.alias(n) for n, c in typed.items()], motivo.alias("motivo")),
     )
@@ -123,25 +126,40 @@ def scan_orders(lines: DataFrame, sep: str = ";", header: bool = True) -> DataFr
     return parse_order_lines(lines, sep, header).where("dados").select(*ORDER_COLUMNS)
 
 
-def scan_orders_by_header(lines: DataFrame, sep: str = ";") -> DataFrame:
-    """:func:`scan_orders` with fields bound by the header names of their own file.
+def bind_by_header(lines: DataFrame, sep: str = ";") -> DataFrame:
+    """Order lines with their fields put into the declared order, by the header of their own file.
 
     Names are compared without case and outer spaces; of a repeated name the
-    first counts. A column that the header lacks is null, and other fields are
-    ignored. Each line is put into the declared order before it is parsed.
+    first counts, a column that the header lacks is empty, and other fields are
+    left out. A line with more or fewer fields than its header gets a field too
+    many, which lenient reads ignore and the others report. ``original`` holds
+    the line as stored.
     """
     pattern = separator_pattern(sep)
+    headers = lines.where(F.col("linha") == 1).groupBy("arquivo").agg(F.min("texto").alias("texto"))
     header = F.lower(F.regexp_replace(drop_trailing_cr("texto"), "^\uFEFF", ""))
     names = F.transform(F.split(header, pattern, -1), lambda name: F.trim(name))
-    headers = lines.where(F.col("linha") == 1).select("arquivo", names.alias("_nomes"))
     text = drop_trailing_cr("texto")
     fields = F.split(text, pattern, -1)
     ordered = [
         F.coalesce(F.get(fields, F.array_position("_nomes", F.lit(name)).cast("int") - 1), F.lit(""))
         for name in ORDER_COLUMNS
     ]
-    bound = F.when((F.col("linha") == 1) | (text == ""), text).otherwise(F.concat_ws(sep, *ordered))
-    return scan_orders(lines.join(headers, "arquivo", "left").select("arquivo", "linha", bound.alias("texto")), sep)
+    uneven = F.when(F.size(fields) == F.size("_nomes"), F.lit("")).otherwise(F.lit(sep))
+    bound = F.when((F.col("linha") == 1) | (text == ""), text).otherwise(F.concat(F.concat_ws(sep, *ordered), uneven))
+    return lines.join(headers.select("arquivo", names.alias("_nomes")), "arquivo", "left").select(
+        "arquivo", "linha", bound.alias("texto"), F.col("texto").alias("original")
+    )
+
+
+def scan_orders_by_header(lines: DataFrame, sep: str = ";") -> DataFrame:
+    """:func:`scan_orders` with fields bound by the header names of their own file."""
+    return scan_orders(bind_by_header(lines, sep), sep)
+
+
+def arrival() -> Column:
+    """When an order line arrived: file month, batch number, then line number."""
+    return F.struct(file_month("arquivo").alias("mes"), file_batch("arquivo").alias("lote"), F.col("linha"), F.col("arquivo"))
 
 
 def scan_orders_month(lines: DataFrame, month: str, sep: str = ";", header: bool = True) -> DataFrame:

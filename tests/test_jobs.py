@@ -110,7 +110,6 @@ def test_job_reads_raw_gzip_files(spark, scratch):
     with gzip.open(f"{scratch}/raw/clientes/clientes-000.json.gz", "wt") as fh:
         fh.write("\n".join(t for _, _, t in CUSTOMERS) + "\n")
     s = {
-        "input_format": "files",
         "paths": {"clientes": f"{scratch}/raw/clientes", "pedidos": f"{scratch}/raw/pedidos", "output": f"{scratch}/out"},
     }
     out = jobs.run_top_customers(spark, s, k=3)
@@ -204,7 +203,7 @@ def test_command_line_runs_a_job_and_reports_failure(scratch, spark):
     import sys as _sys
 
     s = settings(spark, scratch, GOOD_ORDERS)
-    s["app_name"] = "cli-test"
+    s["spark"] = {"app_name": "cli-test"}
     good = f"{scratch}/good.json"
     with open(good, "w") as fh:
         json.dump(s, fh)

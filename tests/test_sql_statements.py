@@ -7,6 +7,11 @@ from balcao.streaming import table_streams as ts
 from tests.compare import diff_multisets, duck_rows, norm
 
 CASES = {
+    "check_join_keys": (tq.check_join_keys, tq.JOIN_KEYS_SQL),
+    "product_affinity": (tq.product_affinity, tq.PRODUCT_AFFINITY_SQL),
+    "job_settle_orders": (tq.job_settle_orders, tq.SETTLE_ORDERS_SQL),
+    "job_customer_profile": (tq.job_customer_profile, tq.CUSTOMER_PROFILE_SQL),
+    "scan_csv_by_header": (tq.scan_csv_by_header, tq.ORDER_FILES_BY_HEADER_SQL),
     "report_top_customers": (tq.report_top_customers, tq.TOP_CUSTOMERS_SQL),
     "top_customers_by_year": (tq.top_customers_by_year, tq.TOP_CUSTOMERS_2025_SQL),
     "report_declined_legitimate": (tq.report_declined_legitimate, tq.DECLINED_LEGITIMATE_2025_SQL),
