@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from balcao.functions import once
 from balcao.llm.text import free_name
 from balcao.plans.workspace import new_folder
 
@@ -31,11 +32,37 @@ def _written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(folder)
 
 
+def _words(line: str) -> Column:
+    """Words of a line. Most lines have single spaces alone, which split without a regex."""
+    text = F.col(line)
+    uneven = text.startswith(" ") | text.endswith(" ") | text.contains("  ")
+    for blank in _BLANK[1:]:
+        uneven = uneven | text.contains(blank)
+    return F.when(uneven, F.split(F.btrim(text, F.lit(_BLANK)), r"[ \t\x0B\f\r]+")).otherwise(F.split(text, " "))
+
+
 def _lines(docs: DataFrame) -> DataFrame:
     """doc_id, line_no (from 0) and words of each line that has enough words."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    words = F.split(F.btrim("line", F.lit(_BLANK)), r"[ \t\x0B\f\r]+")
-    return lines.select("doc_id", "line_no", words.alias("words")).filter(F.size("words") >= LEAST_WORDS)
+    return lines.select("doc_id", "line_no", once(_words("line").alias("words"))).filter(F.size("words") >= LEAST_WORDS)
+
+
+def _texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of `wanted` (doc_id, line_no, line hash, ...) with the words of their lines.
+
+    The wanted lines of a document meet its text in one row, so each text is shuffled once.
+    """
+    others = [c for c in wanted.columns if c != "doc_id"]
+    by_document = wanted.groupBy("doc_id").agg(F.collect_list(F.struct(*others)).alias("wanted"))
+    lines = F.split("text", "\n")
+    found = docs.join(by_document, "doc_id").select("doc_id", "wanted", once(lines.alias("lines")))
+    found = found.select(
+        "doc_id",
+        F.explode(F.transform("wanted", lambda w: F.struct(w.alias("row"), F.get("lines", w["line_no"]).alias("text")))).alias("found"),
+    )
+    found = found.select("doc_id", "found.row.*", F.col("found.text").alias("text"))
+    words = found.select("doc_id", *others, once(_words("text").alias("words")))
+    return words.filter(F.xxhash64("words") == F.col("line")).dropDuplicates(["doc_id", "line_no"])
 
 
 def _classes(size: Column) -> Column:
@@ -50,15 +77,15 @@ def _classes(size: Column) -> Column:
 
 def _ends(size: Column) -> Column:
     """Hashes of the first m words (even places) and of the last m words (odd places)."""
-    return F.flatten(
-        F.transform(
-            _classes(size),
-            lambda k: F.array(
-                F.xxhash64(F.lit("first"), F.slice("words", F.lit(1), k)),
-                F.xxhash64(F.lit("last"), F.slice("words", size - k + 1, k)),
-            ),
-        )
-    )
+
+    def hashes(place: int) -> list[Column]:
+        m = F.get(_classes(size), F.lit(place))
+        return [
+            F.xxhash64(F.lit("first"), F.slice("words", F.lit(1), m)),
+            F.xxhash64(F.lit("last"), F.slice("words", size - m + 1, m)),
+        ]
+
+    return F.when(F.size(_classes(size)) > 1, F.array(*hashes(0), *hashes(1))).otherwise(F.array(*hashes(0)))
 
 
 def _pair(a: Column, b: Column) -> Column:
@@ -135,14 +162,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         .agg(F.max(F.col("side") % 2 == 0).alias("same_first"), F.max(F.col("side") % 2 == 1).alias("same_last"))
         .join(first.select("line", "first.*"), "line")
     )
-    places = asked.select("doc_id").distinct()
-    asked = _written(
-        _lines(docs.join(places, "doc_id", "left_semi"))
-        .join(asked, ["doc_id", "line_no"])
-        .filter(F.xxhash64("words") == F.col("line"))
-        .dropDuplicates(["doc_id", "line_no"]),
-        "compared-lines",
-    )
+    asked = _written(_texts_of(docs, asked), "compared-lines")
 
     emitted = (
         asked.withColumn("total", _total(size))
