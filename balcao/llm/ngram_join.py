@@ -120,7 +120,11 @@ def part_hashes(grams: np.ndarray, sizes: np.ndarray, rule: Similarity) -> tuple
 
 
 def _listed(docs: DataFrame, rule: Similarity) -> DataFrame:
-    """Per document: size of its set, two hashes that identify the set, and the hashes of its parts."""
+    """Per document: size of its set, two hashes that identify the set, and the hashes of its parts.
+
+    Of equal sets, each task lists the parts of the first alone.
+    """
+    seen: set[tuple[int, int]] = set()  # every task starts with an empty one
 
     def make(batch: pa.RecordBatch):
         for part in slices(batch.column(1)):
@@ -128,12 +132,21 @@ def _listed(docs: DataFrame, rule: Similarity) -> DataFrame:
             ends = np.cumsum(sizes)
             sums = np.concatenate(([np.uint64(0)], np.cumsum(grams)))
             mixed = np.concatenate(([np.uint64(0)], np.cumsum(mix(grams ^ np.uint64(0x5851F42D4C957F2D)))))
-            keys, counts = part_hashes(grams, sizes, rule)
+            set_a = (sums[ends] - sums[ends - sizes]).view(np.int64)
+            set_b = (mixed[ends] - mixed[ends - sizes]).view(np.int64)
+            ids = batch.column(0).slice(part.first, part.size)
+            new = ids.is_valid().to_numpy(zero_copy_only=False) & (sizes > 0)
+            for i in np.flatnonzero(new):
+                key = int(set_a[i]), int(set_b[i])
+                new[i] = key not in seen
+                seen.add(key)
+            counts = np.zeros(part.size, dtype=np.int64)
+            keys, counts[new] = part_hashes(grams[np.repeat(new, sizes)], sizes[new], rule)
             yield {
-                "doc_id": batch.column(0).slice(part.first, part.size),
+                "doc_id": ids,
                 "n_shingles": pa.array(sizes),
-                "set_a": pa.array((sums[ends] - sums[ends - sizes]).view(np.int64), mask=sizes == 0),
-                "set_b": pa.array((mixed[ends] - mixed[ends - sizes]).view(np.int64), mask=sizes == 0),
+                "set_a": pa.array(set_a, mask=sizes == 0),
+                "set_b": pa.array(set_b, mask=sizes == 0),
                 "parts": ragged(keys.view(np.int64), counts),
             }
 
@@ -142,10 +155,10 @@ def _listed(docs: DataFrame, rule: Similarity) -> DataFrame:
 
 
 def _under_leaders(listed: DataFrame) -> DataFrame:
-    """Pairs of a class and the smallest class listed under the same part.
+    """Pairs of a document and the smallest one listed under the same part.
 
-    A class stands under as many parts as its size demands, so no part can hold
-    a large share of the rows, and the sorted rows are read in one pass.
+    Each task lists a set once, so many copies do not fill a part, and the
+    sorted rows are read in one pass.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,12 +174,12 @@ def _under_leaders(listed: DataFrame) -> DataFrame:
             pairs = np.unique(np.stack((leaders, members))[:, leaders != members], axis=1)
             yield pa.RecordBatch.from_pydict({"leader": pa.array(pairs[0]), "member": pa.array(pairs[1])})
 
-    dealt = listed.repartition("part").sortWithinPartitions("part", "class")
-    return dealt.select("part", "class").mapInArrow(run, "leader bigint, member bigint").distinct()
+    dealt = listed.repartition("part").sortWithinPartitions("part", "doc_id")
+    return dealt.select("part", "doc_id").mapInArrow(run, "leader bigint, member bigint").distinct()
 
 
 def _sets(docs: DataFrame, rule: Similarity) -> DataFrame:
-    """Whole n-gram set of each document, sorted."""
+    """Whole n-gram set of each document, sorted, and whether it leads a group."""
 
     def make(batch: pa.RecordBatch):
         for part in slices(batch.column(1)):
@@ -174,9 +187,10 @@ def _sets(docs: DataFrame, rule: Similarity) -> DataFrame:
             yield {
                 "id": batch.column(0).slice(part.first, part.size),
                 "grams": ragged(grams.view(np.int64), sizes),
+                "leads": batch.column(2).slice(part.first, part.size),
             }
 
-    return map_batches(docs.select(F.col("doc_id").cast("bigint"), "text"), "id bigint, grams array<bigint>", make)
+    return map_batches(docs.select(F.col("doc_id").cast("bigint"), "text", "leads"), "id bigint, grams array<bigint>, leads boolean", make)
 
 
 def _against_leader(pairs: DataFrame) -> DataFrame:
@@ -243,7 +257,7 @@ def link_block(rows: pd.DataFrame, rule: Similarity) -> list[tuple[int, int]]:
     return links
 
 
-def _links(classes: DataFrame, docs: DataFrame, rule: Similarity) -> DataFrame:
+def _links(listed: DataFrame, classes: DataFrame, docs: DataFrame, rule: Similarity) -> DataFrame:
     """Enough links between class representatives to connect all that similar pairs connect."""
     spark = docs.sparkSession
 
@@ -252,15 +266,19 @@ def _links(classes: DataFrame, docs: DataFrame, rule: Similarity) -> DataFrame:
         df.write.parquet(folder)
         return spark.read.parquet(folder)
 
-    listed = classes.filter("doc_id = class").select(F.explode("parts").alias("part"), "class")
-    pairs = written(_under_leaders(listed), "groups")
+    pairs = _under_leaders(listed.select(F.explode("parts").alias("part"), "doc_id"))
+    for side in ("leader", "member"):  # each document gives way to the representative of its class
+        of = classes.dropna(subset=["doc_id"]).select(F.col("doc_id").alias(side), F.col("class").alias(f"{side}_class")).distinct()
+        pairs = pairs.join(of, side)
+    pairs = pairs.filter("leader_class != member_class").select(F.col("leader_class").alias("leader"), F.col("member_class").alias("member"))
+    pairs = written(pairs.distinct(), "groups")
     grouped = pairs.union(pairs.select("leader", "leader").distinct())
 
-    involved = grouped.select(F.col("member").alias("doc_id")).distinct()
-    sets = written(_sets(docs.join(involved, "doc_id", "left_semi"), rule).dropDuplicates(["id"]), "sets")
-    pairs = grouped.join(sets.withColumnRenamed("id", "member"), "member").join(
-        sets.select(F.col("id").alias("leader"), F.col("grams").alias("leader_grams")), "leader"
-    )
+    involved = grouped.groupBy(F.col("member").alias("doc_id")).agg(F.max(F.col("leader") == F.col("member")).alias("leads"))
+    sets = written(_sets(docs.join(involved, "doc_id").dropDuplicates(["doc_id"]), rule), "sets")
+    leaders = sets.filter("leads").select(F.col("id").alias("leader"), F.col("grams").alias("leader_grams"))
+    sets = sets.select(F.col("id").alias("member"), "grams")
+    pairs = grouped.join(sets, "member").join(leaders, "leader")
     measured = written(_against_leader(pairs), "measured")
 
     # The margin of two members adds up: they are similar for sure if the sum is not above 0.
@@ -273,7 +291,7 @@ def _links(classes: DataFrame, docs: DataFrame, rule: Similarity) -> DataFrame:
 
     # What is left to look up: groups in which some member is not linked.
     placed = placed.withColumn("linked", F.col("linked") | (F.col("member") == F.col("nearest.member")))
-    placed = placed.filter("members > 2 and widest + nearest.margin > 0").join(sets.withColumnRenamed("id", "member"), "member")
+    placed = placed.filter("members > 2 and widest + nearest.margin > 0").join(sets, "member")
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
     columns = ["leader", "member", "grams", "linked"]
     held = placed.select(*columns, F.pmod(F.xxhash64("member"), blocks).cast("int").alias("block"), F.lit(False).alias("asks"))
@@ -301,9 +319,10 @@ def similar_documents(docs: DataFrame, rule: Similarity = Similarity()) -> DataF
     _listed(docs, rule).write.parquet(listed_folder)
     listed = spark.read.parquet(listed_folder)
     classes = listed.filter("doc_id is not null").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("class"))
-    listed.join(classes, ["set_a", "set_b"], "left").withColumn("class", F.coalesce("class", "doc_id")).write.parquet(folder)
+    classes = listed.drop("parts").join(classes, ["set_a", "set_b"], "left")
+    classes.select("doc_id", "n_shingles", F.coalesce("class", "doc_id").alias("class")).write.parquet(folder)
     classes = spark.read.parquet(folder)
-    found = components(_links(classes, docs, rule))
+    found = components(_links(listed, classes, docs, rule))
     return classes.join(found, F.col("class") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "class")).alias("component_id")
     )
