@@ -19,8 +19,6 @@ from balcao.functions import once
 from balcao.llm.text import free_name
 from balcao.plans.workspace import new_folder
 
-#: Shorter lines ("Yes.", "Chapter 1") are no evidence of copying and stay.
-LEAST_WORDS = 3
 LEAST_WORDS_CHANGED = 8
 
 _BLANK = " \t\x0b\f\r"
@@ -42,9 +40,9 @@ def _words(line: str) -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """doc_id, line_no (from 0) and words of each line that has enough words."""
+    """doc_id, line_no (from 0) and words of each line that is not blank."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.select("doc_id", "line_no", once(_words("line").alias("words"))).filter(F.size("words") >= LEAST_WORDS)
+    return lines.select("doc_id", "line_no", once(_words("line").alias("words"))).filter(F.get("words", F.lit(0)) != "")
 
 
 def _texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -142,6 +140,9 @@ def _one_word_apart() -> Column:
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Every line that repeats an earlier one, in order of doc_id and line.
 
+    Lines of any length count, as text without blanks between words has long
+    lines of a single word; only blank lines are left alone.
+
     Returns doc_id, line_no (from 0), kept_doc_id, kept_line_no (the earliest
     line that it repeats) and changed_words (0 or 1). Null and empty texts have
     no lines; rows without an id are left alone; lines of rows that share an id

@@ -18,7 +18,7 @@ def plain_repeats(texts):
     for d, text in enumerate(texts):
         for n, line in enumerate((text or "").split("\n")):
             words = [w for w in line.replace("\t", " ").replace("\r", " ").split(" ") if w]
-            if len(words) < line_dedup.LEAST_WORDS:
+            if not words:
                 continue
             for at, other in seen:
                 if words == other or min(len(words), len(other)) >= line_dedup.LEAST_WORDS_CHANGED and one_word_apart(words, other):
@@ -53,6 +53,12 @@ def test_matches_a_comparison_of_all_lines(spark):
     assert got == set(plain_repeats(texts))
 
 
+def test_lines_of_one_or_two_words_repeat_too(spark):
+    unspaced = "本服务条款自发布之日起生效，请仔细阅读。"
+    rows = line_dedup.repeated_lines(documents(spark, [f"{unspaced}\n\n \nread more", f" \n\n{unspaced}\r", "Read more\nread  more"])).collect()
+    assert {(r.doc_id, r.line_no, r.kept_doc_id, r.kept_line_no, r.changed_words) for r in rows} == {(1, 2, 0, 0, 0), (2, 1, 0, 3, 0)}
+
+
 def test_documents_without_their_repeated_lines(spark):
     first, second = sentence(1, 12), sentence(2, 12)
     docs = documents(spark, [f"{first}\nshort", f"{first}\n\n{second}", second, None, ""])
