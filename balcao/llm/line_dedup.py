@@ -19,7 +19,10 @@ from balcao.functions import once
 from balcao.llm.text import free_name
 from balcao.plans.workspace import new_folder
 
-LEAST_WORDS_CHANGED = 8
+#: Lines with one word changed are copies if they share so many words, or words
+#: of so many characters: "Chapter one" and "Chapter two" are no evidence of copying.
+SHARED_WORDS = 7
+SHARED_CHARS = 12
 
 _BLANK = " \t\x0b\f\r"
 
@@ -64,13 +67,13 @@ def _texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _classes(size: Column) -> Column:
-    """Lengths m of the compared ends: the largest power of two below half the line.
+    """Lengths m of the compared ends: the largest power of two up to half the line, at least 1.
 
     A line at the start of a size class also lists the m of the class below,
     as its counterpart may be one word shorter.
     """
-    m = F.pow(2, F.floor(F.log2((size - 1) / 2))).cast("int")
-    return F.when((size - 1).bitwiseAND(size - 2) == 0, F.array(m, (m / 2).cast("int"))).otherwise(F.array(m))
+    m = F.pow(2, F.floor(F.log2(F.greatest(size / 2, F.lit(1.0))))).cast("int")
+    return F.when((size > 2) & (size.bitwiseAND(size - 1) == 0), F.array(m, (m / 2).cast("int"))).otherwise(F.array(m))
 
 
 def _ends(size: Column) -> Column:
@@ -86,6 +89,16 @@ def _ends(size: Column) -> Column:
     return F.when(F.size(_classes(size)) > 1, F.array(*hashes(0), *hashes(1))).otherwise(F.array(*hashes(0)))
 
 
+def _letters() -> Column:
+    """Characters of all words of a line."""
+    return F.length(F.array_join("words", ""))
+
+
+def _enough(words: Column, letters: Column) -> Column:
+    """Whether two lines that share so much are copies."""
+    return (words >= SHARED_WORDS) | (letters >= SHARED_CHARS)
+
+
 def _pair(a: Column, b: Column) -> Column:
     # 40 bits each, so that the sum over a line of any length stays in range.
     return F.shiftrightunsigned(F.xxhash64(a, b), 24)
@@ -105,7 +118,8 @@ def _variants(size: Column) -> Column:
     """Keys of a line with one word left out, and of the line itself as one that lacks a word, for each place.
 
     Leaving out a word is a small correction to the line's `total`. Places
-    within an end that the line shares need no variants.
+    within an end that the line shares need no variants, and variants with too
+    little text to show a copy have no key.
     """
     end = F.element_at(_classes(size), -1)
     first = F.when(F.col("same_last"), F.lit(1)).otherwise(end + 1)
@@ -114,8 +128,8 @@ def _variants(size: Column) -> Column:
     def keys(i: Column) -> Column:
         shorter = F.col("total") - _pair(_word(i - 1), _word(i)) - _pair(_word(i), _word(i + 1)) + _pair(_word(i - 1), _word(i + 1))
         return F.array(
-            F.struct(i.alias("place"), F.xxhash64(i, "total").alias("key")),
-            F.struct(i.alias("place"), F.when(i <= size, F.xxhash64(i, shorter)).alias("key")),
+            F.struct(i.alias("place"), F.when(_enough(size, F.col("letters")), F.xxhash64(i, "total")).alias("key")),
+            F.struct(i.alias("place"), F.when((i <= size) & _enough(size - 1, F.col("letters") - F.length(_word(i))), F.xxhash64(i, shorter)).alias("key")),
         )
 
     return F.flatten(F.transform(F.sequence(first, last), keys))
@@ -141,7 +155,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """Every line that repeats an earlier one, in order of doc_id and line.
 
     Lines of any length count, as text without blanks between words has long
-    lines of a single word; only blank lines are left alone.
+    lines of a single word; only blank lines are left alone. Lines with one
+    word changed must share `SHARED_WORDS` words or `SHARED_CHARS` characters.
 
     Returns doc_id, line_no (from 0), kept_doc_id, kept_line_no (the earliest
     line that it repeats) and changed_words (0 or 1). Null and empty texts have
@@ -151,7 +166,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     docs = docs.filter("doc_id is not null").select("doc_id", "text")
     size = F.size("words")
     at = F.struct("doc_id", "line_no")
-    ends = F.when(size >= LEAST_WORDS_CHANGED, _ends(size))
+    ends = F.when(_enough(size, _letters()), _ends(size))
     lines = _written(_lines(docs).select("doc_id", "line_no", F.xxhash64("words").alias("line"), ends.alias("ends")), "lines")
     first = _written(lines.groupBy("line").agg(F.min(at).alias("first"), F.count("*").alias("times")), "distinct-lines")
 
@@ -166,7 +181,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     asked = _written(_texts_of(docs, asked), "compared-lines")
 
     emitted = (
-        asked.withColumn("total", _total(size))
+        asked.withColumns({"total": _total(size), "letters": _letters()})
         .select("doc_id", "line_no", F.explode(_variants(size)).alias("variant"))
         .select("doc_id", "line_no", "variant.*")
         .filter("key is not null")

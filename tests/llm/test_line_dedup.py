@@ -3,13 +3,13 @@ from tests.llm.rows import ODD_TEXTS, documents, sentence
 
 
 def one_word_apart(a, b):
-    if a == b:
-        return True
     if abs(len(a) - len(b)) > 1:
         return False
     short, long = sorted((a, b), key=len)
     same = next((i for i, (x, y) in enumerate(zip(short, long)) if x != y), len(short))
-    return short[same + (len(a) == len(b)) :] == long[same + 1 :]
+    shared = short[:same] + long[same + 1 :]
+    enough = len(shared) >= line_dedup.SHARED_WORDS or len("".join(shared)) >= line_dedup.SHARED_CHARS
+    return enough and short[same + (len(a) == len(b)) :] == long[same + 1 :]
 
 
 def plain_repeats(texts):
@@ -21,7 +21,7 @@ def plain_repeats(texts):
             if not words:
                 continue
             for at, other in seen:
-                if words == other or min(len(words), len(other)) >= line_dedup.LEAST_WORDS_CHANGED and one_word_apart(words, other):
+                if words == other or one_word_apart(words, other):
                     out[d, n] = at
                     break
             seen.append(((d, n), words))
@@ -44,7 +44,7 @@ def edited(seed, words):
 
 def test_matches_a_comparison_of_all_lines(spark):
     texts = [*ODD_TEXTS[:-1], ODD_TEXTS[-1][:3000]]
-    for words in (8, 9, 10, 16, 17, 18, 32, 33, 34, 50):
+    for words in (1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 16, 17, 18, 32, 33, 34, 50):
         texts += ["\n".join(" ".join(x) for x in edited(words, words)[:4]), *(" ".join(x) for x in edited(words, words)[4:])]
     texts += ["a a a a a a a a a a", "a a a a a a a a a", "b a a a a a a a a a"]
     rows = line_dedup.repeated_lines(documents(spark, texts)).collect()
@@ -59,6 +59,13 @@ def test_lines_of_one_or_two_words_repeat_too(spark):
     assert {(r.doc_id, r.line_no, r.kept_doc_id, r.kept_line_no, r.changed_words) for r in rows} == {(1, 2, 0, 0, 0), (2, 1, 0, 3, 0)}
 
 
+def test_short_lines_with_one_word_changed(spark):
+    # Made-up notices.
+    texts = ["Copyright 2019 Example Company", "Copyright 2020 Example Company", "Chapter one", "Chapter two", "Subscribe to newsletter", "Subscribe newsletter"]
+    rows = line_dedup.repeated_lines(documents(spark, texts)).collect()
+    assert {(r.doc_id, r.kept_doc_id, r.changed_words) for r in rows} == {(1, 0, 1), (5, 4, 1)}
+
+
 def test_documents_without_their_repeated_lines(spark):
     first, second = sentence(1, 12), sentence(2, 12)
     docs = documents(spark, [f"{first}\nshort", f"{first}\n\n{second}", second, None, ""])
