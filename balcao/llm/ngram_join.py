@@ -15,7 +15,9 @@ near the threshold within one group:
 3. Each member is compared with its leader. Two members that together differ
    from the leader by little enough are similar, so the member nearest to the
    leader links all of those at once.
-4. Only the rest are looked up among the members, block by block.
+4. Only the rest are looked up among the members, one block of them and one
+   block of members at a time. In a large group, only those take part that share
+   a rare n-gram with another member.
 """
 
 from __future__ import annotations
@@ -33,7 +35,7 @@ from balcao.llm.components import components
 from balcao.llm.text import LOWER, SPACE, between, map_batches, mix, ragged, slices, window_hashes
 from balcao.plans.workspace import new_folder
 
-#: Members of a group that one task looks through at once.
+#: Members of a group that one task looks through at once, and how many it looks up.
 BLOCK = 1024
 
 
@@ -91,11 +93,14 @@ def part_hashes(grams: np.ndarray, sizes: np.ndarray, rule: Similarity) -> tuple
     """Hashes of the parts that each set is listed under, and their number for each set.
 
     `grams` holds the sets end to end. A set is dealt out once for its size class
-    and once for the next, so that it meets similar sets of either.
+    and once for the next, so that it meets similar sets of either. Sets that may
+    agree in empty parts alone are listed under their smallest n-grams too, as
+    unrelated sets would meet under an empty part.
     """
     bounds = rule.classes(int(sizes.max(initial=1)))
     keys, owners = [], []
     owner = np.repeat(np.arange(len(sizes)), sizes)
+    sparse = np.zeros(len(sizes), dtype=bool)
     for step in (0, 1):
         kind = np.searchsorted(bounds, np.maximum(sizes, 1), side="right") - 1 + step
         differ = 2 * (bounds[kind + 1] - 1) * rule.size_weight // rule.difference_weight
@@ -111,10 +116,16 @@ def part_hashes(grams: np.ndarray, sizes: np.ndarray, rule: Similarity) -> tuple
         holder = np.repeat(np.arange(len(sizes)), parts)
         number = (np.arange(len(sums)) - begins[holder]).astype(np.uint64)
         # Two sets can agree in empty parts alone only if both have more of them than there are spare parts.
-        hollow = np.bincount(holder[~filled], minlength=len(sizes)) > spare
-        listed = filled | hollow[holder]
-        keys.append(mix(sums + mix(number + (kind[holder].astype(np.uint64) << np.uint64(40))))[listed])
-        owners.append(holder[listed])
+        sparse |= np.bincount(holder[~filled], minlength=len(sizes)) > spare
+        keys.append(mix(sums + mix(number + (kind[holder].astype(np.uint64) << np.uint64(40))))[filled])
+        owners.append(holder[filled])
+    # The smallest n-gram that two similar sets share has few others before it in either.
+    some, of = grams[sparse[owner]], owner[sparse[owner]]
+    order = np.lexsort((some, of))
+    some, of = some[order], of[order]
+    early = np.arange(len(of)) - np.searchsorted(of, of) <= sizes[of] * rule.size_weight // rule.whole
+    keys.append(mix(some[early] ^ np.uint64(0x2545F4914F6CDD1D)))
+    owners.append(of[early])
     keys, owners = np.concatenate(keys), np.concatenate(owners)
     return keys[np.argsort(owners, kind="stable")], np.bincount(owners, minlength=len(sizes))
 
@@ -257,6 +268,47 @@ def link_block(rows: pd.DataFrame, rule: Similarity) -> list[tuple[int, int]]:
     return links
 
 
+def _with_rare_matches(placed: DataFrame, leaders: DataFrame, rule: Similarity) -> DataFrame:
+    """Leader and member of each row that can be similar to another one than the leader.
+
+    With the n-grams that the leader lacks in front, the first n-gram that two
+    similar sets share is near the start of both, and nearer in the smaller one.
+    """
+    size = F.size("grams")
+    ordered = F.concat(F.array_except("grams", "leader_grams"), F.array_intersect("grams", "leader_grams"))
+    early = F.slice(ordered, F.lit(1), F.floor(size * rule.size_weight / rule.whole).cast("int") + 1)
+    rare = placed.filter("leader != member").join(leaders, "leader")
+    rare = rare.select("leader", "member", "linked", size.alias("size"), F.posexplode(early).alias("place", "gram"))
+    small = F.col("place") <= F.floor(F.col("size") * rule.size_weight / rule.difference_weight)
+    shared = rare.groupBy("leader", "gram").agg(F.count("*").alias("times"), F.max(small).alias("small"), F.min("linked").alias("linked"))
+    shared = shared.filter("times > 1 and small and not linked").select("leader", "gram")
+    return rare.join(shared, ["leader", "gram"], "left_semi").select("leader", "member").distinct()
+
+
+def _cells(placed: DataFrame) -> DataFrame:
+    """Rows to compare, dealt so that every asking row meets every member of its group once.
+
+    A cell (leader, block, asking_block) holds about `BLOCK` members and as many asking rows.
+    """
+    counts = placed.groupBy("leader").agg(
+        F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.ceil(F.count_if(~F.col("linked")) / BLOCK).cast("int").alias("asking_blocks")
+    )
+    placed = placed.join(counts.filter("asking_blocks > 0"), "leader")
+    columns = ["leader", "member", "grams", "linked"]
+
+    def own(blocks: str):
+        return F.pmod(F.xxhash64("member"), F.col(blocks)).cast("int")
+
+    def every(blocks: str):
+        return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+
+    held = placed.select(*columns, own("blocks").alias("block"), every("asking_blocks").alias("asking_block"), F.lit(False).alias("asks"))
+    asking = placed.filter("not linked").select(
+        *columns, every("blocks").alias("block"), own("asking_blocks").alias("asking_block"), F.lit(True).alias("asks")
+    )
+    return held.union(asking)
+
+
 def _links(listed: DataFrame, classes: DataFrame, docs: DataFrame, rule: Similarity) -> DataFrame:
     """Enough links between class representatives to connect all that similar pairs connect."""
     spark = docs.sparkSession
@@ -292,16 +344,15 @@ def _links(listed: DataFrame, classes: DataFrame, docs: DataFrame, rule: Similar
     # What is left to look up: groups in which some member is not linked.
     placed = placed.withColumn("linked", F.col("linked") | (F.col("member") == F.col("nearest.member")))
     placed = placed.filter("members > 2 and widest + nearest.margin > 0").join(sets, "member")
-    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    columns = ["leader", "member", "grams", "linked"]
-    held = placed.select(*columns, F.pmod(F.xxhash64("member"), blocks).cast("int").alias("block"), F.lit(False).alias("asks"))
-    asking = placed.filter("not linked").select(*columns, F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), F.lit(True).alias("asks"))
+    large = placed.filter(F.col("members") > BLOCK)
+    large = large.join(written(_with_rare_matches(large, leaders, rule), "rare-matches"), ["leader", "member"], "left_semi")
+    placed = placed.filter(F.col("members") <= BLOCK).union(large.select(placed.columns))
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
         links = link_block(rows, rule) if rows["asks"].any() and not rows["asks"].all() else []
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
-    searched = held.union(asking).groupBy("leader", "block").applyInPandas(search, "a bigint, b bigint")
+    searched = _cells(placed).groupBy("leader", "block", "asking_block").applyInPandas(search, "a bigint, b bigint")
     return stars.union(searched)
 
 
