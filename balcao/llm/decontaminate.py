@@ -20,7 +20,7 @@ from balcao.llm.text import map_batches
 
 #: Edits allowed for each character of an item.
 EDIT_SHARE = 0.08
-#: Items with fewer characters occur by chance and are left out.
+#: Items with fewer characters resemble other text by chance and count only as exact whole words.
 LEAST_CHARS = 24
 #: Characters of items that one automaton holds.
 BLOCK_CHARS = 4_000_000
@@ -61,7 +61,7 @@ class Searcher:
     """Finds a block of items in texts."""
 
     def __init__(self, items: list[tuple[int, str]], edit_share: float):
-        self.items = [(i, t, int(edit_share * len(t))) for i, t in items]
+        self.items = [(i, t, int(edit_share * len(t)) if len(t) >= LEAST_CHARS else 0) for i, t in items]
         self.automaton = None
 
     def _build(self) -> None:
@@ -80,6 +80,7 @@ class Searcher:
         if self.automaton is None:
             self._build()
         text = normalise(text)
+        padded = f" {text} "
         spots: dict[int, set[int]] = {}
         for end, where in self.automaton.iter(text):
             for k, offset in where:
@@ -87,6 +88,11 @@ class Searcher:
         found = []
         for k, starts in spots.items():
             item, pattern, edits = self.items[k]
+            if len(pattern) < LEAST_CHARS:
+                whole = [a for a in starts if padded[a : a + len(pattern) + 2] == f" {pattern} "]
+                if whole:
+                    found.append((item, 0, min(whole) + len(pattern)))
+                continue
             best = None
             for a, b in _merged(sorted(starts), edits, len(pattern)):
                 distance, end = best_match(pattern, text[max(0, a) : b])
@@ -117,7 +123,7 @@ def _blocks(items: DataFrame, edit_share: float) -> Iterator[Searcher]:
     rows = items.select(F.col("item_id").cast("bigint").alias("item_id"), "text").dropna().distinct()
     for item, text in rows.toLocalIterator():
         text = normalise(text)
-        if len(text) < LEAST_CHARS:
+        if not text:
             continue
         block.append((item, text))
         size += len(text)
@@ -133,8 +139,8 @@ def find_passages(docs: DataFrame, items: DataFrame, edit_share: float = EDIT_SH
 
     Returns doc_id, item_id, edits, and match_end, the end of the match in the
     normalised text; one row for each document row and item found. Null and
-    empty texts contain nothing, and items without id or text, or shorter than
-    `LEAST_CHARS`, are not looked for.
+    empty texts contain nothing, and items without id or text are not looked
+    for. Items shorter than `LEAST_CHARS` must occur exactly, as whole words.
     """
     spark = docs.sparkSession
     schema = "doc_id bigint, item_id bigint, edits int, match_end bigint"
@@ -153,7 +159,8 @@ def find_passages(docs: DataFrame, items: DataFrame, edit_share: float = EDIT_SH
 
 
 def without_passages(docs: DataFrame, items: DataFrame, edit_share: float = EDIT_SHARE) -> DataFrame:
-    """The documents that contain no benchmark item, all columns unchanged."""
+    """The documents that contain no benchmark item, with or without an id; all columns unchanged."""
+    items = items.select(F.lit(0).alias("item_id"), "text")
     place = docs.columns.index("text")
     for searcher in _blocks(items, edit_share):
         held = docs.sparkSession.sparkContext.broadcast(searcher)

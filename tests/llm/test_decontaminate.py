@@ -40,6 +40,14 @@ def test_finds_edited_passages_and_leaves_the_rest(spark):
     assert decontaminate.without_passages(docs, items.limit(0)).count() == len(texts)
 
 
+def test_short_items_count_as_whole_words_and_ids_are_optional(spark):
+    items = spark.createDataFrame([(1, "水的沸点是多少？"), (2, "Who is it?"), (3, "?!")], "item_id long, text string")
+    docs = documents(spark, ["问题：水的沸点是多少？一百度。", "Tell me: who is it", "who is Italian, who is at", "?!"])
+    assert sorted((r.doc_id, r.item_id, r.edits, r.match_end) for r in decontaminate.find_passages(docs, items).collect()) == [(0, 1, 0, 10), (1, 2, 0, 17)]
+    without_ids = items.selectExpr("cast(null as long) item_id", "text")
+    assert sorted(r.doc_id for r in decontaminate.without_passages(docs, without_ids).collect()) == [2, 3]
+
+
 def test_items_are_searched_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(decontaminate, "BLOCK_CHARS", 100)
     items = spark.createDataFrame([(i, sentence(i, 30)) for i in range(4)], "item_id long, text string")
