@@ -382,10 +382,11 @@ def similar_documents(docs: DataFrame, rule: Similarity = Similarity()) -> DataF
 def without_near_copies(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
     """One document of each group of similar ones: that with the smallest doc_id.
 
-    Repeated rows of the kept document leave one. Rows without an id stay.
+    Repeated rows of the kept document leave one; different texts under its id
+    all stay. Rows without an id stay.
     """
     kept = similar_documents(docs, rule).filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).union(docs.filter("doc_id is null"))
+    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).union(docs.filter("doc_id is null"))
 
 
 def document_ngram_groups(spark: SparkSession, folder: str) -> DataFrame:
