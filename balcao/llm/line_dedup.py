@@ -218,11 +218,11 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     All columns stay as they are but `text`, and `n_chars` where there is one.
     Documents of which no word is left go; those that had none before stay.
     """
-    gone, rest = free_name(docs, "gone"), free_name(docs, "rest")
-    removed = repeated_lines(docs).groupBy(F.col("doc_id").alias("__id")).agg(F.collect_set("line_no").alias(gone))
+    gone, rest, key = free_name(docs, "gone"), free_name(docs, "rest"), free_name(docs, "key")
+    removed = repeated_lines(docs).groupBy(F.col("doc_id").alias(key)).agg(F.collect_set("line_no").alias(gone))
     lines = F.split("text", "\n")
     left = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone), lambda i: F.get(lines, i))
-    joined = docs.join(removed, docs["doc_id"] == removed["__id"], "left").withColumn(
+    joined = docs.join(removed, docs["doc_id"] == removed[key], "left").withColumn(
         rest, F.when(F.col(gone).isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
     )
     joined = joined.filter(F.col(gone).isNull() | F.col(rest).rlike(r"[^ \t\n\x0B\f\r]"))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from balcao.llm.text import SPACE, between, free_name, map_batches, slices, window_hashes
+from balcao.llm.text import SPACE, between, free_name, slices, window_hashes
 from balcao.plans.workspace import new_folder
 
 #: Most labelled rows used for learning.
@@ -105,24 +105,20 @@ def slice_statistics(part) -> dict[str, np.ndarray]:
     }
 
 
-def with_statistics(docs: DataFrame, name: str, text: str = "text", keep: list[str] | None = None) -> DataFrame:
-    """Add a struct column `name` with the counts of every whole text.
+def _statistics(texts: pa.Array) -> pa.Array:
+    parts = [slice_statistics(p) for p in slices(texts)]
+    columns = [pa.array(np.concatenate([p[c] for p in parts] or [[]]).astype(np.int64)) for c in COUNTS]
+    return pa.StructArray.from_arrays(columns, names=list(COUNTS))
 
-    A null text counts as an empty one. Other columns pass unchanged; `keep`
-    names those to keep.
-    """
-    kept = docs.columns if keep is None else keep
-    source = docs.select(*(docs[f"`{c}`"] for c in kept), docs[f"`{text}`"].alias("__text"))
-    schema = source.drop("__text").schema.add(name, StructType([StructField(c, LongType()) for c in COUNTS]))
 
-    def make(batch: pa.RecordBatch):
-        parts = [slice_statistics(p) for p in slices(batch.column(batch.num_columns - 1))]
-        if parts:
-            columns = [pa.array(np.concatenate([p[c] for p in parts]).astype(np.int64)) for c in COUNTS]
-            stats = pa.StructArray.from_arrays(columns, names=list(COUNTS))
-            yield {c: batch.column(i) for i, c in enumerate(kept)} | {name: stats}
+def with_statistics(docs: DataFrame, name: str, text: str = "text") -> DataFrame:
+    """Add a struct column `name` with the counts of every whole text.
 
-    return map_batches(source, schema, make)
+    A null text counts as an empty one. Only the text is sent to Python, and only
+    the counts come back.
+    """
+    counted = F.arrow_udf(_statistics, StructType([StructField(c, LongType()) for c in COUNTS]))
+    return docs.select("*", counted(docs[f"`{text}`"]).alias(name))
 
 
 @dataclass(frozen=True)
@@ -227,26 +223,28 @@ def base_failed(stats: str) -> Column:
     return (words < 20) | (100 * repeated > 30 * words)
 
 
-def fit_rules(measured: DataFrame, stats: str, labels: DataFrame, most_rows: int = MAX_LABELLED) -> list[list[Condition]]:
+def _labelled(labels: DataFrame, most_rows: int) -> DataFrame:
+    """About twice `most_rows` of the labelled ids, or all, chosen by a hash of the id."""
+    marked = labels.select(F.col("doc_id").alias("id"), "quality", F.xxhash64("doc_id").alias("order")).dropna()
+    share = min(1.0, 2 * most_rows / max(1, marked.count()))
+    return marked.filter(F.pmod("order", F.lit(1_000_000)) < int(1_000_000 * share))
+
+
+def fit_rules(measured: DataFrame, stats: str, labelled: DataFrame, most_rows: int = MAX_LABELLED) -> list[list[Condition]]:
     """Learn from the labelled rows among `measured` that pass the fixed rules.
 
-    At most `most_rows` of them, chosen by a hash of the id, reach the driver.
+    At most `most_rows` of them, the first by a hash of the id, reach the driver.
     """
-    marked = labels.select(F.col("doc_id").alias("__id"), F.col("quality").alias("__quality")).dropna()
-    rows = (
-        measured.filter(~base_failed(stats))
-        .join(marked, F.col("doc_id") == F.col("__id"))
-        .select("__quality", *(_ratio(stats, r).alias(r) for r in RATIOS), F.xxhash64("__id").alias("__order"), "__id")
-    )
-    # The hash is even, so this leaves about twice the rows wanted and few for each task to send.
-    share = min(1.0, 2 * most_rows / max(1, marked.count()))
     rows = (
-        rows.filter(F.pmod("__order", F.lit(1_000_000)) < int(1_000_000 * share))
-        .orderBy("__order", "__id")
+        measured.select("doc_id", stats)
+        .filter(~base_failed(stats))
+        .join(labelled, F.col("doc_id") == F.col("id"))
+        .select("quality", *(_ratio(stats, r).alias(r) for r in RATIOS), "order", "id")
+        .orderBy("order", "id")
         .limit(most_rows)
         .toPandas()
     )
-    return learn_rules({r: rows[r].to_numpy(float) for r in RATIOS}, rows["__quality"].to_numpy() == 0)
+    return learn_rules({r: rows[r].to_numpy(float) for r in RATIOS}, rows["quality"].to_numpy() == 0)
 
 
 def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -258,9 +256,9 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     folder = new_folder(spark, "text-statistics")
-    with_statistics(docs, "stats", keep=["doc_id"]).write.parquet(folder)
+    with_statistics(docs, "stats").select("doc_id", "stats").write.parquet(folder)
     measured = spark.read.parquet(folder)
-    rules = fit_rules(measured, "stats", labels)
+    rules = fit_rules(measured, "stats", _labelled(labels, MAX_LABELLED))
     return measured.select(
         "doc_id",
         "stats.*",
@@ -270,9 +268,16 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that pass the fixed and the learned rules, all columns unchanged."""
+    """The documents that pass the fixed and the learned rules, all columns unchanged.
+
+    The rules are learned from the labelled documents alone. Their ids are few, by
+    `MAX_LABELLED`, so they go to every task and no text is shuffled to find them.
+    """
     stats = free_name(docs, "stats")
-    rules = fit_rules(with_statistics(docs, stats, keep=["doc_id"]), stats, labels)
+    labelled = _labelled(labels, MAX_LABELLED)
+    ids = F.broadcast(labelled.select("id").distinct())
+    examples = docs.select("doc_id", "text").join(ids, F.col("doc_id") == F.col("id"), "left_semi")
+    rules = fit_rules(with_statistics(examples, "stats"), "stats", labelled)
     judged = with_statistics(docs, stats)
     return judged.filter(~base_failed(stats) & kept_by(rules, stats)).select(*(f"`{c}`" for c in docs.columns))
 

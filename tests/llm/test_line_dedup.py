@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 from balcao.llm import line_dedup
 from tests.llm.rows import ODD_TEXTS, documents, sentence
 
@@ -78,6 +80,8 @@ def test_documents_without_their_repeated_lines(spark):
         4: ("", 0),
     }
     assert line_dedup.without_repeated_lines(docs.limit(0)).count() == 0
+    clashing = docs.withColumns({c: F.lit(1) for c in ("__id", "key", "gone", "rest", "line")})
+    assert line_dedup.without_repeated_lines(clashing).drop("__id", "key", "gone", "rest", "line").exceptAll(out).count() == 0
 
 
 def test_runs_without_python_on_the_executors(spark):

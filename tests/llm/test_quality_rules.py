@@ -51,7 +51,7 @@ def test_learned_rules_reject_junk_and_keep_prose(spark):
 
 
 def test_keep_good_returns_the_columns_as_they_were(spark):
-    docs = documents(spark, [sentence(1, 40), None, "short"]).withColumn("stats", F.lit(1))
+    docs = documents(spark, [sentence(1, 40), None, "short"]).withColumns({c: F.lit(1) for c in ("stats", "id", "__text", "order")})
     out = rules.keep_good(docs, spark.createDataFrame([], LABELS))
     assert out.columns == docs.columns
     assert [r.doc_id for r in out.collect()] == [0]
