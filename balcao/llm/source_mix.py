@@ -11,6 +11,7 @@ joins and aggregates, and the same input always gives the same mix.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,8 +21,8 @@ from balcao.plans.workspace import new_folder
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 #: Documents of a source are laid out in this many independent stretches.
 STRETCHES = 4096
-#: Slots listed at once for one source; longer lists are spread over tasks first.
-SLOT_RUN = 4096
+#: Slots listed at once for one source, and runs of slots in a task.
+SLOT_RUN, TASK_RUNS = 4096, 8
 
 
 @dataclass(frozen=True)
@@ -46,7 +47,7 @@ def word_count(text: str) -> Column:
     return F.size(F.array_remove(F.split(F.coalesce(text, F.lit("")), WHITE_SPACE), "")).cast("long")
 
 
-def permuted(index: Column, size: Column, key: Column, rounds: int = 40) -> Column:
+def permuted(index: Column, size: Column, key: Column, rounds: int = 24) -> Column:
     """Where a pseudorandom permutation of 0 to size - 1 sends `index`.
 
     Each round pairs every index with another one and swaps the pair or not by
@@ -130,19 +131,19 @@ def _slots(sources: DataFrame, mix: Mix) -> DataFrame:
     ).select("source_no", "pass", full.alias("full"), tail.alias("tail"), words.alias("words")).filter("words > 0")
     last = F.ceil(F.greatest(F.col("words") - F.col("tail"), F.lit(0)) / mix.block)
     runs = per_pass.select("*", last.alias("last")).select("*", F.explode(F.sequence(F.lit(0), F.col("last"), F.lit(SLOT_RUN))).alias("run"))
-    runs = runs.repartition("source_no", "pass", "run")
+    # A run is one short row that becomes many, so the tasks are counted by slots, not by the size of their input.
+    blocks = (sources.agg(F.sum("target")).first()[0] or 0) / mix.block
+    runs = runs.repartition(ceil(blocks / (SLOT_RUN * TASK_RUNS)) + 1, "source_no", "pass", "run")
     slots = runs.select("*", F.explode(F.sequence("run", F.least("last", F.col("run") + SLOT_RUN - 1))).alias("slot"))
     key = F.xxhash64("source_no", "pass")
     of_full = permuted(F.col("slot") - 1, F.greatest("full", F.lit(1)), key)
     rest = F.col("words") - F.col("tail") - (F.col("slot") - 1) * mix.block
     limit = F.when(F.col("slot") == 0, F.least("tail", "words")).otherwise(F.least(F.lit(mix.block), rest))
-    blocks = F.ceil(sources.agg(F.sum("target")).scalar() / mix.block)
-    shards = F.greatest(F.ceil(blocks / mix.shard), F.lit(1))
     return slots.select(
         "source_no",
         F.when(F.col("slot") == 0, F.col("full")).otherwise(of_full).alias("block"),
         limit.cast("long").alias("limit"),
-        F.pmod(F.xxhash64(F.lit("shard"), "source_no", "pass", "slot"), shards).alias("shard"),
+        F.pmod(F.xxhash64(F.lit("shard"), "source_no", "pass", "slot"), F.lit(ceil(blocks / mix.shard) or 1)).alias("shard"),
         F.xxhash64(F.lit("place"), "source_no", "pass", "slot").alias("place"),
     ).filter("limit > 0")
 
