@@ -62,14 +62,17 @@ def json_string_array(value: Column) -> Column:
 def is_broken(text: str = "texto") -> Column:
     """True for a non-blank line that is not one complete JSON object.
 
-    Wrapped in an array with a second element, an object followed by anything
-    else gives another length or no array at all. The JSON functions accept
-    single quotes, so quotes outside of double-quoted text are looked for.
+    In an array, followed by a mark made from the line itself, a complete object
+    leaves the mark as the second element; a cut, doubled or continued one does
+    not. The JSON functions accept single quotes, and text in quotes with a raw
+    control character gives no row, so both are looked for where they occur.
     """
     t = F.col(text)
-    alone = F.json_array_length(F.concat(F.lit("["), t, F.lit(",0]"))).eqNullSafe(2) & t.rlike(r"^\s*\{")
-    outside = F.regexp_replace(t, r'"(?:[^"\\]++|\\.)*+"', "")
-    return ~alone | (t.contains("'") & outside.contains("'"))
+    mark = F.hex(F.xxhash64(t))
+    marked = F.get_json_object(F.concat(F.lit("["), t, F.lit(',"'), mark, F.lit('"]')), "$[1]")
+    alone = marked.eqNullSafe(mark) & t.rlike(r"^\s*\{")
+    outside = F.regexp_replace(t, r'"(?:[^"\\\x00-\x1F]++|\\.)*+"', "")
+    return ~alone | (t.rlike(r"['\x00-\x1F]") & outside.rlike("""['"]"""))
 
 
 def _parse(lines: DataFrame, wire: T.StructType, fields: dict[str, Column]) -> DataFrame:

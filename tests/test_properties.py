@@ -77,7 +77,12 @@ def customer_line(draw):
         if draw(st.booleans()):
             obj[field] = draw(JSON_VALUES)
     text = json.dumps(obj, ensure_ascii=draw(st.booleans()))
-    kind = draw(st.sampled_from(["ok", "ok", "ok", "cut", "blank", "array"]))
+    kind = draw(st.sampled_from(["ok", "ok", "ok", "cut", "blank", "array", "continued", "control"]))
+    if kind == "continued":  # a complete object followed by something else
+        return text + draw(st.sampled_from([",0]", ",0] x", "]", ",", " x", "}", '"', text, f",{text}]", ',"a"]']))
+    if kind == "control":  # a raw control character somewhere in the line
+        at = draw(st.integers(0, len(text)))
+        return text[:at] + draw(st.sampled_from("\t\r\x01")) + text[at:]
     if kind == "cut":
         return text[: max(1, len(text) // 2)]
     if kind == "blank":
@@ -87,6 +92,15 @@ def customer_line(draw):
     return text
 
 
+def is_object(text):
+    import json
+
+    try:
+        return isinstance(json.loads(text), dict)
+    except ValueError:
+        return False
+
+
 def python_reading(text):
     """The customer line rule read with Python's json module."""
     import datetime as dt
@@ -128,6 +142,7 @@ def test_customer_json_parser_matches_python(spark, lines):
     got = {r.linha: ("blank" if r.vazia else tuple(r[f] for f in FIELDS)) for r in parsed}
     want = {i + 1: python_reading(t) for i, t in enumerate(lines)}
     assert got == want
+    assert {r.linha for r in parsed if r.quebrada} == {i + 1 for i, t in enumerate(lines) if t.strip() and not is_object(t)}
 
 
 # Payment field values of random JSON types, made up for the test.

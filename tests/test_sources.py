@@ -371,7 +371,7 @@ def test_inferred_csv_binds_each_file_by_its_own_header(spark):
 def test_only_one_complete_object_is_a_json_line(spark):
     from balcao.sources import json_lines
 
-    broken = ['{"id": 1} lixo', '{"id": 2}{"id": 3}', "{'id': 4}", '{"id": 5}]', '{"id": 6}}', '{"id": 7},{"id": 8}', '{"id": NaN}', '{"id": 9', "[1]", "7"]
+    broken = ['{"id": 1} lixo', '{"id": 2}{"id": 3}', "{'id': 4}", '{"id": 5},0]', '{"id": 7},0] x', '{"id": 8, "nome": "a\tb"}', '{"id": 5}]', '{"id": 6}}', '{"id": 7},{"id": 8}', '{"id": NaN}', '{"id": 9', "[1]", "7"]
     whole = ['{"id": 1}', ' {"id": 2, "nome": "D\'Ávila \\" \'x\'"} ', '{"id": 3, "id": 3}', "{}"]
     lines = spark.createDataFrame([("a", i, t) for i, t in enumerate(broken + whole)], "arquivo string, linha long, texto string")
     assert sorted(r.linha for r in json_lines.broken_lines(lines).collect()) == list(range(len(broken)))
