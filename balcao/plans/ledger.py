@@ -32,13 +32,14 @@ def current_orders(lines: DataFrame, sep: str = ";") -> DataFrame:
     return latest_by_key(rows.select(*ORDER_COLUMNS, arrival().alias("_ordem")), "id_pedido").select(*ORDER_COLUMNS)
 
 
-def payments_per_order(lines: DataFrame) -> DataFrame:
-    """Payments of each order: number, declined ones, approved amount and latest approval.
+def distinct_payments(lines: DataFrame) -> DataFrame:
+    """Payments that name an order. Rows equal in all fields are one payment that was sent again."""
+    return scan_payments(lines).where(F.col("id_pedido").isNotNull()).distinct()
 
-    Rows equal in all fields are one payment that was sent again.
-    """
-    payments = scan_payments(lines).where(F.col("id_pedido").isNotNull()).distinct()
-    return payments.groupBy("id_pedido").agg(
+
+def payments_per_order(lines: DataFrame) -> DataFrame:
+    """Payments of each order: number, declined ones, approved amount and latest approval."""
+    return distinct_payments(lines).groupBy("id_pedido").agg(
         F.count("*").alias("pagamentos"),
         F.count(F.when(~F.col("status"), 1)).alias("recusados"),
         F.coalesce(F.sum(F.when(F.col("status"), F.col("valor_pagamento"))), F.lit(0)).cast(VALUE_TYPE).alias("valor_aprovado"),
@@ -118,18 +119,23 @@ def customer_profiles(customers: DataFrame, orders: DataFrame, payments: DataFra
     )
 
 
-def run_settle_orders(spark: SparkSession, settings: Settings) -> str:
-    """Write the settlement ledger to ``paths.output``.
+def quarantine_broken_lines(settings: Settings, order_lines: DataFrame, payment_lines: DataFrame | None, sep: str) -> None:
+    """Set malformed order lines and broken payment lines aside, with their text as stored.
 
-    Malformed order lines and broken payment lines go to the folders ``pedidos``
-    and ``pagamentos`` under ``paths.quarantine``, with their text as stored.
+    They go to the folders ``pedidos`` and ``pagamentos`` under ``paths.quarantine``.
     """
-    _, sep = _csv_options(settings, "pedidos_csv", ";")
-    order_lines, payment_lines = load_lines(spark, settings, "pedidos"), load_lines(spark, settings, "pagamentos")
     quarantine = _path(settings, "quarantine").rstrip("/")
     bad = _parsed_orders(order_lines, sep).where(F.col("motivo").isNotNull())
     write_parquet_overwrite(bad.select("arquivo", "linha", F.col("original").alias("texto"), "motivo"), f"{quarantine}/pedidos")
-    write_parquet_overwrite(broken_lines(payment_lines), f"{quarantine}/pagamentos")
+    if payment_lines is not None:
+        write_parquet_overwrite(broken_lines(payment_lines), f"{quarantine}/pagamentos")
+
+
+def run_settle_orders(spark: SparkSession, settings: Settings) -> str:
+    """Write the settlement ledger to ``paths.output`` and set unusable lines aside."""
+    _, sep = _csv_options(settings, "pedidos_csv", ";")
+    order_lines, payment_lines = load_lines(spark, settings, "pedidos"), load_lines(spark, settings, "pagamentos")
+    quarantine_broken_lines(settings, order_lines, payment_lines, sep)
     ledger = settle(current_orders(order_lines, sep), payments_per_order(payment_lines))
     return write_parquet_overwrite(ledger, _path(settings, "output"))
 
