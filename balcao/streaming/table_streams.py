@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from balcao.plans.workspace import new_folder
 from balcao.sources.tables import read_table, table_path
-from balcao.streaming import jobs
+from balcao.streaming import jobs, unpaid
 from balcao.streaming.sources import read_appended, read_latest_snapshot
 
 
@@ -63,3 +63,22 @@ def stream_monthly_order_totals(spark: SparkSession, folder: str) -> DataFrame:
     base = new_folder(spark, "stream-mensal")
     jobs.monthly_order_totals(spark, table_path(folder, "pedidos"), f"{base}/saida", f"{base}/checkpoint")
     return jobs.closed_monthly_totals(spark, f"{base}/saida")
+
+
+def stream_unpaid_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders still unpaid seven days after they were made, as orders and payments stream in."""
+    base = new_folder(spark, "stream-abertos")
+    unpaid.report_unpaid_orders(
+        spark, table_path(folder, "pedidos"), table_path(folder, "pagamentos"), f"{base}/saida", f"{base}/checkpoint", 7
+    )
+    return unpaid.unpaid_orders(spark, f"{base}/saida")
+
+
+UNPAID_ORDERS_SQL = """
+SELECT id_pedido, id_cliente, uf, CAST(valor_unitario * quantidade AS DECIMAL(38,2)) AS valor_total,
+       data_criacao + INTERVAL 168 HOURS AS vencimento
+FROM pedidos o
+WHERE data_criacao + INTERVAL 168 HOURS < (SELECT MAX(data_processamento) FROM pagamentos)
+  AND NOT EXISTS (SELECT 1 FROM pagamentos p
+                  WHERE p.id_pedido = o.id_pedido AND status AND data_processamento <= data_criacao + INTERVAL 168 HOURS)
+"""

@@ -1,12 +1,15 @@
 """Streaming jobs: results after a stop and restart, without loss or repeats."""
 
+import datetime as dt
+import os
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from balcao.operators.orders import customer_totals
-from balcao.sources.schemas import LINES_SCHEMA, ORDER_SCHEMA
-from balcao.streaming import jobs
+from balcao.sources.schemas import LINES_SCHEMA, ORDER_SCHEMA, PAYMENT_SCHEMA
+from balcao.streaming import jobs, unpaid
 from balcao.streaming.sources import read_appended, read_latest_snapshot
 
 HEADER = "ID_PEDIDO;PRODUTO;VALOR_UNITARIO;QUANTIDADE;DATA_CRIACAO;UF;ID_CLIENTE"
@@ -226,3 +229,39 @@ def test_replayed_batches_replace_their_folder_and_partial_ones_are_ignored(spar
     os.makedirs(f"{root}/lote=000000001")  # a batch stopped before its commit
     assert committed_batches(spark, root) == [0]
     assert read_appended(spark, root, jobs.TOTALS_CHANGE_SCHEMA).count() == 1
+
+
+@pytest.mark.parametrize("payments_first", [True, False])
+def test_unpaid_orders_do_not_depend_on_arrival(spark, scratch, payments_first):
+    """Made-up orders and payments, landed file by file with a restart after each pair."""
+    day = dt.datetime(2025, 1, 1)
+
+    def order(name, after):
+        return (name, "TV", Decimal("2.00"), 3, None if after is None else day + dt.timedelta(days=after), "SP", 1)
+
+    def payment(name, after, status=True):
+        return (name, "PIX", Decimal("6.00"), status, None if after is None else day + dt.timedelta(days=after), None)
+
+    orders = [
+        [order("paid", 0), order("open", 0), order("open", 0), order("late", 0), order("timeless", None)],
+        [order("young", 30), order("old", -300), order("late", 1)],
+        [order("never", 2)],
+    ]
+    payments = [
+        [payment("open", 1, False), payment("late", 7.5), payment("none", 20), payment("open", None)],
+        [payment("paid", 7)],  # made in time, but known only after the order was reported
+        [payment("young", 37)],
+    ]
+    landed, out, ckpt = {k: f"{scratch}/{k}" for k in ("orders", "payments")}, f"{scratch}/out", f"{scratch}/ckpt"
+    for side in landed.values():
+        os.makedirs(side)
+    steps = [("orders", o, ORDER_SCHEMA) for o in orders], [("payments", p, PAYMENT_SCHEMA) for p in payments]
+    for i, pair in enumerate(zip(*(reversed(steps) if payments_first else steps), strict=True)):
+        for side, rows, schema in pair:
+            land(spark, rows, landed[side], f"{i}", schema)
+            unpaid.report_unpaid_orders(spark, landed["orders"], landed["payments"], out, ckpt)
+    rows = sorted(r.id_pedido for r in unpaid.unpaid_orders(spark, out).collect())
+    assert rows == ["late", "never", "old", "open", "open"]
+    ledger = read_appended(spark, out, unpaid.LEDGER).collect()
+    assert sum(r.linhas for r in ledger if r.id_pedido == "open") == 2
+    assert len([r for r in ledger if r.id_pedido == "open"]) == 1
