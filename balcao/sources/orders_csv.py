@@ -23,6 +23,7 @@ from balcao.functions import (
     strict_decimal,
     strict_timestamp_ntz,
 )
+from balcao.plans.workspace import stored
 from balcao.sources.errors import MalformedDataError
 from balcao.sources.lines import file_batch, file_month
 from balcao.sources.schemas import ORDER_COLUMNS
@@ -126,30 +127,46 @@ def scan_orders(lines: DataFrame, sep: str = ";", header: bool = True) -> DataFr
     return parse_order_lines(lines, sep, header).where("dados").select(*ORDER_COLUMNS)
 
 
-def bind_by_header(lines: DataFrame, sep: str = ";") -> DataFrame:
-    """Order lines with their fields put into the declared order, by the header of their own file.
+def order_fields(lines: DataFrame, sep: str = ";") -> DataFrame:
+    """Each line's fields in the declared order, by the header of its own file.
 
     Names are compared without case and outer spaces; of a repeated name the
     first counts, a column that the header lacks is empty, and other fields are
-    left out. A line with more or fewer fields than its header gets a field too
-    many, which lenient reads ignore and the others report. ``original`` holds
-    the line as stored.
+    left out. Adds ``limpo`` (the line without its trailing CR), ``campos`` and
+    ``desigual``: whether the line has more or fewer fields than its header.
+
+    The headers, one row per file, are written first, so that Spark knows how few
+    they are and does not shuffle the lines to find them.
     """
     pattern = separator_pattern(sep)
     headers = lines.where(F.col("linha") == 1).groupBy("arquivo").agg(F.min("texto").alias("texto"))
     header = F.lower(F.regexp_replace(drop_trailing_cr("texto"), "^\uFEFF", ""))
     names = F.transform(F.split(header, pattern, -1), lambda name: F.trim(name))
+    headers = stored(headers.select("arquivo", names.alias("_nomes")), "cabecalhos")
     text = drop_trailing_cr("texto")
     fields = F.split(text, pattern, -1)
     ordered = [
-        F.coalesce(F.get(fields, F.array_position("_nomes", F.lit(name)).cast("int") - 1), F.lit(""))
+        F.coalesce(F.get("_partes", F.array_position("_nomes", F.lit(name)).cast("int") - 1), F.lit(""))
         for name in ORDER_COLUMNS
     ]
-    uneven = F.when(F.size(fields) == F.size("_nomes"), F.lit("")).otherwise(F.lit(sep))
-    bound = F.when((F.col("linha") == 1) | (text == ""), text).otherwise(F.concat(F.concat_ws(sep, *ordered), uneven))
-    return lines.join(headers.select("arquivo", names.alias("_nomes")), "arquivo", "left").select(
-        "arquivo", "linha", bound.alias("texto"), F.col("texto").alias("original")
+    split = lines.join(headers, "arquivo", "left").select(
+        "arquivo", "linha", "texto", "_nomes", once(text.alias("limpo"), fields.alias("_partes"))
     )
+    uneven = ~F.size("_partes").eqNullSafe(F.size("_nomes"))
+    return split.select("arquivo", "linha", "texto", "limpo", F.array(*ordered).alias("campos"), uneven.alias("desigual"))
+
+
+def bind_by_header(lines: DataFrame, sep: str = ";") -> DataFrame:
+    """Order lines with their fields put into the declared order; see :func:`order_fields`.
+
+    A line with more or fewer fields than its header gets a field too many, which
+    lenient reads ignore and the others report. ``original`` holds the line as stored.
+    """
+    bound = F.concat(F.array_join("campos", sep), F.when(F.col("desigual"), F.lit(sep)).otherwise(F.lit("")))
+    kept = F.when((F.col("linha") == 1) | (F.col("limpo") == ""), F.col("limpo")).otherwise(bound)
+    # Readers drop one trailing CR; a second one is part of the last field and must stay.
+    text = F.when(kept.endswith("\r"), F.concat(kept, F.lit("\r"))).otherwise(kept)
+    return order_fields(lines, sep).select("arquivo", "linha", text.alias("texto"), F.col("texto").alias("original"))
 
 
 def scan_orders_by_header(lines: DataFrame, sep: str = ";") -> DataFrame:

@@ -2,11 +2,18 @@
 
 import pytest
 
+from balcao.plans import account_queries as aq
 from balcao.plans import table_queries as tq
 from balcao.streaming import table_streams as ts
 from tests.compare import diff_multisets, duck_rows, norm
 
 CASES = {
+    "job_customer_accounts": (aq.job_customer_accounts, aq.CUSTOMER_ACCOUNTS_SQL),
+    "job_order_history": (aq.job_order_history, aq.ORDER_HISTORY_SQL),
+    "customer_value_rank": (aq.customer_value_rank, aq.CUSTOMER_VALUE_RANK_SQL),
+    "payment_sessions": (aq.payment_sessions, aq.PAYMENT_SESSIONS_SQL),
+    "order_type_drift": (aq.order_type_drift, aq.ORDER_TYPE_DRIFT_SQL),
+    "stream_unpaid_orders": (ts.stream_unpaid_orders, ts.UNPAID_ORDERS_SQL),
     "check_join_keys": (tq.check_join_keys, tq.JOIN_KEYS_SQL),
     "product_affinity": (tq.product_affinity, tq.PRODUCT_AFFINITY_SQL),
     "job_settle_orders": (tq.job_settle_orders, tq.SETTLE_ORDERS_SQL),
