@@ -26,8 +26,8 @@ from balcao.llm.text import Slice, between, map_batches, slices
 CUT_BITS = np.uint64((1 << 9) - 1)
 WINDOW = 16
 #: Words and chunks remembered by a worker; older ones are encoded again.
-MOST_WORDS = 300_000
-MOST_CHUNKS = 20_000
+MOST_WORDS = 200_000
+MOST_CHUNKS = 10_000
 
 
 class Memory:
@@ -36,13 +36,15 @@ class Memory:
     def __init__(self, most: int):
         self.most, self.new, self.old = most, {}, {}
 
+    def missing(self, keys: set) -> set:
+        """Those of the keys that are not remembered; the others count as asked for."""
+        keys = keys.difference(self.new)
+        known = [k for k in keys if k in self.old]
+        self.new.update((k, self.old[k]) for k in known)
+        return keys.difference(known)
+
     def __contains__(self, key) -> bool:
-        if key in self.new:
-            return True
-        if key in self.old:
-            self[key] = self.old[key]
-            return True
-        return False
+        return not self.missing({key})
 
     def __setitem__(self, key, value) -> None:
         self.new[key] = value
@@ -70,23 +72,26 @@ class ChunkCoder:
         return list(zip((" ".join(map(str, i)) for i in ids), self.tokenizer.decode_batch(ids, skip_special_tokens=False), strict=True))
 
     def _learn(self, words: set[bytes]) -> None:
-        new = [w for w in words if w not in self.words]
+        new = list(self.words.missing(words))
         for word, code in zip(new, self._encode([w.decode() for w in new]), strict=True):
             self.words[word] = code
 
     def _join(self, words: list[bytes]) -> tuple[str, str]:
         codes = [c for c in map(self.words.new.__getitem__, words) if c[0]]
-        return " ".join([c[0] for c in codes]), " ".join([c[1] for c in codes])
+        if not codes:
+            return "", ""
+        ids, texts = zip(*codes, strict=True)
+        return " ".join(ids), " ".join(texts)
 
     def encode(self, part: Slice) -> Iterator[tuple[str, str]]:
         """Ids in decimal, joined by blanks, and the decoded text, for each text of a slice."""
         texts = [cut_chunks(part, i) for i in range(part.size)]
-        new = {c for chunks in texts for c in chunks if c not in self.chunks}
-        inner = {c: _inner_words(c) for c in new}
-        spanning = [_spanning_words(chunks) for chunks in texts]
-        self._learn({w for _, words, _ in inner.values() for w in words} | {w for words in spanning for w in words})
-        for chunk, (_, words, _) in inner.items():
-            self.chunks[chunk] = self._join(words)
+        inner = {c: _inner_words(c) for c in set().union(*texts)}
+        spanning = [_spanning_words([inner[c] for c in chunks], chunks) for chunks in texts]
+        new = self.chunks.missing(set(inner))
+        self._learn(set().union(*(inner[c][1] for c in new), *spanning))
+        for chunk in new:
+            self.chunks[chunk] = self._join(inner[chunk][1])
         for chunks, words in zip(texts, spanning, strict=True):
             codes = [self._join([words[0]])]
             for chunk, word in zip(chunks, words[1:], strict=True):
@@ -112,11 +117,10 @@ def _inner_words(chunk: bytes) -> tuple[bytes, list[bytes], bytes]:
     return head, words, tail
 
 
-def _spanning_words(chunks: list[bytes]) -> list[bytes]:
+def _spanning_words(parts: list[tuple[bytes, list[bytes], bytes]], chunks: list[bytes]) -> list[bytes]:
     """The words at the cuts, put together: one before each chunk's whole words, and the last."""
     out, open_word = [], b""
-    for chunk in chunks:
-        head, _, tail = _inner_words(chunk)
+    for (head, _, tail), chunk in zip(parts, chunks, strict=True):
         if len(head) == len(chunk):  # no blank: the word goes on
             open_word += head
             out.append(b"")
@@ -147,6 +151,8 @@ _CODERS: dict[str, ChunkCoder] = {}
 def _coder(definition: str) -> ChunkCoder:
     """One coder per worker process, kept between tasks."""
     if definition not in _CODERS:
+        # Spark has a worker for each core; threads of the tokenizer's own would only add work.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         _CODERS.clear()
         _CODERS[definition] = ChunkCoder(definition)
     return _CODERS[definition]

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from balcao.llm.text import SPACE, between, free_name, slices, window_hashes
+from balcao.llm.text import SLICE_BYTES, SPACE, between, free_name, slices, window_hashes
 from balcao.plans.workspace import new_folder
 
 #: Most labelled rows used for learning.
@@ -106,7 +106,7 @@ def slice_statistics(part) -> dict[str, np.ndarray]:
 
 
 def _statistics(texts: pa.Array) -> pa.Array:
-    parts = [slice_statistics(p) for p in slices(texts)]
+    parts = [slice_statistics(p) for p in slices(texts, SLICE_BYTES // 4)]
     columns = [pa.array(np.concatenate([p[c] for p in parts] or [[]]).astype(np.int64)) for c in COUNTS]
     return pa.StructArray.from_arrays(columns, names=list(COUNTS))
 

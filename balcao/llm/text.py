@@ -1,7 +1,7 @@
 """Vectorised work on Arrow text columns.
 
 Spark hands each task its rows as Arrow batches. The helpers here cut a batch
-into slices of a few megabytes and compute hashes of words, lines and windows
+into slices of a megabyte and compute hashes of words, lines and windows
 for a whole slice at once, straight on the UTF-8 bytes.
 """
 
