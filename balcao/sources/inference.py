@@ -30,8 +30,8 @@ def infer_csv(spark: SparkSession, lines: DataFrame, sep: str = ",", header: boo
     With ``header``, line 1 of each file names that file's fields, so files
     with another column order are read properly: every column holds the values
     of its own name. Columns come in the order of the first file, then names
-    that only later files have. A short line leaves its last fields null; fields
-    beyond the header are dropped.
+    that only later files have; without any data line they are all text. A short
+    line leaves its last fields null; fields beyond the header are dropped.
     """
     data = lines.where(drop_trailing_cr("texto") != F.lit(""))
     text = drop_trailing_cr("texto")
@@ -60,6 +60,8 @@ def infer_csv(spark: SparkSession, lines: DataFrame, sep: str = ",", header: boo
     data = data.select(text.alias("texto"))
     reader = spark._jsparkSession.read().option("sep", sep).option("header", "false")
     df = DataFrame(reader.option("inferSchema", "true").csv(_text_dataset(spark, data)), spark)
+    if not df.columns and names:  # headers only: the names are known, the types are not
+        return spark.createDataFrame([], ", ".join(f"`{name}` string" for name in names))
     return df.toDF(*names) if len(names) == len(df.columns) else df
 
 

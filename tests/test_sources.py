@@ -410,3 +410,10 @@ def test_orders_bound_by_header_name(spark):
     odd = [("c", 1, " uf ;ID_PEDIDO;UF;outra"), ("c", 2, "SP;p;RJ;1;2"), ("c", 3, "MG")]
     got = orders_csv.scan_orders_by_header(spark.createDataFrame(odd, schema)).collect()
     assert sorted((r.uf, r.id_pedido, r.produto) for r in got) == [("MG", None, None), ("SP", "p", None)]
+
+
+def test_inferred_csv_of_headers_alone_keeps_their_names(spark):
+    from balcao.sources.inference import infer_csv
+
+    lines = spark.createDataFrame([("a", 1, "ID;NOME\r"), ("b", 1, "NOME;UF")], LINES_SCHEMA)
+    assert infer_csv(spark, lines, sep=";").dtypes == [("ID", "string"), ("NOME", "string"), ("UF", "string")]
