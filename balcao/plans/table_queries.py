@@ -17,7 +17,6 @@ from balcao.plans import jobs, ledger, reports
 from balcao.plans.workspace import new_folder
 from balcao.sources import json_lines, orders_csv, sinks, staff_csv
 from balcao.sources.inference import infer_csv, infer_json
-from balcao.sources.lines import guard_readable
 from balcao.sources.tables import read_table, table_path
 
 YEAR = 2025
@@ -469,8 +468,7 @@ def scan_failfast(spark: SparkSession, folder: str) -> DataFrame:
 
 def scan_guarded(spark: SparkSession, folder: str) -> DataFrame:
     """Data lines per order file, warning on empty files."""
-    lines = guard_readable(jobs.load_lines(spark, _settings(folder), "pedidos"))
-    return orders_csv.order_file_summary(lines)
+    return orders_csv.order_file_summary(jobs.load_lines(spark, _settings(folder), "pedidos"))
 
 
 def quarantine_bad_order_lines(spark: SparkSession, folder: str) -> DataFrame:

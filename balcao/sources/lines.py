@@ -11,6 +11,9 @@ counts, strict types) is explicit and identical for both kinds of input.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -110,16 +113,23 @@ def land_lines(spark: SparkSession, paths: str | list[str], table: str) -> str:
     return table
 
 
-def guard_readable(df: DataFrame) -> DataFrame:
-    """Read all of ``df`` once, to turn an undecodable file anywhere in the input
-    into :class:`CorruptInputError` before a job starts on it."""
+@contextmanager
+def read_errors() -> Iterator[None]:
+    """Around an action: an undecodable file anywhere in its input raises
+    :class:`CorruptInputError`, a missing one :class:`MissingInputError`."""
     try:
-        df.write.format("noop").mode("overwrite").save()
+        yield
     except Exception as err:  # Spark wraps codec errors in several types
         text = str(err)
         if "PATH_NOT_FOUND" in text or "FileNotFoundException" in text:
             raise MissingInputError(text.splitlines()[0]) from err
         raise CorruptInputError(f"input cannot be decoded: {text.splitlines()[0]}") from err
+
+
+def guard_readable(df: DataFrame) -> DataFrame:
+    """Read all of ``df`` once, so that :func:`read_errors` come before a job starts on it."""
+    with read_errors():
+        df.write.format("noop").mode("overwrite").save()
     return df
 
 

@@ -25,7 +25,7 @@ from balcao.functions import (
 )
 from balcao.plans.workspace import stored
 from balcao.sources.errors import MalformedDataError
-from balcao.sources.lines import file_batch, file_month
+from balcao.sources.lines import file_batch, file_month, read_errors
 from balcao.sources.schemas import ORDER_COLUMNS
 
 log = logging.getLogger(__name__)
@@ -280,8 +280,8 @@ def malformed_message(err: Exception) -> str:
 
 def order_file_summary(lines: DataFrame, header: bool = True, warn: bool = True) -> DataFrame:
     """One row per file: ``arquivo``, ``linhas_dados`` (data lines, repeats
-    counted) and ``vazio`` (no data lines). Logs a warning naming each empty
-    file; an empty file is not an error."""
+    counted) and ``vazio`` (no data lines). With ``warn``, a warning names each
+    empty file, which is not an error; an unreadable file is one."""
     t = drop_trailing_cr("texto")
     is_data = t != F.lit("")
     if header:
@@ -291,7 +291,9 @@ def order_file_summary(lines: DataFrame, header: bool = True, warn: bool = True)
     )
     summary = summary.withColumn("vazio", F.col("linhas_dados") == 0)
     if warn:
-        # Only the names of empty files come back, one short row per file.
+        # The files are read here and never again; only the names of empty ones come back.
+        with read_errors():
+            summary = stored(summary, "resumo-arquivos")
         for row in summary.where("vazio").select("arquivo").collect():
             log.warning("order file has no data lines: %s", row["arquivo"])
     return summary

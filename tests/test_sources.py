@@ -389,6 +389,9 @@ def test_one_corrupt_part_among_good_ones_is_reported(spark, scratch):
         file.write(b"PAR1 not a table PAR1")
     with pytest.raises(CorruptInputError):
         lines.guard_readable(spark.read.schema("id long").parquet(f"{scratch}/t"))
+    read = spark.read.schema("arquivo string, linha long, texto string").parquet(f"{scratch}/t")
+    with pytest.raises(CorruptInputError):
+        orders_csv.order_file_summary(read)
 
 
 def test_orders_bound_by_header_name(spark):
