@@ -31,9 +31,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from balcao.llm.text import LOWER, SPACE, between, map_batches, mix, ragged, slices, window_hashes
+from balcao.llm.text import LOWER, SPACE, among, between, map_batches, mix, ragged, slices, window_hashes
 from balcao.operators.components import components
-from balcao.plans.workspace import new_folder
+from balcao.plans.workspace import new_folder, stored
 
 #: Members of a group that one task looks through at once, and how many it looks up.
 BLOCK = 1024
@@ -130,39 +130,58 @@ def part_hashes(grams: np.ndarray, sizes: np.ndarray, rule: Similarity) -> tuple
     return keys[np.argsort(owners, kind="stable")], np.bincount(owners, minlength=len(sizes))
 
 
+def _identities(grams: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two hashes of each set, which identify it."""
+    ends = np.cumsum(sizes)
+    sums = np.concatenate(([np.uint64(0)], np.cumsum(grams)))
+    mixed = np.concatenate(([np.uint64(0)], np.cumsum(mix(grams ^ np.uint64(0x5851F42D4C957F2D)))))
+    return (sums[ends] - sums[ends - sizes]).view(np.int64), (mixed[ends] - mixed[ends - sizes]).view(np.int64)
+
+
 def _listed(docs: DataFrame, rule: Similarity) -> DataFrame:
-    """Per document: size of its set, two hashes that identify the set, and the hashes of its parts.
+    """Per document: size of its set and two hashes that identify the set."""
+
+    def make(batch: pa.RecordBatch):
+        for part in slices(batch.column(1)):
+            grams, sizes = slice_sets(part, rule.words)
+            set_a, set_b = _identities(grams, sizes)
+            yield {
+                "doc_id": batch.column(0).slice(part.first, part.size),
+                "n_shingles": pa.array(sizes),
+                "set_a": pa.array(set_a, mask=sizes == 0),
+                "set_b": pa.array(set_b, mask=sizes == 0),
+            }
+
+    schema = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint"
+    return map_batches(docs.select(F.col("doc_id").cast("bigint"), "text"), schema, make)
+
+
+def _parts(docs: DataFrame, rule: Similarity) -> DataFrame:
+    """A row for each part that a document's set is listed under.
 
-    Of equal sets, each task lists the parts of the first alone.
+    Of equal sets, each task lists the parts of the first alone. The rows go
+    straight to where they meet; they would fill more disk than the sets' texts.
     """
     seen: set[tuple[int, int]] = set()  # every task starts with an empty one
 
     def make(batch: pa.RecordBatch):
         for part in slices(batch.column(1)):
             grams, sizes = slice_sets(part, rule.words)
-            ends = np.cumsum(sizes)
-            sums = np.concatenate(([np.uint64(0)], np.cumsum(grams)))
-            mixed = np.concatenate(([np.uint64(0)], np.cumsum(mix(grams ^ np.uint64(0x5851F42D4C957F2D)))))
-            set_a = (sums[ends] - sums[ends - sizes]).view(np.int64)
-            set_b = (mixed[ends] - mixed[ends - sizes]).view(np.int64)
+            set_a, set_b = _identities(grams, sizes)
             ids = batch.column(0).slice(part.first, part.size)
             new = ids.is_valid().to_numpy(zero_copy_only=False) & (sizes > 0)
             for i in np.flatnonzero(new):
                 key = int(set_a[i]), int(set_b[i])
                 new[i] = key not in seen
                 seen.add(key)
-            counts = np.zeros(part.size, dtype=np.int64)
-            keys, counts[new] = part_hashes(grams[np.repeat(new, sizes)], sizes[new], rule)
+            keys, counts = part_hashes(grams[np.repeat(new, sizes)], sizes[new], rule)
+            # 48 bits are enough: what meets by chance is compared like the rest.
             yield {
-                "doc_id": ids,
-                "n_shingles": pa.array(sizes),
-                "set_a": pa.array(set_a, mask=sizes == 0),
-                "set_b": pa.array(set_b, mask=sizes == 0),
-                "parts": ragged(keys.view(np.int64), counts),
+                "part": pa.array((keys >> np.uint64(16)).view(np.int64)),
+                "doc_id": ids.take(pa.array(np.repeat(np.flatnonzero(new), counts))),
             }
 
-    schema = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, parts array<bigint>"
-    return map_batches(docs.select(F.col("doc_id").cast("bigint"), "text"), schema, make)
+    return map_batches(docs.select(F.col("doc_id").cast("bigint"), "text"), "part bigint, doc_id bigint", make)
 
 
 def _under_leaders(listed: DataFrame) -> DataFrame:
@@ -289,12 +308,13 @@ def _cells(placed: DataFrame) -> DataFrame:
     """Rows to compare, dealt so that every asking row meets every member of its group once.
 
     A cell (leader, block, asking_block) holds about `BLOCK` members and as many asking rows.
+    Where a row is a member and asks in the same cell, it is sent once.
     """
     counts = placed.groupBy("leader").agg(
         F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.ceil(F.count_if(~F.col("linked")) / BLOCK).cast("int").alias("asking_blocks")
     )
     placed = placed.join(counts.filter("asking_blocks > 0"), "leader")
-    columns = ["leader", "member", "grams", "linked"]
+    columns = ["leader", "member", "linked"]
 
     def own(blocks: str):
         return F.pmod(F.xxhash64("member"), F.col(blocks)).cast("int")
@@ -302,14 +322,19 @@ def _cells(placed: DataFrame) -> DataFrame:
     def every(blocks: str):
         return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
 
-    held = placed.select(*columns, own("blocks").alias("block"), every("asking_blocks").alias("asking_block"), F.lit(False).alias("asks"))
-    asking = placed.filter("not linked").select(
-        *columns, every("blocks").alias("block"), own("asking_blocks").alias("asking_block"), F.lit(True).alias("asks")
+    # A group in which all are linked has no asking blocks and is gone by now.
+    placed = placed.withColumns({"own_block": own("blocks"), "own_asking_block": own("asking_blocks")})
+    held = placed.select(*columns, F.col("own_block").alias("block"), every("asking_blocks").alias("asking_block"), "own_asking_block")
+    held = held.select(
+        *columns, "block", "asking_block", F.lit(True).alias("held"), (~F.col("linked") & (F.col("asking_block") == F.col("own_asking_block"))).alias("asks")
+    )
+    asking = placed.filter("not linked and blocks > 1").select(
+        *columns, every("blocks").alias("block"), F.col("own_asking_block").alias("asking_block"), F.lit(False).alias("held"), F.lit(True).alias("asks"), "own_block"
     )
-    return held.union(asking)
+    return held.union(asking.filter("block != own_block").drop("own_block"))
 
 
-def _links(listed: DataFrame, classes: DataFrame, docs: DataFrame, rule: Similarity) -> DataFrame:
+def _links(classes: DataFrame, docs: DataFrame, rule: Similarity) -> DataFrame:
     """Enough links between class representatives to connect all that similar pairs connect."""
     spark = docs.sparkSession
 
@@ -318,7 +343,7 @@ def _links(listed: DataFrame, classes: DataFrame, docs: DataFrame, rule: Similar
         df.write.parquet(folder)
         return spark.read.parquet(folder)
 
-    pairs = _under_leaders(listed.select(F.explode("parts").alias("part"), "doc_id"))
+    pairs = _under_leaders(_parts(docs, rule))
     for side in ("leader", "member"):  # each document gives way to the representative of its class
         of = classes.dropna(subset=["doc_id"]).select(F.col("doc_id").alias(side), F.col("class").alias(f"{side}_class")).distinct()
         pairs = pairs.join(of, side)
@@ -327,11 +352,14 @@ def _links(listed: DataFrame, classes: DataFrame, docs: DataFrame, rule: Similar
     grouped = pairs.union(pairs.select("leader", "leader").distinct())
 
     involved = grouped.groupBy(F.col("member").alias("doc_id")).agg(F.max(F.col("leader") == F.col("member")).alias("leads"))
-    sets = written(_sets(docs.join(involved, "doc_id").dropDuplicates(["doc_id"]), rule), "sets")
+    involved = written(involved, "involved")
+    texts = among(docs, involved, possibly=True).join(involved, "doc_id")
+    sets = written(_sets(texts.dropDuplicates(["doc_id"]), rule), "sets")
     leaders = sets.filter("leads").select(F.col("id").alias("leader"), F.col("grams").alias("leader_grams"))
     sets = sets.select(F.col("id").alias("member"), "grams")
-    pairs = grouped.join(sets, "member").join(leaders, "leader")
-    measured = written(_against_leader(pairs), "measured")
+    compared = _against_leader(pairs.join(sets, "member").join(leaders, "leader"))
+    itself = leaders.select("leader", F.col("leader").alias("member"), F.size("leader_grams").cast("bigint").alias("size"), F.lit(0).cast("bigint").alias("apart"))
+    measured = written(compared.union(itself), "measured")
 
     # The margin of two members adds up: they are similar for sure if the sum is not above 0.
     margin = rule.difference_weight * F.col("apart") - rule.size_weight * F.col("size")
@@ -343,16 +371,19 @@ def _links(listed: DataFrame, classes: DataFrame, docs: DataFrame, rule: Similar
 
     # What is left to look up: groups in which some member is not linked.
     placed = placed.withColumn("linked", F.col("linked") | (F.col("member") == F.col("nearest.member")))
-    placed = placed.filter("members > 2 and widest + nearest.margin > 0").join(sets, "member")
+    placed = placed.filter("members > 2 and widest + nearest.margin > 0")
     large = placed.filter(F.col("members") > BLOCK)
-    large = large.join(written(_with_rare_matches(large, leaders, rule), "rare-matches"), ["leader", "member"], "left_semi")
+    rare = written(_with_rare_matches(large.join(sets, "member"), leaders, rule), "rare-matches")
+    large = large.join(rare, ["leader", "member"], "left_semi")
     placed = placed.filter(F.col("members") <= BLOCK).union(large.select(placed.columns))
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = pd.concat([rows[rows["held"]].assign(asks=False), rows[rows["asks"]]])
         links = link_block(rows, rule) if rows["asks"].any() and not rows["asks"].all() else []
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
-    searched = _cells(placed).groupBy("leader", "block", "asking_block").applyInPandas(search, "a bigint, b bigint")
+    # The sets come last, so that they are shuffled to their cells alone.
+    searched = _cells(placed).join(sets, "member").groupBy("leader", "block", "asking_block").applyInPandas(search, "a bigint, b bigint")
     return stars.union(searched)
 
 
@@ -370,10 +401,10 @@ def similar_documents(docs: DataFrame, rule: Similarity = Similarity()) -> DataF
     _listed(docs, rule).write.parquet(listed_folder)
     listed = spark.read.parquet(listed_folder)
     classes = listed.filter("doc_id is not null").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("class"))
-    classes = listed.drop("parts").join(classes, ["set_a", "set_b"], "left")
+    classes = listed.join(classes, ["set_a", "set_b"], "left")
     classes.select("doc_id", "n_shingles", F.coalesce("class", "doc_id").alias("class")).write.parquet(folder)
     classes = spark.read.parquet(folder)
-    found = components(_links(listed, classes, docs, rule))
+    found = components(_links(classes, docs, rule))
     return classes.join(found, F.col("class") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "class")).alias("component_id")
     )
@@ -385,8 +416,13 @@ def without_near_copies(docs: DataFrame, rule: Similarity = Similarity()) -> Dat
     Repeated rows of the kept document leave one; different texts under its id
     all stay. Rows without an id stay.
     """
-    kept = similar_documents(docs, rule).filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).union(docs.filter("doc_id is null"))
+    ids = similar_documents(docs, rule).filter("doc_id is not null").groupBy("doc_id")
+    ids = ids.agg(F.count("*").alias("times"), F.max(F.col("doc_id") == F.col("component_id")).alias("kept"))
+    # Documents that stand alone under their id stay as they are, and their texts are not shuffled.
+    others = stored(ids.filter("times > 1 or not kept"), "not-alone")
+    gone = others.filter("not kept").select("doc_id")
+    checked = among(docs, others, possibly=True).join(gone, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
+    return among(docs, others, possibly=False).union(checked)
 
 
 def document_ngram_groups(spark: SparkSession, folder: str) -> DataFrame:
