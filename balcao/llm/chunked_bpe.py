@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from balcao.llm.text import Slice, between, map_batches, slices
+from balcao.llm.text import Slice, between, ragged, slices
 
 #: A cut follows wherever the hash of the last WINDOW bytes has these bits clear.
 CUT_BITS = np.uint64((1 << 9) - 1)
@@ -55,49 +55,47 @@ class Memory:
 
 
 class ChunkCoder:
-    """Encodes texts with a tokenizer that drops white space between words."""
+    """Encodes texts with a tokenizer that drops white space between words.
+
+    Remembered ids are kept as the bytes of 32-bit integers, which take a
+    fraction of the room of lists or of text.
+    """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        one, two, both = (self._encode([t])[0] for t in ("ab", "cd", "ab cd"))
-        if (f"{one[0]} {two[0]}", f"{one[1]} {two[1]}") != both:
+        one, two, both = (self.tokenizer.encode(t, add_special_tokens=False).ids for t in ("ab", "cd", "ab cd"))
+        if one + two != both:
             raise ValueError("the tokenizer does not start afresh after white space")
         self.words, self.chunks = Memory(MOST_WORDS), Memory(MOST_CHUNKS)
 
-    def _encode(self, words: list[str]) -> list[tuple[str, str]]:
-        """Ids in decimal and the decoded text of each word."""
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        return list(zip((" ".join(map(str, i)) for i in ids), self.tokenizer.decode_batch(ids, skip_special_tokens=False), strict=True))
-
     def _learn(self, words: set[bytes]) -> None:
+        """Encode the words that are not remembered, all in one call but each on its own."""
         new = list(self.words.missing(words))
-        for word, code in zip(new, self._encode([w.decode() for w in new]), strict=True):
-            self.words[word] = code
-
-    def _join(self, words: list[bytes]) -> tuple[str, str]:
-        codes = [c for c in map(self.words.new.__getitem__, words) if c[0]]
-        if not codes:
-            return "", ""
-        ids, texts = zip(*codes, strict=True)
-        return " ".join(ids), " ".join(texts)
-
-    def encode(self, part: Slice) -> Iterator[tuple[str, str]]:
-        """Ids in decimal, joined by blanks, and the decoded text, for each text of a slice."""
+        code = self.tokenizer.encode([w.decode() for w in new], is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(code.ids, dtype=np.int32)
+        lengths = np.bincount(np.array(code.word_ids, dtype=np.int64), minlength=len(new))
+        ends, raw, start = np.cumsum(lengths * ids.itemsize).tolist(), ids.tobytes(), 0
+        for word, end in zip(new, ends, strict=True):
+            self.words[word] = raw[start:end]
+            start = end
+
+    def encode(self, part: Slice) -> Iterator[np.ndarray]:
+        """Token ids of each text of a slice."""
         texts = [cut_chunks(part, i) for i in range(part.size)]
         inner = {c: _inner_words(c) for c in set().union(*texts)}
         spanning = [_spanning_words([inner[c] for c in chunks], chunks) for chunks in texts]
         new = self.chunks.missing(set(inner))
         self._learn(set().union(*(inner[c][1] for c in new), *spanning))
+        word_ids, chunk_ids = self.words.new, self.chunks.new
         for chunk in new:
-            self.chunks[chunk] = self._join(inner[chunk][1])
+            self.chunks[chunk] = b"".join(map(word_ids.__getitem__, inner[chunk][1]))
         for chunks, words in zip(texts, spanning, strict=True):
-            codes = [self._join([words[0]])]
+            codes = [word_ids[words[0]]]
             for chunk, word in zip(chunks, words[1:], strict=True):
-                codes += [self.chunks.new[chunk], self._join([word])]
-            codes = [c for c in codes if c[0]]
-            yield " ".join([c[0] for c in codes]), " ".join([c[1] for c in codes])
+                codes += (chunk_ids[chunk], word_ids[word])
+            yield np.frombuffer(b"".join(codes), dtype=np.int32)
         self.words.trim()
         self.chunks.trim()
 
@@ -145,29 +143,21 @@ def cut_chunks(part: Slice, i: int) -> list[bytes]:
     return [part.raw[x:y] for x, y in zip(edges[:-1], edges[1:], strict=True)]
 
 
-_CODERS: dict[str, ChunkCoder] = {}
-
-
-def _coder(definition: str) -> ChunkCoder:
-    """One coder per worker process, kept between tasks."""
-    if definition not in _CODERS:
-        # Spark has a worker for each core; threads of the tokenizer's own would only add work.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        _CODERS.clear()
-        _CODERS[definition] = ChunkCoder(definition)
-    return _CODERS[definition]
-
-
 def _coded(docs: DataFrame, path: str, schema: str, columns) -> DataFrame:
     with open(path, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
-    def make(batch: pa.RecordBatch):
-        coder = _coder(definition.value)
-        for part in slices(batch.column(1)):
-            yield {"doc_id": batch.column(0).slice(part.first, part.size)} | columns(list(coder.encode(part)))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Spark has a worker for each core; threads of the tokenizer's own would only add work.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        # Workers live on after a task, so what a coder remembers must go with its task.
+        coder = ChunkCoder(definition.value)
+        for batch in batches:
+            for part in slices(batch.column(1)):
+                ids = batch.column(0).slice(part.first, part.size)
+                yield pa.RecordBatch.from_pydict({"doc_id": ids} | columns(coder, list(coder.encode(part))))
 
-    return map_batches(docs.select(F.col("doc_id").cast("bigint"), "text"), schema, make)
+    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, schema)
 
 
 def encode_documents(docs: DataFrame, path: str) -> DataFrame:
@@ -178,9 +168,9 @@ def encode_documents(docs: DataFrame, path: str) -> DataFrame:
     empty texts have none.
     """
 
-    def columns(codes):
-        ids = [np.array(i.split(), dtype=np.int32) for i, _ in codes]
-        return {"n_tokens": pa.array([len(i) for i in ids], pa.int64()), "ids": pa.array(ids, pa.list_(pa.int32()))}
+    def columns(_, ids):
+        lengths = np.array([len(i) for i in ids], dtype=np.int64)
+        return {"n_tokens": pa.array(lengths), "ids": ragged(np.concatenate(ids), lengths)}
 
     return _coded(docs, path, "doc_id bigint, n_tokens bigint, ids array<int>", columns)
 
@@ -188,11 +178,13 @@ def encode_documents(docs: DataFrame, path: str) -> DataFrame:
 def encoding_digests(docs: DataFrame, path: str) -> DataFrame:
     """Number of tokens of every whole text, with SHA-256 digests of its ids and of the decoded text."""
 
-    def columns(codes):
+    def columns(coder, ids):
+        ids = [i.tolist() for i in ids]
+        decoded = coder.tokenizer.decode_batch(ids, skip_special_tokens=False)
         return {
-            "n_tokens": pa.array([i.count(" ") + 1 if i else 0 for i, _ in codes], pa.int64()),
-            "ids_sha256": [hashlib.sha256(i.encode()).hexdigest() for i, _ in codes],
-            "decoded_sha256": [hashlib.sha256(t.encode()).hexdigest() for _, t in codes],
+            "n_tokens": pa.array([len(i) for i in ids], pa.int64()),
+            "ids_sha256": [hashlib.sha256(" ".join(map(str, i)).encode()).hexdigest() for i in ids],
+            "decoded_sha256": [hashlib.sha256(t.encode()).hexdigest() for t in decoded],
         }
 
     return _coded(docs, path, "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string", columns)

@@ -115,9 +115,10 @@ def with_statistics(docs: DataFrame, name: str, text: str = "text") -> DataFrame
     """Add a struct column `name` with the counts of every whole text.
 
     A null text counts as an empty one. Only the text is sent to Python, and only
-    the counts come back.
+    the counts come back. They are computed once, whatever is filtered by them:
+    Spark would compute a deterministic function anew for each filter.
     """
-    counted = F.arrow_udf(_statistics, StructType([StructField(c, LongType()) for c in COUNTS]))
+    counted = F.arrow_udf(_statistics, StructType([StructField(c, LongType()) for c in COUNTS])).asNondeterministic()
     return docs.select("*", counted(docs[f"`{text}`"]).alias(name))
 
 

@@ -62,3 +62,11 @@ def test_rules_need_both_kinds_of_rows():
     table = {name: np.arange(10.0) for name in rules.RATIOS}
     assert rules.learn_rules(table, np.zeros(10, dtype=bool)) == []
     assert rules.learn_rules(table, np.ones(10, dtype=bool)) == []
+
+
+def test_counts_are_computed_once_where_rows_are_filtered_by_them(spark, capsys):
+    counted = rules.with_statistics(documents(spark, ["one", "one two"]), "stats").filter("stats.n_words > 1")
+    assert [r.stats.n_words for r in counted.collect()] == [2]
+    capsys.readouterr()
+    counted.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
