@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import os
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from balcao.llm.text import Slice, between, ragged, slices
 CUT_BITS = np.uint64((1 << 9) - 1)
 WINDOW = 16
 #: Words and chunks remembered by a worker; older ones are encoded again.
-MOST_WORDS = 200_000
+MOST_WORDS = 400_000
 MOST_CHUNKS = 10_000
 
 
@@ -70,6 +71,17 @@ class ChunkCoder:
             raise ValueError("the tokenizer does not start afresh after white space")
         self.words, self.chunks = Memory(MOST_WORDS), Memory(MOST_CHUNKS)
 
+    @cached_property
+    def decimals(self) -> pa.Array:
+        """Each id in decimal, with a blank behind it."""
+        return pa.array([f"{i} " for i in range(len(self.tokens))], pa.large_string())
+
+    @cached_property
+    def tokens(self) -> pa.Array:
+        """The token of each id, with a blank behind it."""
+        most = max(self.tokenizer.get_vocab(with_added_tokens=True).values())
+        return pa.array([f"{self.tokenizer.id_to_token(i) or ''} " for i in range(most + 1)], pa.large_string())
+
     def _learn(self, words: set[bytes]) -> None:
         """Encode the words that are not remembered, all in one call but each on its own."""
         new = list(self.words.missing(words))
@@ -175,16 +187,29 @@ def encode_documents(docs: DataFrame, path: str) -> DataFrame:
     return _coded(docs, path, "doc_id bigint, n_tokens bigint, ids array<int>", columns)
 
 
+def _joined_digests(names: pa.Array, ids: list[np.ndarray], lengths: np.ndarray) -> list[str]:
+    """SHA-256 of the names of each text's ids, joined by blanks; every name ends with one."""
+    joined = names.take(pa.array(np.concatenate(ids)))
+    offsets = np.frombuffer(joined.buffers()[1], dtype=np.int64) if len(joined) else np.zeros(1, np.int64)
+    data = memoryview(joined.buffers()[2] or b"")
+    edges = offsets[np.concatenate(([0], np.cumsum(lengths)))].tolist()
+    return [hashlib.sha256(data[a : max(a, b - 1)]).hexdigest() for a, b in zip(edges[:-1], edges[1:], strict=True)]
+
+
 def encoding_digests(docs: DataFrame, path: str) -> DataFrame:
     """Number of tokens of every whole text, with SHA-256 digests of its ids and of the decoded text."""
 
     def columns(coder, ids):
-        ids = [i.tolist() for i in ids]
-        decoded = coder.tokenizer.decode_batch(ids, skip_special_tokens=False)
+        lengths = np.array([len(i) for i in ids], dtype=np.int64)
+        if coder.tokenizer.decoder is None:  # tokens are joined by blanks, as ids are
+            decoded = _joined_digests(coder.tokens, ids, lengths)
+        else:
+            texts = coder.tokenizer.decode_batch([i.tolist() for i in ids], skip_special_tokens=False)
+            decoded = [hashlib.sha256(t.encode()).hexdigest() for t in texts]
         return {
-            "n_tokens": pa.array([len(i) for i in ids], pa.int64()),
-            "ids_sha256": [hashlib.sha256(" ".join(map(str, i)).encode()).hexdigest() for i in ids],
-            "decoded_sha256": [hashlib.sha256(t.encode()).hexdigest() for t in decoded],
+            "n_tokens": pa.array(lengths),
+            "ids_sha256": _joined_digests(coder.decimals, ids, lengths),
+            "decoded_sha256": decoded,
         }
 
     return _coded(docs, path, "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string", columns)

@@ -1,9 +1,11 @@
 import hashlib
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from balcao.llm import chunked_bpe
+from balcao.llm.text import slices
 from tests.llm.rows import ODD_TEXTS, documents, sentence
 
 TEXTS = [
@@ -48,3 +50,21 @@ def test_memory_forgets_what_was_not_asked_for():
         memory[i] = i
     memory.trim()
     assert 0 in memory and 1 not in memory
+
+
+def test_new_words_of_a_slice_are_encoded_in_one_call():
+    class Counted:
+        def __init__(self, tokenizer):
+            self.tokenizer, self.calls = tokenizer, 0
+
+        def encode(self, words, **options):
+            self.calls += 1
+            return self.tokenizer.encode(words, **options)
+
+    with open(chunked_bpe.word_tokenizer(), encoding="utf-8") as file:
+        coder = chunked_bpe.ChunkCoder(file.read())
+    plain, coder.tokenizer = coder.tokenizer, Counted(coder.tokenizer)
+    texts = [sentence(1, 3000), "", "one two", sentence(2, 3000)]
+    [part] = slices(pa.array(texts))
+    assert [i.tolist() for i in coder.encode(part)] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+    assert coder.tokenizer.calls == 1
