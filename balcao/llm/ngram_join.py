@@ -12,10 +12,13 @@ near the threshold within one group:
 2. A hash deals the n-grams of a set to more parts than two similar sets can
    have differing n-grams, so these agree in a whole part. Each class is listed
    under its parts; the smallest class under a part is the leader of the others.
-3. Each member is compared with its leader. Two members that together differ
+3. Most of those agree by chance. A sketch of a set, a bit for every n-gram or two,
+   shows how far two sets are apart at least; members that it rules out for the leader
+   and for all other members go before any set is sent.
+4. Each member is compared with its leader. Two members that together differ
    from the leader by little enough are similar, so the member nearest to the
    leader links all of those at once.
-4. Only the rest are looked up among the members, one block of them and one
+5. Only the rest are looked up among the members, one block of them and one
    block of members at a time. In a large group, only those take part that share
    a rare n-gram with another member.
 """
@@ -37,6 +40,8 @@ from balcao.plans.workspace import new_folder, stored
 
 #: Members of a group that one task looks through at once, and how many it looks up.
 BLOCK = 1024
+#: The same for sketches, which are far smaller than sets.
+SKETCH_BLOCK = 4096
 
 
 @dataclass(frozen=True)
@@ -138,21 +143,73 @@ def _identities(grams: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.nd
     return (sums[ends] - sums[ends - sizes]).view(np.int64), (mixed[ends] - mixed[ends - sizes]).view(np.int64)
 
 
+def sketches(grams: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sketch of each set, and its length in 64-bit words, a power of two.
+
+    A bit tells whether an odd number of n-grams falls on its place, so an n-gram
+    that two sets do not share changes one bit at most.
+    """
+    counts = 1 << np.ceil(np.log2(np.maximum(sizes / 64, 1))).astype(np.int64)
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    within = (mix(grams ^ np.uint64(0x8CB92BA72F3D8DD7)) % (64 * counts[owner]).astype(np.uint64)).astype(np.int64)
+    odd = np.bincount(64 * (np.cumsum(counts) - counts)[owner] + within, minlength=64 * counts.sum()) % 2 == 1
+    return np.packbits(odd).view(np.int64), counts
+
+
+def _folded(sketch: np.ndarray, length: int) -> np.ndarray:
+    """Sketches of the same sets in fewer words; the last axis holds the words."""
+    return np.bitwise_xor.reduce(sketch.reshape(*sketch.shape[:-1], -1, length), axis=-2)
+
+
+def _possible(sizes: np.ndarray, size: int, one: np.ndarray, other: np.ndarray, rule: Similarity) -> np.ndarray:
+    """Whether sets of these sizes and sketches can be similar."""
+    bits = np.bitwise_count((one ^ other).view(np.uint64)).sum(axis=-1, dtype=np.int64)  # of signed words it counts those of the absolute value
+    apart = np.maximum(bits, np.abs(sizes - size))
+    return rule.difference_weight * apart <= rule.size_weight * (sizes + size)
+
+
+def with_possible_partner(rows: pa.Table, rule: Similarity) -> np.ndarray:
+    """Which asking rows (`asks`) can be similar to another row that is `held`, by their sketches.
+
+    A row without a sketch can be similar to all.
+    """
+    held, asks, size = (rows.column(c).to_numpy() for c in ("held", "asks", "size"))
+    sketch = rows.column("sketch").combine_chunks()
+    if sketch.null_count:
+        return asks
+    words, starts = sketch.values.to_numpy(), sketch.offsets.to_numpy()
+    counts, found = np.diff(starts), np.zeros(len(size), dtype=bool)
+    for length in np.unique(counts):
+        same = [np.flatnonzero(counts == c) for c in np.unique(counts) if c >= length]
+        others = np.concatenate(same)
+        folded = np.concatenate([_folded(words[starts[i][:, None] + np.arange(counts[i[0]])], length) for i in same])
+        for place, i in enumerate(same[0]):
+            near = _possible(size[others], size[i], folded, folded[place], rule)
+            near[place] = False
+            near = others[near]
+            found[i] |= held[near].any()
+            if held[i]:
+                found[near] = True
+    return found & asks
+
+
 def _listed(docs: DataFrame, rule: Similarity) -> DataFrame:
-    """Per document: size of its set and two hashes that identify the set."""
+    """Per document: size of its set, two hashes that identify the set, and its sketch."""
 
     def make(batch: pa.RecordBatch):
         for part in slices(batch.column(1)):
             grams, sizes = slice_sets(part, rule.words)
             set_a, set_b = _identities(grams, sizes)
+            words, counts = sketches(grams, sizes)
             yield {
                 "doc_id": batch.column(0).slice(part.first, part.size),
                 "n_shingles": pa.array(sizes),
                 "set_a": pa.array(set_a, mask=sizes == 0),
                 "set_b": pa.array(set_b, mask=sizes == 0),
+                "sketch": ragged(words, counts),
             }
 
-    schema = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint"
+    schema = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, sketch array<bigint>"
     return map_batches(docs.select(F.col("doc_id").cast("bigint"), "text"), schema, make)
 
 
@@ -208,6 +265,37 @@ def _under_leaders(listed: DataFrame) -> DataFrame:
     return dealt.select("part", "doc_id").mapInArrow(run, "leader bigint, member bigint").distinct()
 
 
+def _with_possible_partners(pairs: DataFrame, listed: DataFrame, rule: Similarity) -> DataFrame:
+    """Pairs of leader and member without the members that are similar to none of their group for sure."""
+    the_set = F.struct("set_a", "set_b")
+    # An id with several sets has no sketch, and rules nothing out.
+    sketched = listed.filter("doc_id is not null").groupBy(F.col("doc_id").alias("member"))
+    sketched = sketched.agg(F.max("n_shingles").alias("size"), F.when(F.min(the_set) == F.max(the_set), F.first("sketch")).alias("sketch"))
+    leaders = sketched.select(F.col("member").alias("leader"), F.col("size").alias("leader_size"), F.col("sketch").alias("leader_sketch"))
+
+    def compare(batch: pa.RecordBatch):
+        leader, member, sizes, sketch, leader_sizes, leader_sketch = batch.columns
+        linked = []
+        for size, own, leader_size, lead in zip(sizes.to_numpy(), sketch, leader_sizes.to_numpy(), leader_sketch, strict=True):
+            if not (own.is_valid and lead.is_valid):
+                linked.append(True)
+                continue
+            own, lead = own.values.to_numpy(), lead.values.to_numpy()
+            length = min(len(own), len(lead))
+            linked.append(bool(_possible(size, leader_size, _folded(own, length), _folded(lead, length), rule)))
+        yield {"leader": leader, "member": member, "linked": pa.array(linked, pa.bool_())}
+
+    beside = pairs.join(sketched, "member").join(leaders, "leader").select("leader", "member", "size", "sketch", "leader_size", "leader_sketch")
+    placed = stored(map_batches(beside, "leader bigint, member bigint, linked boolean", compare), "possible-links")
+
+    def search(rows: pa.Table) -> pa.Table:
+        return rows.filter(pa.array(with_possible_partner(rows, rule))).select(["leader", "member"])
+
+    cells = _cells(placed, SKETCH_BLOCK).join(sketched, "member").groupBy("leader", "block", "asking_block")
+    found = cells.applyInArrow(search, "leader bigint, member bigint").distinct()
+    return placed.filter("linked").select("leader", "member").union(found)
+
+
 def _sets(docs: DataFrame, rule: Similarity) -> DataFrame:
     """Whole n-gram set of each document, sorted, and whether it leads a group."""
 
@@ -304,16 +392,19 @@ def _with_rare_matches(placed: DataFrame, leaders: DataFrame, rule: Similarity)
     return rare.join(shared, ["leader", "gram"], "left_semi").select("leader", "member").distinct()
 
 
-def _cells(placed: DataFrame) -> DataFrame:
+def _cells(placed: DataFrame, block: int | None = None) -> DataFrame:
     """Rows to compare, dealt so that every asking row meets every member of its group once.
 
-    A cell (leader, block, asking_block) holds about `BLOCK` members and as many asking rows.
+    A cell (leader, block, asking_block) holds about `block` members (`BLOCK` if not given) and as many asking rows.
     Where a row is a member and asks in the same cell, it is sent once.
     """
+    block = block or BLOCK
     counts = placed.groupBy("leader").agg(
-        F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.ceil(F.count_if(~F.col("linked")) / BLOCK).cast("int").alias("asking_blocks")
+        F.count("*").alias("members"),
+        F.ceil(F.count("*") / block).cast("int").alias("blocks"),
+        F.ceil(F.count_if(~F.col("linked")) / block).cast("int").alias("asking_blocks"),
     )
-    placed = placed.join(counts.filter("asking_blocks > 0"), "leader")
+    placed = placed.join(counts.filter("asking_blocks > 0 and members > 1").drop("members"), "leader")
     columns = ["leader", "member", "linked"]
 
     def own(blocks: str):
@@ -334,7 +425,7 @@ def _cells(placed: DataFrame) -> DataFrame:
     return held.union(asking.filter("block != own_block").drop("own_block"))
 
 
-def _links(classes: DataFrame, docs: DataFrame, rule: Similarity) -> DataFrame:
+def _links(classes: DataFrame, listed: DataFrame, docs: DataFrame, rule: Similarity) -> DataFrame:
     """Enough links between class representatives to connect all that similar pairs connect."""
     spark = docs.sparkSession
 
@@ -348,7 +439,8 @@ def _links(classes: DataFrame, docs: DataFrame, rule: Similarity) -> DataFrame:
         of = classes.dropna(subset=["doc_id"]).select(F.col("doc_id").alias(side), F.col("class").alias(f"{side}_class")).distinct()
         pairs = pairs.join(of, side)
     pairs = pairs.filter("leader_class != member_class").select(F.col("leader_class").alias("leader"), F.col("member_class").alias("member"))
-    pairs = written(pairs.distinct(), "groups")
+    pairs = written(pairs.distinct(), "possible-groups")
+    pairs = written(_with_possible_partners(pairs, listed, rule), "groups")
     grouped = pairs.union(pairs.select("leader", "leader").distinct())
 
     involved = grouped.groupBy(F.col("member").alias("doc_id")).agg(F.max(F.col("leader") == F.col("member")).alias("leads"))
@@ -404,7 +496,7 @@ def similar_documents(docs: DataFrame, rule: Similarity = Similarity()) -> DataF
     classes = listed.join(classes, ["set_a", "set_b"], "left")
     classes.select("doc_id", "n_shingles", F.coalesce("class", "doc_id").alias("class")).write.parquet(folder)
     classes = spark.read.parquet(folder)
-    found = components(_links(classes, docs, rule))
+    found = components(_links(classes, listed, docs, rule))
     return classes.join(found, F.col("class") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "class")).alias("component_id")
     )
